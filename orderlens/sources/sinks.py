@@ -1,0 +1,21 @@
+"""Table writes: replace, snapshot and count."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet, replacing any older table there, and read it back.
+
+    The write goes through Spark's output committer, so a failed job leaves no
+    partial table.  The returned frame reads the written files, which cuts the
+    lineage: later queries reuse the snapshot instead of recomputing it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def row_count(spark: SparkSession, path: str) -> int:
+    """Rows of a written Parquet table (answered from file footers)."""
+    return spark.read.parquet(path).count()
