@@ -6,25 +6,36 @@ one unit sold, so identical rows are real data and are never deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_BIGINT, _INT, _TEXT, _DATE, _TS = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType()
 
 # Declared column types of each raw table, in column order.
-DECLARED = {
-    "menu_products": "product_id bigint, product_name string, price int",
-    "restaurant_purchases": "customer_id string, order_date date, product_id bigint, loaded_at timestamp_ntz",
-    "loyalty_members": "customer_id string, join_date date",
-    "couriers": "courier_id bigint, registration_date date",
-    "order_lines": (
-        "order_id bigint, customer_id bigint, item_id bigint, exclusions string, extras string, "
-        "order_time timestamp_ntz, ingested_at timestamp_ntz"
-    ),
-    "delivery_reports": (
-        "order_id bigint, courier_id bigint, pickup_time string, distance string, duration string, "
-        "cancellation string, reported_at timestamp_ntz"
-    ),
-    "menu_items": "item_id bigint, item_name string",
-    "item_recipes": "item_id bigint, ingredients string",
-    "ingredients": "ingredient_id bigint, ingredient_name string",
+DECLARED: dict[str, list[tuple[str, DataType]]] = {
+    "menu_products": [("product_id", _BIGINT), ("product_name", _TEXT), ("price", _INT)],
+    "restaurant_purchases": [("customer_id", _TEXT), ("order_date", _DATE), ("product_id", _BIGINT), ("loaded_at", _TS)],
+    "loyalty_members": [("customer_id", _TEXT), ("join_date", _DATE)],
+    "couriers": [("courier_id", _BIGINT), ("registration_date", _DATE)],
+    "order_lines": [
+        ("order_id", _BIGINT), ("customer_id", _BIGINT), ("item_id", _BIGINT), ("exclusions", _TEXT),
+        ("extras", _TEXT), ("order_time", _TS), ("ingested_at", _TS),
+    ],
+    "delivery_reports": [
+        ("order_id", _BIGINT), ("courier_id", _BIGINT), ("pickup_time", _TEXT), ("distance", _TEXT),
+        ("duration", _TEXT), ("cancellation", _TEXT), ("reported_at", _TS),
+    ],
+    "menu_items": [("item_id", _BIGINT), ("item_name", _TEXT)],
+    "item_recipes": [("item_id", _BIGINT), ("ingredients", _TEXT)],
+    "ingredients": [("ingredient_id", _BIGINT), ("ingredient_name", _TEXT)],
 }
 
 RESTAURANT_TABLES = ("restaurant_purchases", "menu_products", "loyalty_members")
@@ -33,4 +44,4 @@ DELIVERY_TABLES = ("order_lines", "delivery_reports", "couriers", "menu_items",
 
 def schema_of(name: str) -> StructType:
     """The declared :class:`StructType` of table ``name``."""
-    return StructType.fromDDL(DECLARED[name])
+    return StructType([StructField(n, t, True) for n, t in DECLARED[name]])
