@@ -2,8 +2,10 @@
 
 Averages and quotients are rounded half away from zero on the exact value.
 Rounding a double (or a decimal already rounded to a fixed scale) can land on
-the wrong side of a half, so these helpers work on integer numerators and
-denominators in ``decimal(38, 0)`` arithmetic and round once.
+the wrong side of a half, so these helpers work on whole-number numerators
+and denominators in ``bigint`` arithmetic and round once.  Long arithmetic
+stays inside generated code; under ANSI mode an overflow fails the job
+instead of wrapping, so a result is either exact or absent.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
+_WIDE = "long"
 
 
 def _idiv(a: Column, b: Column) -> Column:
@@ -51,5 +53,5 @@ def floor_ratio_long(num: Column, den: Column) -> Column:
 
 
 def hundredths(c: Column) -> Column:
-    """A ``decimal(p, 2)`` value as a whole number of hundredths."""
+    """A ``decimal(p, 2)`` value as a whole number of hundredths (bigint)."""
     return (c * F.lit(100)).cast(_WIDE)
