@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import (
     UnparseableValues,
     clean_deliveries,
     clean_deliveries_strict,
     clean_order_lines,
+    parse_deliveries,
     quarantine_deliveries,
 )
 from orderlens.session import fresh_path, work_path
@@ -40,9 +42,20 @@ def publish_clean_deliveries(reports: DataFrame, path: str, quarantine_path: str
 def publish_clean_deliveries_strict(reports: DataFrame, path: str) -> DataFrame:
     """Write the cleaned reports to ``path`` only if every value parses; else raise.
 
-    The parse check runs inside the write job, so a failure aborts the job and
-    the output committer leaves nothing behind.
+    A first pass looks for one unreadable value (it stops at the first) and
+    raises before anything is written.  The write itself re-checks each row
+    inside its tasks, so input that changes between the two passes still
+    aborts the job instead of publishing it.
     """
+    bad = (
+        parse_deliveries(reports)
+        .where(F.size("failed_columns") > 0)
+        .select("order_id", F.array_join("failed_columns", ",").alias("columns"))
+        .limit(1)
+        .collect()
+    )
+    if bad:
+        raise UnparseableValues(f"unparseable delivery report value in {bad[0].columns} for order {bad[0].order_id}")
     try:
         return replace_table(clean_deliveries_strict(reports), path)
     except PySparkException as err:
