@@ -320,30 +320,18 @@ def member_cohort_spend(purchases: DataFrame, products: DataFrame, members: Data
     )
 
 
-def _rank_scores(per_customer: DataFrame, value: str, larger_is_worse: bool, buckets: int, name: str) -> DataFrame:
-    """Score 1..buckets from r = 1 + the number of customers strictly worse on ``value``.
-
-    The count of worse customers comes from a histogram of distinct values with
-    a running sum, so only the value domain (days, visit counts, spend amounts),
-    never the customer list, passes through the ordered window.  The same
-    window gives n, the number of customers.
-    """
-    hist = per_customer.groupBy(value).agg(F.count(F.lit(1)).alias("n_at"))
-    order = F.desc(value) if larger_is_worse else F.asc(value)
-    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    r = F.lit(1) + F.coalesce(F.sum("n_at").over(before), F.lit(0))
-    n = F.sum("n_at").over(whole)
-    score = (F.lit(1) + F.floor(F.lit(buckets) * (r - F.lit(1)) / n)).cast("int")
-    return hist.select(value, score.alias(name))
-
-
 def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: dt.date = RFM_AS_OF, buckets: int = 5) -> DataFrame:
     """Recency, frequency and spend per customer, each scored 1..``buckets`` by rank.
 
     A value's score is 1 + floor(buckets * (r - 1) / n), r being 1 plus the
     number of customers strictly worse (more days since the last visit, fewer
     visit days, less spend) and n the number of customers; ties share a score.
+
+    The three measures are stacked into (measure, key) rows with the worse
+    value first in key order, so one histogram of distinct values per measure
+    and one window partitioned by measure rank all three: only the value
+    domains (days, visit counts, amounts), never the customer list, pass
+    through the ordered window, and the purchases are aggregated once.
     """
     per = (
         matched_purchases(unit_counts(purchases.where(F.col("order_date").isNotNull())), products)
@@ -354,14 +342,23 @@ def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: dt.date = RFM_A
             F.sum(F.col("units") * F.col("price")).cast("long").alias("monetary"),
         )
     )
-    out = per
-    for value, larger_is_worse, name in (
-        ("recency_days", True, "r_score"),
-        ("frequency", False, "f_score"),
-        ("monetary", False, "m_score"),
-    ):
-        out = out.join(_rank_scores(per, value, larger_is_worse, buckets, name), value)
-    return out.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    measures = {"r": -F.col("recency_days").cast("long"), "f": F.col("frequency"), "m": F.col("monetary")}
+    stacked = per.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("key")) for k, v in measures.items()])).alias("s"),
+    ).select("customer_id", "recency_days", "frequency", "monetary", "s.measure", "s.key")
+    hist = stacked.groupBy("measure", "key").agg(F.count(F.lit(1)).alias("n_at"))
+    before = Window.partitionBy("measure").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("measure")
+    r = F.lit(1) + F.coalesce(F.sum("n_at").over(before), F.lit(0))
+    score = (F.lit(1) + F.floor(F.lit(buckets) * (r - F.lit(1)) / F.sum("n_at").over(whole))).cast("int")
+    scores = hist.select("measure", "key", score.alias("score"))
+    picked = {k: F.max(F.when(F.col("measure") == k, F.col("score"))) for k in measures}
+    return (
+        stacked.join(scores, ["measure", "key"])
+        .groupBy("customer_id", "recency_days", "frequency", "monetary")
+        .agg(picked["r"].alias("r_score"), picked["f"].alias("f_score"), picked["m"].alias("m_score"))
+    )
 
 
 # --------------------------------------------------------------------------- jobs over the raw tables

@@ -236,44 +236,49 @@ def weekly_order_trend(lines: DataFrame, anchor: dt.date = WEEK_ANCHOR) -> DataF
 def customer_order_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Split each customer's lines into sessions at gaps of ``gap_minutes`` or more.
 
-    A busy account can hold a large share of all lines, so the sessions are not
-    found with one window over a customer's whole history.  Instead the
-    distinct order times are cut into hour buckets: a window over each
-    customer's bucket summaries (one row per busy hour) carries the previous
-    bucket's last time and the number of sessions started before the bucket,
-    and the gap test and session numbering then run per (customer, hour).
+    A busy account can hold a large share of all lines, so sessions are not
+    found with one window over a customer's whole history.  The distinct order
+    times are cut into hour buckets.  One window per (customer, hour) finds the
+    gaps inside a bucket; a small window over the bucket summaries (one row per
+    busy hour of a customer) decides whether each bucket's first order starts a
+    session and how many sessions began before the bucket.  A session's number
+    is that offset plus the starts seen so far in its bucket.
     """
     gap = gap_minutes * 60
     per_order = _timed(lines).groupBy("customer_id", "order_time", "order_id").agg(F.count(F.lit(1)).alias("n"))
-    stamps = per_order.select("customer_id", "order_time").distinct().withColumn(
-        "bucket", F.date_trunc("hour", "order_time")
-    )
-    by_bucket = Window.partitionBy("customer_id").orderBy("bucket")
-    bucket_last = (
-        stamps.groupBy("customer_id", "bucket")
-        .agg(F.max("order_time").alias("last_time"))
-        .select("customer_id", "bucket", F.lag("last_time").over(by_bucket).alias("prev_last"))
+    stamps = per_order.groupBy("customer_id", "order_time").agg(F.count(F.lit(1)).alias("_k")).select(
+        "customer_id", "order_time", F.date_trunc("hour", "order_time").alias("bucket")
     )
     in_bucket = Window.partitionBy("customer_id", "bucket").orderBy("order_time")
-    prev = F.coalesce(F.lag("order_time").over(in_bucket), F.col("prev_last"))
-    starts = null_safe_join(stamps, bucket_last, ["customer_id", "bucket"]).withColumn(
-        "start", F.when(prev.isNull() | (elapsed_seconds(prev, F.col("order_time")) >= gap), 1).otherwise(0)
-    )
-    numbered = starts.withColumn(
-        "local_no", F.sum("start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prev = F.lag("order_time").over(in_bucket)
+    inner_start = F.when(prev.isNotNull() & (elapsed_seconds(prev, F.col("order_time")) >= gap), 1).otherwise(0)
+    local = stamps.withColumn("inner_start", inner_start).withColumn(
+        "inner_no", F.sum("inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    offsets = (
-        numbered.groupBy("customer_id", "bucket")
-        .agg(F.sum("start").alias("starts"))
-        .select(
-            "customer_id", "bucket",
+    by_bucket = Window.partitionBy("customer_id").orderBy("bucket")
+    prev_last = F.lag("last_time").over(by_bucket)
+    summary = (
+        local.groupBy("customer_id", "bucket")
+        .agg(F.min("order_time").alias("first_time"), F.max("order_time").alias("last_time"),
+             F.sum("inner_start").alias("inner_starts"))
+        .withColumn(
+            "first_start",
+            F.when(prev_last.isNull() | (elapsed_seconds(prev_last, F.col("first_time")) >= gap), 1).otherwise(0),
+        )
+        .withColumn(
+            "offset",
             F.coalesce(
-                F.sum("starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("offset"),
+                F.sum(F.col("first_start") + F.col("inner_starts")).over(
+                    by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
         )
+        .select("customer_id", "bucket", "first_start", "offset")
     )
-    sessions = null_safe_join(numbered, offsets, ["customer_id", "bucket"]).select(
-        "customer_id", "order_time", (F.col("offset") + F.col("local_no")).alias("session_no")
+    sessions = null_safe_join(local, summary, ["customer_id", "bucket"]).select(
+        "customer_id", "order_time",
+        (F.col("offset") + F.col("first_start") + F.col("inner_no")).alias("session_no"),
     )
     return (
         null_safe_join(per_order, sessions, ["customer_id", "order_time"])
