@@ -21,7 +21,7 @@ def load_delivery_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tables(spark, data_dir, DELIVERY_TABLES, work_path(spark, "tables", "typed"))
 
 
-def append_delivery_reports(reports: DataFrame, target: str, batches_per_commit: int = 64) -> DataFrame:
+def append_delivery_reports(reports: DataFrame, target: str, batches_per_commit: int = 128) -> DataFrame:
     """Append delivery reports to ``target`` one report date at a time, in date order."""
     return append_in_batches(
         reports, target, schema_of("delivery_reports"), F.to_date("reported_at"), batches_per_commit

@@ -57,7 +57,7 @@ def _committed(spark: SparkSession, ledger_path: str) -> DataFrame | None:
 
 
 def append_in_batches(rows: DataFrame, target: str, schema: StructType, batch_key: Column,
-                      batches_per_commit: int = 64) -> DataFrame:
+                      batches_per_commit: int = 128) -> DataFrame:
     """Append ``rows`` to the table at ``target`` batch by batch, at most once per batch.
 
     ``batch_key`` (for example the date of a timestamp) splits the input into
