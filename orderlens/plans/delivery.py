@@ -217,6 +217,34 @@ def courier_daily_scorecard(current: DataFrame) -> DataFrame:
     )
 
 
+def courier_shift_load(current: DataFrame) -> DataFrame:
+    """Per courier and pickup day, how much of the span from first pickup to last drop-off was spent delivering.
+
+    Reads one cleaned current report per order.  A delivery runs from its
+    pickup for its duration (whole seconds of ``duration`` minutes);
+    ``span_minutes`` runs from the day's first pickup to its last drop-off,
+    ``busy_minutes`` sums the durations and ``idle_minutes`` is the
+    difference (negative when deliveries overlap).  Reports without a pickup
+    or a duration are left out.
+    """
+    seconds = (F.col("duration") * F.lit(60)).cast("long")
+    dropoff = F.col("pickup_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    rows = current.where(F.col("pickup_time").isNotNull() & F.col("duration").isNotNull())
+    span = elapsed_seconds(F.min("pickup_time"), F.max("dropoff")) / F.lit(60.0)
+    return (
+        rows.withColumn("dropoff", dropoff)
+        .groupBy("courier_id", F.to_date("pickup_time").alias("pickup_date"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("pickup_time").alias("first_pickup"),
+            F.max("dropoff").alias("last_dropoff"),
+            span.alias("span_minutes"),
+            F.sum("duration").cast("double").alias("busy_minutes"),
+        )
+        .withColumn("idle_minutes", F.col("span_minutes") - F.col("busy_minutes"))
+    )
+
+
 def courier_first_pickup_lag(couriers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each registered courier's first pickup and the days from sign-up to it."""
     first = deliveries.groupBy("courier_id").agg(F.min("pickup_time").alias("first_pickup"))
@@ -302,6 +330,11 @@ def courier_daily_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame
     return courier_daily_scorecard(current)
 
 
+def courier_shift_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = clean_deliveries(latest_report_per_order(read_table(spark, data_dir, "delivery_reports")))
+    return courier_shift_load(current)
+
+
 def courier_first_pickup_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return courier_first_pickup_lag(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
 
@@ -479,3 +512,19 @@ SELECT c.courier_id, c.registration_date, f.first_pickup,
        CAST(CAST(f.first_pickup AS DATE) - c.registration_date AS INTEGER) AS days_to_first
 FROM couriers c LEFT JOIN f ON f.courier_id = c.courier_id
 """
+
+COURIER_SHIFT_LOAD_SQL = "WITH" + _LATEST_SQL + "," + CLEAN_DELIVERIES_CTE.replace(
+    "FROM delivery_reports", "FROM latest"
+) + """,
+t AS (
+  SELECT courier_id, pickup_time, duration,
+         pickup_time + to_seconds(CAST(duration * 60 AS BIGINT)) AS dropoff
+  FROM cd WHERE pickup_time IS NOT NULL AND duration IS NOT NULL
+)
+SELECT courier_id, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS deliveries,
+       MIN(pickup_time) AS first_pickup, MAX(dropoff) AS last_dropoff,
+       (epoch(MAX(dropoff)) - epoch(MIN(pickup_time))) / 60.0 AS span_minutes,
+       CAST(SUM(duration) AS DOUBLE) AS busy_minutes,
+       (epoch(MAX(dropoff)) - epoch(MIN(pickup_time))) / 60.0 - CAST(SUM(duration) AS DOUBLE) AS idle_minutes
+FROM t GROUP BY 1, 2
+"""

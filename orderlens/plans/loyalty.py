@@ -260,6 +260,25 @@ def loyalty_points_all(purchases: DataFrame, products: DataFrame, members: DataF
     return loyalty_points(rows, bonus_products, rate, multiplier)
 
 
+def menu_price_history(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per dish name and price, with the ids that carried that price.
+
+    Re-priced dishes keep their name under a new id, so a name can appear at
+    several prices; purchases of unknown ids are left out.
+    """
+    return (
+        matched_purchases(purchases.select("product_id", "order_date"), products)
+        .groupBy("product_name", "price")
+        .agg(
+            F.array_sort(F.collect_set("product_id")).alias("product_ids"),
+            F.count(F.lit(1)).alias("units"),
+            (F.count(F.lit(1)) * F.col("price")).cast("long").alias("revenue"),
+            F.min("order_date").alias("first_sold"),
+            F.max("order_date").alias("last_sold"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------- membership data
 
 
@@ -445,6 +464,11 @@ def member_cohort_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_cohort_spend(*restaurant_tables(spark, data_dir))
 
 
+def menu_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p, m, _ = restaurant_tables(spark, data_dir)
+    return menu_price_history(p, m)
+
+
 def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p, m, _ = restaurant_tables(spark, data_dir)
     return rfm_scores(p, m)
@@ -611,3 +635,11 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST(1 + (5 * (RANK() OVER (ORDER BY monetary ASC) - 1)) // COUNT(*) OVER () AS INTEGER) AS m_score
 FROM per
 """
+
+MENU_PRICE_HISTORY_SQL = """
+SELECT m.product_name, m.price, list_sort(list_distinct(list(m.product_id))) AS product_ids,
+       COUNT(*) AS units, CAST(COUNT(*) * m.price AS BIGINT) AS revenue,
+       MIN(p.order_date) AS first_sold, MAX(p.order_date) AS last_sold
+FROM restaurant_purchases p JOIN menu_products m ON p.product_id = m.product_id
+GROUP BY m.product_name, m.price
+"""

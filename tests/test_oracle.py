@@ -24,6 +24,7 @@ CASES = {
     "customer_profile": (loyalty.customer_profile_job, loyalty.CUSTOMER_PROFILE_SQL),
     "member_cohort_spend": (loyalty.member_cohort_spend_job, loyalty.MEMBER_COHORT_SPEND_SQL),
     "rfm_scores": (loyalty.rfm_scores_job, loyalty.RFM_SCORES_SQL),
+    "menu_price_history": (loyalty.menu_price_history_job, loyalty.MENU_PRICE_HISTORY_SQL),
     "items_ordered": (orders.items_ordered_job, orders.ITEMS_ORDERED_SQL),
     "unique_orders": (orders.unique_orders_job, orders.UNIQUE_ORDERS_SQL),
     "courier_deliveries": (orders.courier_deliveries_job, orders.COURIER_DELIVERIES_SQL),
@@ -63,6 +64,7 @@ CASES = {
     ),
     "courier_daily_scorecard": (delivery.courier_daily_scorecard_job, delivery.COURIER_DAILY_SCORECARD_SQL),
     "courier_first_pickup_lag": (delivery.courier_first_pickup_lag_job, delivery.COURIER_FIRST_PICKUP_LAG_SQL),
+    "courier_shift_load": (delivery.courier_shift_load_job, delivery.COURIER_SHIFT_LOAD_SQL),
     "column_audit": (quality.column_audit_job, quality.COLUMN_AUDIT_SQL),
     "referential_check": (quality.referential_check_job, quality.REFERENTIAL_CHECK_SQL),
     "delivery_coverage_check": (quality.delivery_coverage_check_job, quality.DELIVERY_COVERAGE_CHECK_SQL),
