@@ -339,7 +339,7 @@ def courier_first_pickup_lag_job(spark: SparkSession, data_dir: str) -> DataFram
     return courier_first_pickup_lag(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- answers stated in SQL (DuckDB), for tests
 
 
 def _measure_sql(c: str) -> str:

@@ -474,7 +474,7 @@ def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_scores(p, m)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- answers stated in SQL (DuckDB), for tests
 # Each statement states the answer of the job of the same name over views named
 # after the raw tables.  Tests run both and compare the results as multisets.
 

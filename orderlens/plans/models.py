@@ -1,7 +1,7 @@
 """Learned models: customer segments, delivery duration and cancellation risk.
 
 Training uses Spark ML, whose fitting runs as distributed aggregations; only
-model parameters (a handful of numbers) reach the driver.  Orders with
+model parameters (a handful of numbers) reach the Spark driver.  Orders with
 ``order_id % 5 == 0`` are held out for evaluation.
 """
 

@@ -470,7 +470,7 @@ def ingredient_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- answers stated in SQL (DuckDB), for tests
 
 _DELIVERED_R = "(r.cancellation IS NULL OR r.cancellation NOT IN ('Restaurant Cancellation', 'Customer Cancellation'))"
 _EXISTS_DELIVERED = f"EXISTS (SELECT 1 FROM delivery_reports r WHERE r.order_id = l.order_id AND {_DELIVERED_R})"

@@ -50,7 +50,7 @@ def column_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def reference_check(table_name: str, column_name: str, fact: DataFrame, dimension: DataFrame,
+def foreign_key_check(table_name: str, column_name: str, fact: DataFrame, dimension: DataFrame,
                     dimension_column: str) -> DataFrame:
     """NULL rows, orphan rows and distinct orphan values of ``fact.column_name``."""
     values = fact.groupBy(F.col(column_name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
@@ -71,10 +71,10 @@ def reference_check(table_name: str, column_name: str, fact: DataFrame, dimensio
 def referential_check(purchases, products, lines, items, reports, couriers) -> DataFrame:
     """The four references from fact tables to their dimensions, one row each."""
     checks = [
-        reference_check("restaurant_purchases", "product_id", purchases, products, "product_id"),
-        reference_check("order_lines", "item_id", lines, items, "item_id"),
-        reference_check("delivery_reports", "courier_id", reports, couriers, "courier_id"),
-        reference_check("delivery_reports", "order_id", reports, lines, "order_id"),
+        foreign_key_check("restaurant_purchases", "product_id", purchases, products, "product_id"),
+        foreign_key_check("order_lines", "item_id", lines, items, "item_id"),
+        foreign_key_check("delivery_reports", "courier_id", reports, couriers, "courier_id"),
+        foreign_key_check("delivery_reports", "order_id", reports, lines, "order_id"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
@@ -116,7 +116,7 @@ def delivery_coverage_check_job(spark: SparkSession, data_dir: str) -> DataFrame
     return delivery_coverage_check(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "delivery_reports"))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- answers stated in SQL (DuckDB), for tests
 
 
 def _audit_sql() -> str:
@@ -138,7 +138,7 @@ def _audit_sql() -> str:
 COLUMN_AUDIT_SQL = _audit_sql()
 
 
-def _reference_sql(table: str, column: str, dimension: str, dimension_column: str) -> str:
+def _foreign_key_sql(table: str, column: str, dimension: str, dimension_column: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, '{column}' AS column_name,
        COUNT(*) FILTER (WHERE f.{column} IS NULL) AS null_rows,
@@ -149,10 +149,10 @@ FROM {table} f LEFT JOIN (SELECT DISTINCT {dimension_column} AS v FROM {dimensio
 
 REFERENTIAL_CHECK_SQL = "\nUNION ALL\n".join(
     [
-        _reference_sql("restaurant_purchases", "product_id", "menu_products", "product_id"),
-        _reference_sql("order_lines", "item_id", "menu_items", "item_id"),
-        _reference_sql("delivery_reports", "courier_id", "couriers", "courier_id"),
-        _reference_sql("delivery_reports", "order_id", "order_lines", "order_id"),
+        _foreign_key_sql("restaurant_purchases", "product_id", "menu_products", "product_id"),
+        _foreign_key_sql("order_lines", "item_id", "menu_items", "item_id"),
+        _foreign_key_sql("delivery_reports", "courier_id", "couriers", "courier_id"),
+        _foreign_key_sql("delivery_reports", "order_id", "order_lines", "order_id"),
     ]
 )
 

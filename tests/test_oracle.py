@@ -1,4 +1,4 @@
-"""Every job with a reference statement matches DuckDB on the same files."""
+"""Every job with a SQL statement of its answer matches DuckDB on the same files."""
 
 import pytest
 
@@ -78,7 +78,7 @@ ORDERED = {"volume_by_weekday": (orders.volume_by_weekday_job, orders.VOLUME_BY_
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
