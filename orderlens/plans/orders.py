@@ -26,6 +26,7 @@ from orderlens.functions.text import CANCEL_REASONS, id_list, is_delivered
 from orderlens.functions.time import anchored_week_start, elapsed_seconds, hour_of_day, weekday_name, weekday_number
 from orderlens.operators.cleaning import clean_order_lines
 from orderlens.operators.joins import null_safe_join
+from orderlens.operators.timeline import with_previous
 from orderlens.sources.tables import read_table
 
 WEEK_ANCHOR = dt.date(2021, 1, 1)
@@ -293,6 +294,51 @@ def customer_order_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MIN
     )
 
 
+def customer_reorder_interval(lines: DataFrame, within_days: int = 7) -> DataFrame:
+    """How soon each delivery customer orders again.
+
+    Orders are the distinct (order_id, order_time) of a customer's timed
+    lines, in order of time then order id.  For every order after the first,
+    the gap is the time since the customer's previous order.
+    ``median_gap_days`` is the lower median of the gaps in whole days
+    (floor of the gap / 24 hours), NULL with fewer than two orders, and
+    ``within_share`` the share of gaps of at most ``within_days`` days.
+
+    The previous order comes from :func:`with_previous`, and the median from a
+    per-customer histogram of whole-day gaps (a few hundred distinct values at
+    most), so neither step holds a busy customer's orders in one task.
+    """
+    orders_ = _timed(lines).select("customer_id", "order_id", "order_time").distinct()
+    gaps = with_previous(orders_, "customer_id", "order_time", ["order_id"]).withColumn(
+        "gap", elapsed_seconds("prev_time", "order_time")
+    )
+    counts = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("gap").alias("n_gaps"),
+        F.count_if(F.col("gap") <= within_days * 86400).alias("n_within"),
+    )
+    hist = (
+        gaps.where(F.col("gap").isNotNull())
+        .groupBy("customer_id", F.floor(F.col("gap") / 86400).cast("long").alias("gap_days"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    running = F.sum("n").over(
+        Window.partitionBy("customer_id").orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    total = F.sum("n").over(Window.partitionBy("customer_id"))
+    medians = (
+        hist.withColumn("upto", running)
+        .withColumn("total", total)
+        .where(F.col("upto") >= F.ceil(F.col("total") / 2))
+        .groupBy("customer_id")
+        .agg(F.min("gap_days").alias("median_gap_days"))
+    )
+    return null_safe_join(counts, medians, ["customer_id"], "left").select(
+        "customer_id", "orders", "median_gap_days",
+        F.when(F.col("n_gaps") > 0, F.col("n_within") / F.col("n_gaps")).alias("within_share"),
+    )
+
+
 # --------------------------------------------------------------------------- ingredients
 
 
@@ -453,6 +499,10 @@ def customer_order_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame
     return customer_order_sessions(_lines(spark, data_dir))
 
 
+def customer_reorder_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_reorder_interval(_lines(spark, data_dir))
+
+
 def recipe_ingredient_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe_ingredient_rows(
         read_table(spark, data_dir, "item_recipes"), read_table(spark, data_dir, "ingredients"), _items(spark, data_dir)
@@ -606,6 +656,20 @@ GROUP BY t.customer_id, n.sn
 """
 
 
+CUSTOMER_REORDER_INTERVAL_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id, order_time FROM order_lines WHERE order_time IS NOT NULL),
+g AS (
+  SELECT customer_id,
+         epoch(order_time) - epoch(LAG(order_time) OVER (PARTITION BY customer_id ORDER BY order_time, order_id)) AS gap
+  FROM o
+)
+SELECT customer_id, COUNT(*) AS orders,
+       CAST(quantile_disc(floor(gap / 86400), 0.5) AS BIGINT) AS median_gap_days,
+       CASE WHEN COUNT(gap) > 0 THEN COUNT(*) FILTER (WHERE gap <= 7 * 86400) / COUNT(gap) END AS within_share
+FROM g GROUP BY customer_id
+"""
+
+
 def _id_rows(source: str, key: str, column: str) -> str:
     """DuckDB rows (key, id) of the distinct whole-number ids in a comma-separated list column."""
     return (

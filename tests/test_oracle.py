@@ -43,6 +43,7 @@ CASES = {
     "item_daily_volume": (orders.item_daily_volume_job, orders.ITEM_DAILY_VOLUME_SQL),
     "weekly_order_trend": (orders.weekly_order_trend_job, orders.WEEKLY_ORDER_TREND_SQL),
     "customer_order_sessions": (orders.customer_order_sessions_job, orders.CUSTOMER_ORDER_SESSIONS_SQL),
+    "customer_reorder_interval": (orders.customer_reorder_interval_job, orders.CUSTOMER_REORDER_INTERVAL_SQL),
     "recipe_ingredient_rows": (orders.recipe_ingredient_rows_job, orders.RECIPE_INGREDIENT_ROWS_SQL),
     "modifier_frequency": (orders.modifier_frequency_job, orders.MODIFIER_FREQUENCY_SQL),
     "ingredient_usage": (orders.ingredient_usage_job, orders.INGREDIENT_USAGE_SQL),
