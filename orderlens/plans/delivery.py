@@ -245,6 +245,39 @@ def courier_shift_load(current: DataFrame) -> DataFrame:
     )
 
 
+def courier_retention(couriers: DataFrame, deliveries: DataFrame, weeks: int = 8, label_offset: int = 4) -> DataFrame:
+    """Per sign-up week, how many couriers picked up an order in each of their first ``weeks`` weeks.
+
+    Sign-up weeks are labelled as in :func:`weekly_signups`.  Week 0 of a
+    courier is the seven days from its registration date.  A courier is
+    active in a week if one of its cleaned reports has a pickup on those days.
+    Every cohort gets a row for each of weeks 0 to ``weeks - 1``, zero-filled;
+    couriers without a registration date are left out.
+    """
+    registered = couriers.where(F.col("registration_date").isNotNull()).select(
+        "courier_id", "registration_date",
+        monday_week_label("registration_date", label_offset).alias("registration_week"),
+    )
+    cohorts = registered.groupBy("registration_week").agg(F.count(F.lit(1)).alias("couriers"))
+    days = F.datediff(F.to_date("pickup_time"), F.col("registration_date"))
+    active = (
+        deliveries.where(F.col("pickup_time").isNotNull() & F.col("courier_id").isNotNull())
+        .select("courier_id", "pickup_time")
+        .join(registered, "courier_id")
+        .where((days >= 0) & (days < 7 * weeks))
+        .select("courier_id", "registration_week", F.floor(days / 7).cast("int").alias("week"))
+        .distinct()
+        .groupBy("registration_week", "week")
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    grid = cohorts.select("registration_week", "couriers", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
+    return grid.join(active, ["registration_week", "week"], "left").select(
+        "registration_week", "week", "couriers",
+        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("couriers")).alias("active_share"),
+    )
+
+
 def courier_first_pickup_lag(couriers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each registered courier's first pickup and the days from sign-up to it."""
     first = deliveries.groupBy("courier_id").agg(F.min("pickup_time").alias("first_pickup"))
@@ -335,6 +368,10 @@ def courier_shift_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return courier_shift_load(current)
 
 
+def courier_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courier_retention(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
+
+
 def courier_first_pickup_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return courier_first_pickup_lag(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
 
@@ -528,3 +565,26 @@ SELECT courier_id, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS deliver
        (epoch(MAX(dropoff)) - epoch(MIN(pickup_time))) / 60.0 - CAST(SUM(duration) AS DOUBLE) AS idle_minutes
 FROM t GROUP BY 1, 2
 """
+
+COURIER_RETENTION_SQL = f"""
+WITH {CLEAN_DELIVERIES_CTE},
+r AS (
+  SELECT courier_id, registration_date,
+         CAST(date_trunc('week', registration_date) AS DATE) + 4 AS registration_week
+  FROM couriers WHERE registration_date IS NOT NULL
+),
+c AS (SELECT registration_week, COUNT(*) AS couriers FROM r GROUP BY 1),
+a AS (
+  SELECT registration_week, week, COUNT(*) AS active FROM (
+    SELECT DISTINCT r.courier_id, r.registration_week,
+           CAST(floor((CAST(d.pickup_time AS DATE) - r.registration_date) / 7) AS INTEGER) AS week
+    FROM cd d JOIN r ON r.courier_id = d.courier_id
+    WHERE d.pickup_time IS NOT NULL
+      AND CAST(d.pickup_time AS DATE) - r.registration_date BETWEEN 0 AND 55
+  ) t GROUP BY 1, 2
+)
+SELECT c.registration_week, CAST(w.week AS INTEGER) AS week, c.couriers,
+       CAST(COALESCE(a.active, 0) AS BIGINT) AS active, COALESCE(a.active, 0) / c.couriers AS active_share
+FROM c CROSS JOIN range(8) w(week)
+LEFT JOIN a ON a.registration_week = c.registration_week AND a.week = w.week
+"""

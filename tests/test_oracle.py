@@ -66,6 +66,7 @@ CASES = {
     "courier_daily_scorecard": (delivery.courier_daily_scorecard_job, delivery.COURIER_DAILY_SCORECARD_SQL),
     "courier_first_pickup_lag": (delivery.courier_first_pickup_lag_job, delivery.COURIER_FIRST_PICKUP_LAG_SQL),
     "courier_shift_load": (delivery.courier_shift_load_job, delivery.COURIER_SHIFT_LOAD_SQL),
+    "courier_retention": (delivery.courier_retention_job, delivery.COURIER_RETENTION_SQL),
     "column_audit": (quality.column_audit_job, quality.COLUMN_AUDIT_SQL),
     "referential_check": (quality.referential_check_job, quality.REFERENTIAL_CHECK_SQL),
     "delivery_coverage_check": (quality.delivery_coverage_check_job, quality.DELIVERY_COVERAGE_CHECK_SQL),
