@@ -40,9 +40,13 @@ def is_delivered(cancellation: Column | str, cancel_reasons=CANCEL_REASONS) -> C
     return c.isNull() | ~c.isin(*cancel_reasons)
 
 
+# White-space characters trimmed around values (those of the regex class \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_space(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line feed, vertical tab, form feed, return)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def strip_unit(c: Column | str) -> Column:
