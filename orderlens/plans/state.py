@@ -3,36 +3,71 @@
 The merge is a union of the stored state with new reports followed by the
 per-order ``max`` of :mod:`orderlens.operators.latest`; it is idempotent and
 order-independent, so reruns, replays and late older reports leave the state
-unchanged.  The merged state is checkpointed to the shared checkpoint folder
-before the table is replaced, so the write never reads the files it
-overwrites.
+unchanged.
+
+The state table is partitioned by ranges of order ids (``order_bucket``).
+Order ids grow with time and reports arrive soon after their order, so a batch
+of reports touches few ranges: a merge reads only the touched partitions (a
+semi-join that Spark turns into dynamic partition pruning), checkpoints the
+merged rows to the shared checkpoint folder, and replaces just those
+partitions with dynamic partition overwrite.  Untouched partitions are never
+read or rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.operators.cleaning import DELIVERY_COLUMNS
 from orderlens.operators.latest import latest_report_per_order
 from orderlens.session import checkpoint_root, fresh_path
 from orderlens.sources.tables import read_table
 
+BUCKET = "order_bucket"
+# Order ids per state partition.
+BUCKET_WIDTH = 100_000
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+
+def order_bucket(width: int = BUCKET_WIDTH) -> Column:
+    return F.floor(F.col("order_id") / F.lit(width)).cast("long")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def merge_reports(spark: SparkSession, state_path: str, reports: DataFrame) -> DataFrame:
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The state table without its partition column, or None if it does not exist yet."""
+    stored = _stored(spark, path)
+    return None if stored is None else stored.select(*DELIVERY_COLUMNS)
+
+
+def merge_reports(spark: SparkSession, state_path: str, reports: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     """Upsert ``reports`` into the state table at ``state_path`` and return the new state."""
     checkpoint_root(spark)
-    current = read_state(spark, state_path)
-    combined = reports if current is None else current.unionByName(reports.select(*current.columns))
-    merged = latest_report_per_order(combined).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    updates = latest_report_per_order(reports).withColumn(BUCKET, order_bucket(width))
+    stored = _stored(spark, state_path)
+    if stored is None:
+        merged = updates
+    else:
+        touched = updates.select(BUCKET).distinct()
+        affected = stored.join(touched, BUCKET, "left_semi").select(*DELIVERY_COLUMNS)
+        merged = latest_report_per_order(affected.unionByName(updates.select(*DELIVERY_COLUMNS))).withColumn(
+            BUCKET, order_bucket(width)
+        )
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(state_path)
+    )
+    return read_state(spark, state_path)
 
 
 def delivery_status_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

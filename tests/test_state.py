@@ -93,3 +93,25 @@ def test_delivery_state_stream_matches_batch(spark):
     streamed = jobs.read_delivery_state(spark, f"{base}/sink").collect()
     batch = merge_reports(spark, fresh_path(spark, "test", "state"), src).collect()
     assert normalise(streamed) == normalise(batch)
+
+
+def test_upsert_rewrites_only_touched_ranges(spark):
+    src = reports(spark)
+    path = fresh_path(spark, "test", "state")
+    merge_reports(spark, path, src, width=2)
+    before = {p.name for p in _partition_dirs(path)}
+    # A later report for order 3 only: range 1 (orders 2 and 3) is rewritten, range 0 is untouched.
+    late = spark.createDataFrame(
+        [(3, 4, "2021-01-06 10:00:00", "2", "9", None, ts("2021-01-06 10:30:00"))], schema_of("delivery_reports")
+    )
+    untouched = sorted(p.stat().st_mtime_ns for p in _partition_dirs(path) if p.name == "order_bucket=0")
+    state = {r.order_id: r for r in merge_reports(spark, path, late, width=2).collect()}
+    assert {p.name for p in _partition_dirs(path)} == before
+    assert sorted(p.stat().st_mtime_ns for p in _partition_dirs(path) if p.name == "order_bucket=0") == untouched
+    assert state[3].courier_id == 4 and state[1].pickup_time == "2021-01-01 10:10:00" and len(state) == 3
+
+
+def _partition_dirs(path):
+    import pathlib
+
+    return [p for p in pathlib.Path(path.removeprefix("file:")).iterdir() if p.name.startswith("order_bucket=")]
