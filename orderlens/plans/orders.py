@@ -309,33 +309,34 @@ def customer_reorder_interval(lines: DataFrame, within_days: int = 7) -> DataFra
     most), so neither step holds a busy customer's orders in one task.
     """
     orders_ = _timed(lines).select("customer_id", "order_id", "order_time").distinct()
-    gaps = with_previous(orders_, "customer_id", "order_time", ["order_id"]).withColumn(
-        "gap", elapsed_seconds("prev_time", "order_time")
-    )
-    counts = gaps.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count("gap").alias("n_gaps"),
-        F.count_if(F.col("gap") <= within_days * 86400).alias("n_within"),
-    )
+    gap = elapsed_seconds("prev_time", "order_time")
+    # One histogram row per (customer, whole-day gap, within the window); the first order has a NULL gap.
     hist = (
-        gaps.where(F.col("gap").isNotNull())
-        .groupBy("customer_id", F.floor(F.col("gap") / 86400).cast("long").alias("gap_days"))
+        with_previous(orders_, "customer_id", "order_time", ["order_id"])
+        .groupBy(
+            "customer_id",
+            F.floor(gap / 86400).cast("long").alias("gap_days"),
+            (gap <= within_days * 86400).alias("within"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    running = F.sum("n").over(
-        Window.partitionBy("customer_id").orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    total = F.sum("n").over(Window.partitionBy("customer_id"))
-    medians = (
-        hist.withColumn("upto", running)
-        .withColumn("total", total)
-        .where(F.col("upto") >= F.ceil(F.col("total") / 2))
-        .groupBy("customer_id")
-        .agg(F.min("gap_days").alias("median_gap_days"))
-    )
-    return null_safe_join(counts, medians, ["customer_id"], "left").select(
-        "customer_id", "orders", "median_gap_days",
-        F.when(F.col("n_gaps") > 0, F.col("n_within") / F.col("n_gaps")).alias("within_share"),
+    per_customer = Window.partitionBy("customer_id")
+    running = per_customer.orderBy(F.asc_nulls_first("gap_days"), "within").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    gaps_n = F.sum(F.when(F.col("gap_days").isNotNull(), F.col("n"))).over(per_customer)
+    with_totals = hist.select(
+        "customer_id", "gap_days", "n",
+        F.sum("n").over(per_customer).alias("orders"),
+        gaps_n.alias("n_gaps"),
+        F.sum(F.when(F.col("within"), F.col("n"))).over(per_customer).alias("n_within"),
+        F.sum(F.when(F.col("gap_days").isNotNull(), F.col("n"))).over(running).alias("upto"),
+    )
+    at_median = F.col("gap_days").isNotNull() & (F.col("upto") >= F.ceil(F.col("n_gaps") / 2))
+    return with_totals.groupBy("customer_id").agg(
+        F.first("orders").alias("orders"),
+        F.min(F.when(at_median, F.col("gap_days"))).alias("median_gap_days"),
+        F.first(F.when(F.col("n_gaps") > 0, F.coalesce("n_within", F.lit(0)) / F.col("n_gaps"))).alias("within_share"),
     )
 
 
