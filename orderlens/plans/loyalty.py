@@ -23,9 +23,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import null_safe_join
+from orderlens.operators.joins import null_safe_join, salted_join
 from orderlens.sources.tables import read_table
 
+# Salts for joining purchases to member rows: a hot customer's purchases spread over this many tasks.
+MEMBER_JOIN_SALTS = 8
+
 # Points rules of the programme.
 BONUS_DISH = "nigiri set"
 POINT_RATE = 10
@@ -73,11 +76,9 @@ def member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame)
     Customers who never joined are dropped; a customer with two member rows gets
     two copies of each purchase.
     """
-    return (
-        matched_purchases(purchases, products)
-        .join(member_rows(members), "customer_id")
-        .select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
-    )
+    return salted_join(
+        matched_purchases(purchases, products), member_rows(members), ["customer_id"], "inner", MEMBER_JOIN_SALTS
+    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
 
 
 def counted_member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
@@ -229,11 +230,9 @@ def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame)
     NULL.  The rank is computed from per-day 'Y' counts, then joined back.
     """
     all_members = members.select("customer_id", "join_date")
-    ledger = (
-        matched_purchases(purchases, products)
-        .join(all_members, "customer_id", "left")
-        .select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
-    )
+    ledger = salted_join(
+        matched_purchases(purchases, products), all_members, ["customer_id"], "left", MEMBER_JOIN_SALTS
+    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
     daily = (
         counted_member_ledger(purchases, products, members)
         .where(F.col("membership") == "Y")
