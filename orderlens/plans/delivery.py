@@ -259,11 +259,15 @@ def courier_retention(couriers: DataFrame, deliveries: DataFrame, weeks: int = 8
         monday_week_label("registration_date", label_offset).alias("registration_week"),
     )
     cohorts = registered.groupBy("registration_week").agg(F.count(F.lit(1)).alias("couriers"))
-    days = F.datediff(F.to_date("pickup_time"), F.col("registration_date"))
-    active = (
+    days = F.datediff(F.col("pickup_date"), F.col("registration_date"))
+    # Distinct pickup days first: a busy courier reaches the join as at most one row per day.
+    pickup_days = (
         deliveries.where(F.col("pickup_time").isNotNull() & F.col("courier_id").isNotNull())
-        .select("courier_id", "pickup_time")
-        .join(registered, "courier_id")
+        .select("courier_id", F.to_date("pickup_time").alias("pickup_date"))
+        .distinct()
+    )
+    active = (
+        pickup_days.join(registered, "courier_id")
         .where((days >= 0) & (days < 7 * weeks))
         .select("courier_id", "registration_week", F.floor(days / 7).cast("int").alias("week"))
         .distinct()
