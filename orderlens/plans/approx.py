@@ -66,16 +66,26 @@ def top_customers(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_daily_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct delivery customers per order day. Reads the raw tables under ``data_dir``."""
     return approx_daily_customers(read_table(spark, data_dir, "order_lines"))
 
 
 def approx_monthly_guests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct restaurant customers (exact id text) per month.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return approx_monthly_guests(read_table(spark, data_dir, "restaurant_purchases"))
 
 
 def approx_courier_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of picked-up durations per courier.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return approx_courier_duration_quantiles(clean_deliveries(read_table(spark, data_dir, "delivery_reports")))
 
 
 def approx_top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 delivery customers with the most lines, with their counts."""
     return top_customers(read_table(spark, data_dir, "order_lines"))

@@ -307,76 +307,142 @@ def _deliveries(spark, data_dir):
 
 
 def weekly_signups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per Monday-to-Sunday week, labelled by Monday + ``label_offset`` days.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return weekly_signups(read_table(spark, data_dir, "couriers"))
 
 
 def weekly_signups_anchored_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per seven-day week starting on ``anchor`` and every seven days around it.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return weekly_signups_anchored(read_table(spark, data_dir, "couriers"))
 
 
 def avg_pickup_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minute field of order-to-pickup time over distinct (order, minute) pairs, 3 places.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return avg_pickup_minutes(*cleaned_tables(spark, data_dir))
 
 
 def avg_pickup_by_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per courier, mean whole minutes from order to pickup over distinct (order, minutes) pairs.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return avg_pickup_by_courier(*cleaned_tables(spark, data_dir))
 
 
 def prep_time_by_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute field of preparation time and joined units per (order, minute field), by order.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return prep_time_by_order(*cleaned_tables(spark, data_dir))
 
 
 def prep_time_total_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole minutes of preparation time (75 stays 75) and joined units per (order, minutes).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return prep_time_total_minutes(*cleaned_tables(spark, data_dir))
 
 
 def prep_time_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of units with preparation minutes; NULL if undefined.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return prep_time_correlation(prep_time_total_minutes(*cleaned_tables(spark, data_dir)))
 
 
 def prep_time_linear_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line prepare_min = intercept + slope * item_count, with r squared.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return prep_time_linear_fit(prep_time_total_minutes(*cleaned_tables(spark, data_dir)))
 
 
 def avg_customer_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean distance per customer over (line, picked-up report) pairs: weighted by units.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return avg_customer_distance(*cleaned_tables(spark, data_dir))
 
 
 def avg_distance_per_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean distance per customer, each (customer, order) trip once whatever its units.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return avg_distance_per_trip(*cleaned_tables(spark, data_dir))
 
 
 def duration_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest minus shortest duration over all reports; NULL if none. Reads the raw tables under ``data_dir``."""
     return duration_range(_deliveries(spark, data_dir))
 
 
 def delivery_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and pickup hour for each report without a cancellation. Reads the raw tables under ``data_dir``."""
     return delivery_speed(_deliveries(spark, data_dir))
 
 
 def courier_success_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a courier's reports that were picked up, truncated: 2 of 3 gives 66.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return courier_success_rate(_deliveries(spark, data_dir))
 
 
 def courier_success_rate_rounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a courier's reports that were picked up, rounded: 2 of 3 gives 67.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return courier_success_rate_rounded(_deliveries(spark, data_dir))
 
 
 def courier_daily_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per courier and pickup day, from one cleaned current report per order.
+
+    Reads the raw tables under ``data_dir``.
+    """
     current = clean_deliveries(latest_report_per_order(read_table(spark, data_dir, "delivery_reports")))
     return courier_daily_scorecard(current)
 
 
 def courier_shift_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per courier and pickup day, how much of the span from first pickup to last drop-off was spent delivering.
+
+    Reads the raw tables under ``data_dir``.
+    """
     current = clean_deliveries(latest_report_per_order(read_table(spark, data_dir, "delivery_reports")))
     return courier_shift_load(current)
 
 
 def courier_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up week, how many couriers picked up an order in each of their first ``weeks`` weeks.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return courier_retention(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
 
 
 def courier_first_pickup_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered courier's first pickup and the days from sign-up to it.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return courier_first_pickup_lag(read_table(spark, data_dir, "couriers"), _deliveries(spark, data_dir))
 
 

@@ -392,25 +392,39 @@ def restaurant_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total price of all matched units per customer. Reads the raw tables under ``data_dir``."""
     p, m, _ = restaurant_tables(spark, data_dir)
     return customer_spend(p, m)
 
 
 def visit_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL purchase dates per customer (0 if all dates are NULL).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return visit_days(read_table(spark, data_dir, "restaurant_purchases"))
 
 
 def first_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first product per customer: earliest date (NULL last), then lowest product_id.
+
+    Reads the raw tables under ``data_dir``.
+    """
     p, m, _ = restaurant_tables(spark, data_dir)
     return first_purchase(p, m)
 
 
 def top_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` best-selling product names; ties go to the name first by code points.
+
+    Reads the raw tables under ``data_dir``.
+    """
     p, m, _ = restaurant_tables(spark, data_dir)
     return top_product(p, m)
 
 
 def favorite_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most bought product names, every tie kept. Reads the raw tables under ``data_dir``."""
     p, m, _ = restaurant_tables(spark, data_dir)
     return favorite_products(p, m)
 
@@ -424,51 +438,96 @@ def member_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_after_joining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 'Y' ledger row on its customer's earliest 'Y' date (repeats and copies kept).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return first_after_joining(member_ledger(*restaurant_tables(spark, data_dir)))
 
 
 def last_before_joining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 'N' ledger row on its customer's latest 'N' date; NULL dates rank first.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return last_before_joining(member_ledger(*restaurant_tables(spark, data_dir)))
 
 
 def pre_membership_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and spend of each member's 'N' rows; members without any are absent.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return pre_membership_totals(counted_member_ledger(*restaurant_tables(spark, data_dir)))
 
 
 def loyalty_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per customer over every ledger row, before or after joining. Reads the raw tables under ``data_dir``."""
     return loyalty_points(counted_member_ledger(*restaurant_tables(spark, data_dir)))
 
 
 def promo_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points up to ``before`` (exclusive); the first ``promo_days`` from joining earn double.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return promo_points(counted_member_ledger(*restaurant_tables(spark, data_dir)))
 
 
 def ranked_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matched purchase of every customer, with membership and a rank among member purchases.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return ranked_ledger(*restaurant_tables(spark, data_dir))
 
 
 def loyalty_points_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for every customer over the rows of :func:`ranked_ledger` (copies per member row).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return loyalty_points_all(*restaurant_tables(spark, data_dir))
 
 
 def member_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member: earliest join date, raw row count and distinct dates.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return member_dedup(read_table(spark, data_dir, "loyalty_members"))
 
 
 def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per purchasing customer: units, spend, visit days, membership and points.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return customer_profile(*restaurant_tables(spark, data_dir))
 
 
 def member_cohort_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of joining: members joined, spend before and spend after joining.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return member_cohort_spend(*restaurant_tables(spark, data_dir))
 
 
 def menu_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per dish name and price, with the ids that carried that price.
+
+    Reads the raw tables under ``data_dir``.
+    """
     p, m, _ = restaurant_tables(spark, data_dir)
     return menu_price_history(p, m)
 
 
 def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer, each scored 1..``buckets`` by rank.
+
+    Reads the raw tables under ``data_dir``.
+    """
     p, m, _ = restaurant_tables(spark, data_dir)
     return rfm_scores(p, m)
 

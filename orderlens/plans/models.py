@@ -160,12 +160,18 @@ def cancellation_risk_model(lines: DataFrame, reports: DataFrame, cancel_reasons
 
 
 def customer_segments_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means segments over standardised orders, items and recency. Reads the raw tables under ``data_dir``."""
     return customer_segments(read_table(spark, data_dir, "order_lines"))
 
 
 def delivery_duration_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict held-out delivery durations from distance, pickup hour and weekday.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return delivery_duration_model(read_table(spark, data_dir, "delivery_reports"))
 
 
 def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score held-out orders with the probability of cancellation. Reads the raw tables under ``data_dir``."""
     return cancellation_risk_model(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "delivery_reports"))

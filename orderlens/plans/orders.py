@@ -425,54 +425,91 @@ def _items(spark, data_dir):
 
 
 def items_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, cancelled orders included; 0 on an empty table. Reads the raw tables under ``data_dir``."""
     return items_ordered(_lines(spark, data_dir))
 
 
 def unique_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL order ids. Reads the raw tables under ``data_dir``."""
     return unique_orders(_lines(spark, data_dir))
 
 
 def courier_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered reports (with an order id) per courier; repeated reports each count.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return courier_deliveries(_reports(spark, data_dir))
 
 
 def delivered_by_item_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered units per item name, a line counting once per delivered report of its order.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return delivered_by_item(_lines(spark, data_dir), _reports(spark, data_dir), _items(spark, data_dir))
 
 
 def delivered_by_item_semi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered units per item name, each line once however many reports its order has.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return delivered_by_item_semi(_lines(spark, data_dir), _reports(spark, data_dir), _items(spark, data_dir))
 
 
 def customer_item_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per customer, one zero-filled ``item_<id>`` column per delivery menu item."""
     return customer_item_pivot(_lines(spark, data_dir), menu_item_ids(_items(spark, data_dir)))
 
 
 def max_order_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest count of joined delivered rows with an item in one order; NULL if none join.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return max_order_size(_lines(spark, data_dir), _reports(spark, data_dir))
 
 
 def max_order_size_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered order tied for the most lines (each line once).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return max_order_size_ranked(_lines(spark, data_dir), _reports(spark, data_dir))
 
 
 def change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, delivered joined rows with at least one modifier versus none.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return change_counts(_lines(spark, data_dir), _reports(spark, data_dir))
 
 
 def change_counts_semi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`change_counts` but each line of a delivered order counts once.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return change_counts_semi(_lines(spark, data_dir), _reports(spark, data_dir))
 
 
 def change_counts_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, delivered units with and without modifiers after '' and 'null' become NULL."""
     return change_counts(clean_order_lines(_lines(spark, data_dir)), _reports(spark, data_dir))
 
 
 def both_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered joined rows with both an exclusion and an extra; NULL if no row joins.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return both_changes(_lines(spark, data_dir), _reports(spark, data_dir))
 
 
 def both_changes_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered units with both an exclusion and an extra after '' and 'null' become NULL."""
     return both_changes(clean_order_lines(_lines(spark, data_dir)), _reports(spark, data_dir))
 
 
@@ -481,6 +518,7 @@ def volume_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per weekday name, Sunday first. Reads the raw tables under ``data_dir``."""
     return volume_by_weekday(_lines(spark, data_dir))
 
 
@@ -489,32 +527,57 @@ def hourly_weekday_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered and units delivered (line once) per item name and order day.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return item_daily_volume(_lines(spark, data_dir), _reports(spark, data_dir), _items(spark, data_dir))
 
 
 def weekly_order_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and customers per seven-day week aligned to ``anchor``.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return weekly_order_trend(_lines(spark, data_dir))
 
 
 def customer_order_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each customer's lines into sessions at gaps of ``gap_minutes`` or more.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return customer_order_sessions(_lines(spark, data_dir))
 
 
 def customer_reorder_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each delivery customer orders again. Reads the raw tables under ``data_dir``."""
     return customer_reorder_interval(_lines(spark, data_dir))
 
 
 def recipe_ingredient_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item and distinct ingredient id of its recipe text, with names.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return recipe_ingredient_rows(
         read_table(spark, data_dir, "item_recipes"), read_table(spark, data_dir, "ingredients"), _items(spark, data_dir)
     )
 
 
 def modifier_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines exclude and add each ingredient (each distinct id once per line).
+
+    Reads the raw tables under ``data_dir``.
+    """
     return modifier_frequency(_lines(spark, data_dir), read_table(spark, data_dir, "ingredients"))
 
 
 def ingredient_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient use in delivered lines: recipe minus exclusions, plus extras.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return ingredient_usage(
         _lines(spark, data_dir), _reports(spark, data_dir),
         read_table(spark, data_dir, "item_recipes"), read_table(spark, data_dir, "ingredients"),

@@ -104,15 +104,27 @@ def delivery_coverage_check(lines: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def column_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column: type name and counts of NULL, ``''`` and ``'null'`` values.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return column_audit({t: read_table(spark, data_dir, t) for t in AUDITED_TABLES})
 
 
 def referential_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four references from fact tables to their dimensions, one row each.
+
+    Reads the raw tables under ``data_dir``.
+    """
     names = ("restaurant_purchases", "menu_products", "order_lines", "menu_items", "delivery_reports", "couriers")
     return referential_check(*[read_table(spark, data_dir, t) for t in names])
 
 
 def delivery_coverage_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without reports, reports without lines, repeated and conflicting reports.
+
+    Reads the raw tables under ``data_dir``.
+    """
     return delivery_coverage_check(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "delivery_reports"))
 
 
