@@ -1,6 +1,5 @@
 """Edge cases the small seed tables do not reach."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
