@@ -528,6 +528,7 @@ SELECT courier_id, {_round_sql('SUM(m)', 'COUNT(m)', 3)} AS avg_pickup_min FROM
 PREP_TIME_BY_ORDER_SQL = f"""
 WITH {CLEAN_LINES_CTE}, {CLEAN_DELIVERIES_CTE}, {_PAIRS_CTE}
 SELECT order_id, {_MINUTE_FIELD} AS prepare_min, COUNT(*) AS item_count FROM pairs GROUP BY 1, 2
+ORDER BY order_id ASC, prepare_min ASC NULLS FIRST
 """
 
 PREP_TIME_TOTAL_MINUTES_SQL = f"""

@@ -612,7 +612,7 @@ SELECT customer_id,
        CAST(SUM(price * CASE WHEN product_name = 'nigiri set'
                               OR order_date BETWEEN join_date AND join_date + 6 THEN 20 ELSE 10 END) AS BIGINT) AS points
 FROM ledger WHERE order_date < DATE '2021-02-01'
-GROUP BY customer_id ORDER BY points DESC
+GROUP BY customer_id ORDER BY points DESC, customer_id ASC
 """
 
 _ALL_LEDGER_SQL = """

@@ -75,7 +75,12 @@ CASES = {
     "delivery_status_upsert": (state.delivery_status_upsert_job, state.DELIVERY_STATUS_UPSERT_SQL),
 }
 
-ORDERED = {"volume_by_weekday": (orders.volume_by_weekday_job, orders.VOLUME_BY_WEEKDAY_SQL)}
+ORDERED = {
+    "volume_by_weekday": (orders.volume_by_weekday_job, orders.VOLUME_BY_WEEKDAY_SQL),
+    "promo_points": (loyalty.promo_points_job, loyalty.PROMO_POINTS_SQL),
+    "prep_time_by_order": (delivery.prep_time_by_order_job, delivery.PREP_TIME_BY_ORDER_SQL),
+    "delivered_by_item_semi": (orders.delivered_by_item_semi_job, orders.DELIVERED_BY_ITEM_SEMI_SQL),
+}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -87,7 +92,8 @@ def test_matches_duckdb_statement(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_weekday_order(spark, data_root, folder):
-    job, sql = ORDERED["volume_by_weekday"]
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_row_order(spark, data_root, folder, name):
+    job, sql = ORDERED[name]
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, ordered=True)
