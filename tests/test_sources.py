@@ -31,3 +31,11 @@ def test_load_keeps_every_row(spark, data_root):
         assert read == written == raw.count()
         assert spark.read.parquet(f"{target}/{name}").exceptAll(raw).count() == 0
         assert raw.exceptAll(spark.read.parquet(f"{target}/{name}")).count() == 0
+
+
+def test_second_read_reuses_the_check(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    first = read_table(spark, data_dir, "order_lines")
+    again = read_table(spark, data_dir, "order_lines")
+    assert first.schema == again.schema
+    assert first.count() == again.count()
