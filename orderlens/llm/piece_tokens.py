@@ -15,19 +15,25 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# A word with the spaces before it, or spaces and line breaks that no word follows.
-WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-# Words remembered per worker; the store starts anew when it is full.
+# A word with the spaces before it, or spaces that no word follows.
+SPACED_WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Words that a worker remembers before it sets aside those it has, and the longest of them.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 40
 NEVER = float("inf")
+# Instead of a last token: an unknown character, and the start of a word.
+NONE, START = -1, -2
 
 
 class PieceTable:
@@ -42,25 +48,28 @@ class PieceTable:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_values = {i: value for value, i in self.byte_ids.items()}
         self.unknown = model.unk_id()
         # A better score means an earlier merge.
         self.rank = {self.pieces[i]: -model.get_score(i) for i in plain}
         self.ids = {self.pieces[i]: i for i in plain}
-        self.texts = [p.replace(SPACE, " ") for p in self.pieces]
-        self.texts[self.unknown] = " ⁇ "
-        for i in range(size):
-            if model.is_control(i):
-                self.texts[i] = ""
+        texts = [b"" if model.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
+        texts[self.unknown] = " ⁇ ".encode()
+        for value, i in self.byte_ids.items():
+            texts[i] = bytes([value])
+        # Once more for the start of a text, without the space put before every text.
+        self.texts = pa.array(texts + [t.removeprefix(b" ") for t in texts], pa.binary())
         self.starts: dict[str, list[tuple[str, float]]] = {}
         self.ends: dict[str, list[tuple[str, float]]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in sorted(self.rank, key=len):
             if self._add_spines(piece):
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (len(piece), self.ids[piece]))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.lengths = [len(p) for p in self.pieces]
+        self.neighbours = {p[i : i + 2] for p in self.rank for i in range(len(p) - 1)}
+        self.fits: dict[int, bool] = {}
+        self.bare, self.spaced = Remembered(self), Remembered(self, SPACE)
+        self.line_break = self.encode_word("\n")
 
     def _add_spines(self, piece: str) -> bool:
         """Store the parts that stand at the piece's two edges while it is being merged.
@@ -93,76 +102,116 @@ class PieceTable:
         stay apart if no merge across the border is ever due before the next
         merge on either side; of equal merges the one further left goes first.
         """
-        key = (left, right)
-        if key not in self.fits:
-            a, b = self.ends[left], self.starts[right]
-            i = j = 0
-            while True:
-                (x, x_ends), (y, y_ends) = a[i], b[j]
-                across = self.rank.get(x + y, NEVER)
-                if across < x_ends and across <= y_ends and across != NEVER:
-                    self.fits[key] = False
-                    break
-                if x_ends == y_ends == NEVER:
-                    self.fits[key] = True
-                    break
-                if x_ends <= y_ends:
-                    i += 1
-                else:
-                    j += 1
-        return self.fits[key]
-
-    def encode_word(self, word: str) -> list[int]:
-        last: list[str | None] = [None] * (len(word) + 1)
-        for end, piece in self.automaton.iter(word):
-            start = end + 1 - len(piece)
-            if last[end + 1] is None and (last[start] is None or self.compatible(last[start], piece)):
+        a, b = self.ends[left], self.starts[right]
+        i = j = 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            across = self.rank.get(x + y, NEVER)
+            if across < x_ends and across <= y_ends and across != NEVER:
+                return False
+            if x_ends == y_ends == NEVER:
+                return True
+            if x_ends <= y_ends:
+                i += 1
+            else:
+                j += 1
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word as 32-bit numbers, its leading spaces written as :data:`SPACE`."""
+        last = [NONE] * (len(word) + 1)
+        last[0] = START
+        fits, size = self.fits, len(self.pieces)
+        for end, (length, piece) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                if before >= 0:
+                    fit = fits.get(before * size + piece)
+                    if fit is None:
+                        fit = self.compatible(self.pieces[before], self.pieces[piece])
+                        fits[before * size + piece] = fit
+                    if not fit:
+                        continue
                 last[end + 1] = piece
-        ids: list[int] = []
+        ids = array("i")
         end = len(word)
         while end:
             piece = last[end]
-            if piece is None:  # not in the vocabulary: its bytes stand for it
-                ids += [self.byte_ids.get(b, self.unknown) for b in reversed(word[end - 1].encode())]
+            if piece < 0:  # not in the vocabulary: its bytes stand for it
+                ids.extend(self.byte_ids.get(b, self.unknown) for b in reversed(word[end - 1].encode()))
                 end -= 1
             else:
-                ids.append(self.ids[piece])
-                end -= len(piece)
-        return ids[::-1]
-
-    def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
+                ids.append(piece)
+                end -= self.lengths[piece]
+        ids.reverse()
+        return ids.tobytes()
+
+    def separate(self, word: str) -> list[str]:
+        """Cut a word where no piece holds the two characters next to each other."""
+        parts, start = [], 0
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in self.neighbours:
+                parts.append(word[start:i])
+                start = i
+        return [*parts, word[start:]]
+
+    def encode_bytes(self, text: str | None) -> bytes:
         if not text:
-            return ids
-        words = self.words
-        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            found = words.get(word)
-            if found is None:
-                found = self.encode_word(word)
-                if len(words) >= REMEMBERED:
-                    words.clear()
-                    self.fits.clear()
-                if len(word) <= 64:
-                    words[word] = found
-            ids += found
+            return b""
+        if SPACE in text:
+            text = text.replace(SPACE, " ")
+        lines, first = [], self.spaced
+        for line in text.split("\n"):
+            words = line.split(" ")
+            if "" in words:  # spaces in a row can be one token, or join the next word
+                line = (SPACE if first is self.spaced else "") + line.replace(" ", SPACE)
+                lines.append(b"".join(map(self.bare.__getitem__, SPACED_WORDS.findall(line))))
+            else:
+                lines.append(first[words[0]] + b"".join(map(self.spaced.__getitem__, words[1:])))
+            first = self.bare
+        return self.line_break.join(lines)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text, as lists of int32."""
+        rows = [self.encode_bytes(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
+        ids = np.frombuffer(b"".join(rows), np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
+        rows = rows.fill_null([]) if rows.null_count else rows
+        ids = rows.flatten().to_numpy(zero_copy_only=False).copy()
+        lengths = pc.list_value_length(rows).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        ids[ends[:-1][lengths > 0]] += len(self.pieces)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.texts.take(pa.array(ids))), b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.as_py().decode(errors="replace") for t in joined], pa.string())
+
+
+class Remembered(dict):
+    """Encodes words that it does not hold; when full, it forgets those not used for longest."""
+
+    def __init__(self, table: PieceTable, prefix: str = ""):
+        super().__init__()
+        self.table, self.prefix, self.older = table, prefix, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            if not word.isalpha() and len(parts := self.table.separate(self.prefix + word)) > 1:
+                first = self[parts[0].removeprefix(self.prefix)] if parts[0] != self.prefix else self[""]
+                return first + b"".join(map(self.table.bare.__getitem__, parts[1:]))
+            ids = self.table.encode_word(self.prefix + word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        if self.byte_values.keys().isdisjoint(ids):
-            text = "".join(map(self.texts.__getitem__, ids))
-        else:
-            parts, held = [], bytearray()
-            for i in ids:
-                if i in self.byte_values:
-                    held.append(self.byte_values[i])
-                    continue
-                if held:
-                    parts.append(held.decode(errors="replace"))
-                    held = bytearray()
-                parts.append(self.texts[i])
-            text = "".join(parts) + held.decode(errors="replace")
-        return text[1:] if text[:1] == " " else text  # the space put before every text
-
 
 @lru_cache(maxsize=2)
 def load_table(model_path: str) -> PieceTable:
@@ -180,7 +229,7 @@ def encode(text: Column, model_path: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_table(model_path)
         for texts in batches:
-            yield pa.array((table.encode(t.as_py()) for t in texts), pa.list_(pa.int32()), size=len(texts))
+            yield table.encode(texts)
 
     return encoded(text)
 
@@ -192,7 +241,7 @@ def decode(ids: Column, model_path: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_table(model_path)
         for rows in batches:
-            yield pa.array((table.decode(r.as_py() or []) for r in rows), pa.string(), size=len(rows))
+            yield table.decode(rows)
 
     return decoded(ids)
 
