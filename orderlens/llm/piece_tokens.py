@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +29,9 @@ SPACE = "▁"
 # A word with the spaces before it, or spaces that no word follows.
 SPACED_WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words that a worker remembers before it sets aside those it has, and the longest of them.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 40
+SLICE_ROWS = 500
 NEVER = float("inf")
 # Instead of a last token: an unknown character, and the start of a word.
 NONE, START = -1, -2
@@ -219,6 +220,11 @@ def load_table(model_path: str) -> PieceTable:
     return PieceTable(model_path)
 
 
+def in_slices(convert: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Array:
+    """Convert a few rows at a time, as the steps between take several times the memory of the result."""
+    return pa.concat_arrays([convert(rows.slice(i, SLICE_ROWS)) for i in range(0, max(len(rows), 1), SLICE_ROWS)])
+
+
 def encode(text: Column, model_path: str) -> Column:
     """The token ids of ``text`` as an array of int, without begin or end ids.
 
@@ -229,7 +235,7 @@ def encode(text: Column, model_path: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_table(model_path)
         for texts in batches:
-            yield table.encode(texts)
+            yield in_slices(table.encode, texts)
 
     return encoded(text)
 
@@ -241,7 +247,7 @@ def decode(ids: Column, model_path: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = load_table(model_path)
         for rows in batches:
-            yield table.decode(rows)
+            yield in_slices(table.decode, rows)
 
     return decoded(ids)
 
