@@ -53,7 +53,8 @@ def as_rows(posts: list[Post], part: int, buckets: int) -> pa.Table:
     columns: list[list] = [[], [], [], [], []]
     for post in posts:
         bucket = (post.picks % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
+        # Equal ids in a row compress to next to nothing.
+        order = np.argsort(bucket, kind="stable") if post.ids is None else np.lexsort((post.ids, bucket))
         found, first = np.unique(bucket[order], return_index=True)
         keys = post.keys[order]
         ids = None if post.ids is None else post.ids[order]
