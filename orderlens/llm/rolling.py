@@ -11,6 +11,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BREAKS = b"\t\n\v\f\r "
 IS_BREAK = np.zeros(256, bool)
 IS_BREAK[list(BREAKS)] = True
+# A-Z to a-z, all other bytes to themselves.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # A random number for each byte, so that similar texts do not get similar hashes.
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 UNKNOWN_ID = np.iinfo(np.int64).max  # a NULL id ranks behind all others
@@ -58,13 +60,15 @@ class Hashes:
 class Texts:
     """The texts of a group of documents as one array of bytes."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, lower: bool = False):
         texts = table.column("text").combine_chunks().cast(pa.large_binary()).fill_null(b"")
         if isinstance(texts, pa.ChunkedArray):
             texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
         data = texts.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+        if lower:
+            self.data = LOWER[self.data]
         self.offsets = offsets - offsets[0]
         ids = table.column("doc_id")
         self.doc_ids = ids
