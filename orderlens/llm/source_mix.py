@@ -115,28 +115,26 @@ def schedule(targets: DataFrame, words: float, sources: int, block_words: int =
     )
 
 
-def mix(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, least_passes: float = 0.0,
-    block_words: int = BLOCK_WORDS,
-) -> DataFrame:
-    """Slices of documents that make up the mix, with a row for each document that has none.
-
-    ``docs`` has ``doc_id``, ``source`` and ``size`` in words.  The result adds
-    ``source_size``, ``target``, ``place`` (the row's number within its part of the
-    source), ``slot`` (NULL if the document is not taken) and ``words``, how many
-    of its words stand in that slot.  Ordered by ``slot`` the rows are the mix.
-    NULL is a source like any other; documents without words are never taken, and
-    repeated rows are documents of their own.
+def lined_up(
+    docs: DataFrame, weights: tuple[float, ...], share: float, least_passes: float, block_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with their place in the shuffled source, and the slots of the mix.
+
+    ``docs`` has ``doc_id``, ``source`` and ``_size``, its words.  Added are
+    ``_target`` and ``_source_size`` of the source, ``_block``, the words of one of
+    its slots, and ``_start``, the words of the source in front of the document.
+    A source of any size is lined up in runs, each behind the total of those
+    before, so that no task has to hold more than one run.
     """
     rows, words, sources = docs.agg(
-        F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.count_distinct(F.coalesce("source", F.lit("")), F.isnull("source"))
+        F.count("*"), F.coalesce(F.sum("_size"), F.lit(0)),
+        F.count_distinct(F.coalesce("source", F.lit("")), F.isnull("source")),
     ).first()
-    runs = max(1, math.ceil(rows / RUN_ROWS))
-    shuffled = F.xxhash64(F.lit("mix"), "doc_id")
-    docs = docs.withColumn("_order", shuffled).withColumn("_run", F.pmod("_order", F.lit(runs)))
+    docs = docs.withColumn("_order", F.xxhash64(F.lit("mix"), "doc_id"))
+    docs = docs.withColumn("_run", F.pmod("_order", F.lit(max(1, math.ceil(rows / RUN_ROWS)))))
 
-    runs_of_source = docs.groupBy("source", "_run").agg(F.sum("size").alias("_words"))
-    sizes = runs_of_source.groupBy("source").agg(F.sum("_words").alias("source_size"))
+    runs = docs.groupBy("source", "_run").agg(F.sum("_size").alias("_words"))
+    sizes = runs.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(sizes.where("source_size > 0"), weights, share, least_passes)
     slots = schedule(targets, max(1.0, words * share), max(1, sources), block_words)
     blocks = slots.groupBy(F.col("source").alias("_slots_of")).agg(F.count("*").alias("_slots"))
@@ -144,44 +142,79 @@ def mix(
         sizes.join(targets.select(F.col("source").alias("_of"), "target"), F.col("source").eqNullSafe(F.col("_of")), "left")
         .join(blocks, F.col("source").eqNullSafe(F.col("_slots_of")), "left")
         .select(
-            F.col("source").alias("_of"), "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
+            F.col("source").alias("_of"), F.col("source_size").alias("_source_size"),
+            F.coalesce("target", F.lit(0.0)).alias("_target"),
             F.ceil(F.floor("target") / F.col("_slots")).alias("_block"),
         )
     )
     before = Window.partitionBy("source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
-        runs_of_source.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
+        runs.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
         .join(plan, F.col("source").eqNullSafe(F.col("_of")))
-        .select("_of", F.col("_run").alias("_at"), "_before", "source_size", "target", "_block")
+        .select("_of", F.col("_run").alias("_at"), "_before", "_source_size", "_target", "_block")
     )
     in_run = Window.partitionBy("source", "_run").orderBy("_order", "doc_id")
-    placed = (
+    ahead = F.sum("_size").over(in_run.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+    lined = (
         docs.join(parts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_run") == F.col("_at")))
-        .withColumn("place", F.row_number().over(in_run))
-        .withColumn("_start", F.col("_before") + F.sum("size").over(in_run.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+        .withColumn("_place", F.row_number().over(in_run))
+        .withColumn("_start", F.col("_before") + ahead)
+        .drop("_of", "_at", "_before", "_order")
     )
+    return lined, slots
+
+
+def mix(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, least_passes: float = 0.0,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """Slices of documents that make up the mix, with a row for each document that has none.
+
+    ``docs`` has ``doc_id``, ``source`` and ``size`` in words.  The result adds
+    ``source_size``, ``target``, ``run`` and ``place``, which tell rows apart,
+    ``slot`` (NULL if the document is not taken) and ``words``, how many of its
+    words stand in that slot.  Ordered by ``slot`` the rows are the mix.
+    NULL is a source like any other; documents without words are never taken, and
+    repeated rows are documents of their own.
+    """
+    sized = docs.select("doc_id", "source", F.col("size").alias("_size"))
+    lined, slots = lined_up(sized, weights, share, least_passes, block_words)
     # Each pass over the source offers the document once; words behind the target are not taken.
-    start = F.col("_start") + F.col("_pass") * F.col("source_size")
-    end = F.least(start + F.col("size"), F.floor("target"))
-    taken = placed.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)))).withColumns(
+    start = F.col("_start") + F.col("_pass") * F.col("_source_size")
+    end = F.least(start + F.col("_size"), F.floor("_target"))
+    offered = lined.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)))).withColumns(
         {"_from": start, "_to": end}
     )
     touched = F.when(
         F.col("_from") < F.col("_to"),
         F.sequence(F.floor(F.col("_from") / F.col("_block")), F.floor((F.col("_to") - 1) / F.col("_block"))),
     )
-    slices = taken.withColumn("_turn", F.explode_outer(touched)).where("_turn IS NOT NULL OR _pass = 0")
+    slices = offered.withColumn("_turn", F.explode_outer(touched)).where("_turn IS NOT NULL OR _pass = 0")
     inside = F.least("_to", (F.col("_turn") + 1) * F.col("_block")) - F.greatest("_from", F.col("_turn") * F.col("_block"))
     return slices.join(
-        slots.select("slot", F.col("source").alias("_slot_of"), F.col("turn")),
+        slots.select("slot", F.col("source").alias("_slot_of"), "turn"),
         F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("_turn") == F.col("turn")),
         "left",
     ).select(
-        "doc_id", "source", "size", "source_size", "target", F.col("_run").alias("run"), "place", "slot",
+        "doc_id", "source", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
+        F.col("_target").alias("target"), F.col("_run").alias("run"), F.col("_place").alias("place"), "slot",
         F.when(F.col("slot").isNotNull(), inside).otherwise(0).alias("words"),
     )
 
 
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, least_passes: float = 0.0
+) -> DataFrame:
+    """``docs`` in the proportions of the mix: each row as often as the mix takes it, whole.
+
+    Only the last document of a source can be taken in part, and stands whole here.
+    """
+    lined, _ = lined_up(docs.withColumn("_size", word_count(F.col("text"))), weights, share, least_passes, BLOCK_WORDS)
+    passes = F.ceil((F.floor("_target") - F.col("_start")) / F.col("_source_size"))
+    copies = F.when((F.col("_size") > 0) & (passes > 0), F.array_repeat(F.lit(0), passes.cast("int")))
+    return lined.withColumn("_copy", F.explode(copies)).select(*docs.columns)
+
+
 def words_taken(slices: DataFrame) -> DataFrame:
     """One row per document with ``taken``, its words in the mix, repeats counted."""
     return slices.groupBy("run", "place", "doc_id", "source", "size", "source_size", "target").agg(
