@@ -10,6 +10,7 @@ compared in full; together they make up the longest repeated passages.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -23,7 +24,7 @@ from orderlens.llm.rolling import Hashes, Texts, covered, first_of_each, found_i
 WINDOW = 50
 BLOCK = WINDOW // 2
 BLOCKS, PROBES = 0, 1
-RESULT = "doc_id {id}, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
+RESULT = "doc_id {id}, n_words bigint, n_removed bigint, kept_sha256 string"
 
 
 def short(hashes: np.ndarray) -> np.ndarray:
@@ -49,7 +50,7 @@ def answer(table: pa.Table) -> pa.Table:
         return repeats.answers([])
     groups = np.repeat(repeats.parts(table, BLOCKS), [len(b) for b in blocks])
     keys = np.concatenate(blocks)
-    distinct, low = first_of_each(keys, groups)
+    distinct, low, _ = first_of_each(keys, groups)
     high = -first_of_each(keys, -groups)[1]
     found = []
     for part, probes in zip(repeats.parts(table, PROBES), repeats.arrays(table, "keys", PROBES, np.uint32)):
@@ -76,7 +77,7 @@ def ask_windows(texts: Texts, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[near], ids[near]
 
 
-def cut(texts: Texts, told: pa.Table) -> pa.Table:
+def cut(texts: Texts, told: pa.Table, with_rest: bool) -> pa.Table:
     """Remove the words in repeated windows; one row per document."""
     words, offsets, keys, ids, at = windows(texts)
     late = repeats.repeated_earlier(keys, ids, repeats.told_keys(told, repeats.WINDOWS))
@@ -88,30 +89,28 @@ def cut(texts: Texts, told: pa.Table) -> pa.Table:
         if removed[i]:
             own = compress(own, ~gone[offsets[i] : offsets[i + 1]])
         kept.append(b" ".join(own))
-    return pa.table(
-        [
-            texts.doc_ids, pa.array(np.diff(offsets)), pa.array(removed.astype(np.int64)),
-            pa.array([hashlib.sha256(t).hexdigest() for t in kept], pa.string()),
-            pa.array(kept, pa.binary()).cast(pa.string()),
-        ],
-        ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
-    )
+    found = {
+        "doc_id": texts.doc_ids, "n_words": np.diff(offsets), "n_removed": removed.astype(np.int64),
+        "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in kept], pa.string()),
+    }
+    return pa.table(found | ({"kept_text": pa.array(kept, pa.binary()).cast(pa.string())} if with_rest else {}))
 
 
-def remove_passages(docs: DataFrame) -> DataFrame:
+def remove_passages(docs: DataFrame, with_rest: bool = True) -> DataFrame:
     """Remove every word that lies in a window of 50 words which also starts in a document with a smaller id.
 
     Needs ``doc_id`` and ``text`` and returns, for every row, the number of words,
-    how many were removed, and the rest joined by single spaces with its digest.
-    Windows are compared as they stand in the input.  A NULL text has no words;
-    rows that share an id are not earlier than each other; a NULL id is later than
-    all others.
+    how many were removed, a digest of the rest joined by single spaces and,
+    ``with_rest``, that text as ``kept_text``.  Windows are compared as they stand in
+    the input.  A NULL text has no words; rows that share an id are not earlier than
+    each other; a NULL id is later than all others.
     """
+    schema = RESULT.format(id=dict(docs.dtypes)["doc_id"]) + ", kept_text string" * with_rest
     return repeats.remove_repeats(
-        docs, ask, answer, ask_windows, cut, RESULT.format(id=dict(docs.dtypes)["doc_id"]), keys_per_byte=0.17
+        docs, ask, answer, ask_windows, partial(cut, with_rest=with_rest), schema, keys_per_byte=0.17
     )
 
 
 def passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once passages of earlier documents are removed."""
-    return remove_passages(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept_text")
+    """What is left of each document once passages of earlier documents are removed, as a digest."""
+    return remove_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), with_rest=False)

@@ -99,7 +99,7 @@ def known_earlier(table: pa.Table, kind: int) -> list[tuple[int, int, np.ndarray
     keys, ids = arrays(table, "keys", kind), arrays(table, "ids", kind, np.int64)
     if not keys:
         return []
-    distinct, first = first_of_each(np.concatenate(keys), np.concatenate(ids))
+    distinct, first, _ = first_of_each(np.concatenate(keys), np.concatenate(ids))
     return [
         (part, kind, k[i > first[np.searchsorted(distinct, k)]]) for part, k, i in zip(parts(table, kind), keys, ids)
     ]
@@ -109,7 +109,7 @@ def repeated_earlier(keys: np.ndarray, ids: np.ndarray, elsewhere: np.ndarray) -
     """Which keys a document with a smaller id holds too, in this group or, as told, ``elsewhere``."""
     if not len(keys):
         return np.zeros(0, bool)
-    distinct, first = first_of_each(keys, ids)
+    distinct, first, _ = first_of_each(keys, ids)
     if len(elsewhere):
         first = np.where(found_in(distinct, elsewhere), np.iinfo(np.int64).min, first)
     return ids > first[np.searchsorted(distinct, keys)]
@@ -138,7 +138,7 @@ def remove_repeats(
         return as_rows(ask(Texts(table)), table.column("part")[0].as_py(), buckets)
 
     def post_windows(table: pa.Table, told: pa.Table) -> pa.Table:
-        keys, ids = first_of_each(*ask_windows(Texts(table), told))
+        keys, ids, _ = first_of_each(*ask_windows(Texts(table), told))
         return as_rows([Post(WINDOWS, keys, ids, keys)], table.column("part")[0].as_py(), buckets)
 
     def settle_windows(table: pa.Table) -> pa.Table:

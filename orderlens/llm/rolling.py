@@ -116,14 +116,14 @@ def covered(starts: np.ndarray, sizes: np.ndarray | int, total: int) -> np.ndarr
     return np.cumsum(edges[:-1]) > 0
 
 
-def first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the smallest id of each."""
+def first_of_each(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, the smallest id of each, and where each stands first."""
     if not len(keys):
-        return keys, ids
+        return keys, ids, np.zeros(0, np.int64)
     order = np.argsort(keys, kind="stable")
     ordered = keys[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    return ordered[first], np.minimum.reduceat(ids[order], first)
+    return ordered[first], np.minimum.reduceat(ids[order], first), order[first]
 
 
 def found_in(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
