@@ -58,7 +58,7 @@ class PieceTable:
         for value, i in self.byte_ids.items():
             texts[i] = bytes([value])
         # Once more for the start of a text, without the space put before every text.
-        self.texts = pa.array(texts + [t.removeprefix(b" ") for t in texts], pa.binary())
+        self.texts = pa.array(texts + [t if i == self.unknown else t.removeprefix(b" ") for i, t in enumerate(texts)], pa.binary())
         self.starts: dict[str, list[tuple[str, float]]] = {}
         self.ends: dict[str, list[tuple[str, float]]] = {}
         self.automaton = ahocorasick.Automaton()

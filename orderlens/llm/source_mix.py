@@ -121,8 +121,8 @@ def lined_up(
     """The documents with their place in the shuffled source, and the slots of the mix.
 
     ``docs`` has ``doc_id``, ``source`` and ``_size``, its words.  Added are
-    ``_target`` and ``_source_size`` of the source, ``_block``, the words of one of
-    its slots, and ``_start``, the words of the source in front of the document.
+    ``_target`` and ``_source_size`` of the source, ``_slots`` and ``_block``, its
+    slots and the mean words of one, and ``_start``, the words of the source in front of the document.
     A source of any size is lined up in runs, each behind the total of those
     before, so that no task has to hold more than one run.
     """
@@ -144,14 +144,14 @@ def lined_up(
         .select(
             F.col("source").alias("_of"), F.col("source_size").alias("_source_size"),
             F.coalesce("target", F.lit(0.0)).alias("_target"),
-            F.ceil(F.floor("target") / F.col("_slots")).alias("_block"),
+            (F.floor("target") / F.col("_slots")).alias("_block"), "_slots",
         )
     )
     before = Window.partitionBy("source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         runs.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
         .join(plan, F.col("source").eqNullSafe(F.col("_of")))
-        .select("_of", F.col("_run").alias("_at"), "_before", "_source_size", "_target", "_block")
+        .select("_of", F.col("_run").alias("_at"), "_before", "_source_size", "_target", "_block", "_slots")
     )
     in_run = Window.partitionBy("source", "_run").orderBy("_order", "doc_id")
     ahead = F.sum("_size").over(in_run.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
@@ -185,12 +185,18 @@ def mix(
     offered = lined.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)))).withColumns(
         {"_from": start, "_to": end}
     )
+    # One block more than the division says, as a block starts at a whole word; it can be empty.
     touched = F.when(
         F.col("_from") < F.col("_to"),
-        F.sequence(F.floor(F.col("_from") / F.col("_block")), F.floor((F.col("_to") - 1) / F.col("_block"))),
+        F.sequence(F.floor(F.col("_from") / F.col("_block")), F.floor((F.col("_to") - 1) / F.col("_block")) + 1),
     )
-    slices = offered.withColumn("_turn", F.explode_outer(touched)).where("_turn IS NOT NULL OR _pass = 0")
-    inside = F.least("_to", (F.col("_turn") + 1) * F.col("_block")) - F.greatest("_from", F.col("_turn") * F.col("_block"))
+
+    def first_word(turn: Column) -> Column:
+        return F.when(turn >= F.col("_slots"), F.floor("_target")).otherwise(F.floor(turn * F.col("_block")))
+
+    inside = F.least("_to", first_word(F.col("_turn") + 1)) - F.greatest("_from", first_word(F.col("_turn")))
+    slices = offered.withColumn("_turn", F.explode_outer(touched)).withColumn("_inside", inside)
+    slices = slices.where("_inside > 0 OR (_turn IS NULL AND _pass = 0)")
     return slices.join(
         slots.select("slot", F.col("source").alias("_slot_of"), "turn"),
         F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("_turn") == F.col("turn")),
@@ -198,7 +204,7 @@ def mix(
     ).select(
         "doc_id", "source", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"), F.col("_run").alias("run"), F.col("_place").alias("place"), "slot",
-        F.when(F.col("slot").isNotNull(), inside).otherwise(0).alias("words"),
+        F.coalesce("_inside", F.lit(0)).alias("words"),
     )
 
 

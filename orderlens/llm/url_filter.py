@@ -115,12 +115,12 @@ def threshold(scored: DataFrame) -> float:
     all_good, all_bad = sum(b.good for b in bins), sum(b.bad for b in bins)
     if not all_good or not all_bad:
         return 0.0
-    best, cut, good_below, bad_below = 1.0, 0.0, 0, 0  # accepting all is right for one kind: 1
-    for b in bins:
+    best, cut, good_below, bad_below = 1.0, -WIDEST, 0, 0  # accepting all is right for one kind: 1
+    for before, b in zip(bins, bins[1:]):
+        good_below, bad_below = good_below + before.good, bad_below + before.bad
         right = (all_good - good_below) / all_good + bad_below / all_bad
         if right > best:
-            best, cut = right, (b.bin - 0.5) * 2 * WIDEST / BINS - WIDEST
-        good_below, bad_below = good_below + b.good, bad_below + b.bad
+            best, cut = right, (before.bin + b.bin) * WIDEST / BINS - WIDEST  # halfway between the two
     return cut
 
 
