@@ -29,9 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import connected_components
+from orderlens.llm.components import connected_components, written
 from orderlens.llm.rolling import Hashes, Texts
-from orderlens.session import checkpoint_root
 
 OVERLAP_PERCENT = 80
 COORDINATES = 128
@@ -217,27 +216,28 @@ def groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     that share an id are one document, linked by the texts of all of them; rows
     without an id are never linked, and kept.
     """
-    checkpoint_root(docs.sparkSession)
-    signed = signatures(docs, shingle_words).checkpoint()
+    signed = written(signatures(docs, shingle_words), "signatures")
     same = ["n_shingles", "digest"]
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     texts = known.groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.first("values").alias("values"), F.first("sketch").alias("sketch")
-    ).checkpoint()
-    clusters = connected_components(candidates(rare_values(texts).checkpoint()))
+    )
+    texts = written(texts, "texts")
+    clusters = written(connected_components(candidates(written(rare_values(texts), "lists"))), "clusters")
     sizes = texts.groupBy("node").agg(F.sum("n_shingles").alias("n"))
     members = clusters.join(sizes, "node").select(F.col("node").alias("doc_id"), "n", F.col("component").alias("cluster"))
     blocks = members.groupBy("cluster").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("members")
     )
-    placed = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).checkpoint()
+    placed = written(members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "blocks")
 
     # Some documents of a cluster in several blocks meet all others and so connect the blocks.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64(F.lit("pivot"), "doc_id"), "members") < PIVOTS)
     spread = placed.withColumn("block", F.explode(F.when(pivot, everywhere).otherwise(F.array("block"))))
     source = docs.select("doc_id", "text")
-    found = confirmed(source.join(spread.select("doc_id", "cluster", "block"), "doc_id"), shingle_words).checkpoint()
+    spread = spread.select("doc_id", "cluster", "block")
+    found = written(confirmed(source.join(spread, "doc_id"), shingle_words), "links")
 
     large = placed.where("blocks > 1")
     if not large.isEmpty():

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from orderlens.llm import near_dedup
+from orderlens.llm import components, near_dedup
 from orderlens.llm.components import connected_components
 
 
@@ -64,7 +64,9 @@ def test_odd_rows(spark):
     assert near_dedup.groups(docs.limit(0)).collect() == []
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("few", [components.FEW, 0, 20])
+def test_components_of_chains_and_stars(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW", few)
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
     found = connected_components(spark.createDataFrame([*chain, *star, (5, 5), (3, 2), (2, 3)], "a long, b long"))
