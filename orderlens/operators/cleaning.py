@@ -6,6 +6,9 @@ needs no shuffle, so it streams through whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_deliveries(reports: DataFrame, precision: int = 12, scale: int = 2) -> DataFrame:
-    """Typed delivery reports plus ``failed_columns``: the raw columns that did not parse.
+    """Typed delivery reports plus ``failed_columns``: the raw columns that did not parse, and ``failed`` if any.
 
     pickup_time: sentinels to NULL, then ``yyyy-MM-dd HH:mm:ss`` as
     ``timestamp_ntz``.  distance, duration: only ``'null'`` is missing; the unit
@@ -42,13 +45,12 @@ def parse_deliveries(reports: DataFrame, precision: int = 12, scale: int = 2) ->
     pickup = parse_timestamp_text("pickup_time")
     distance = parse_measure("distance", precision, scale)
     duration = parse_measure("duration", precision, scale)
-    failed = F.array_compact(
-        F.array(
-            F.when(timestamp_fails("pickup_time", pickup), F.lit("pickup_time")),
-            F.when(measure_fails("distance", distance), F.lit("distance")),
-            F.when(measure_fails("duration", duration), F.lit("duration")),
-        )
-    )
+    fails = {
+        "pickup_time": timestamp_fails("pickup_time", pickup),
+        "distance": measure_fails("distance", distance),
+        "duration": measure_fails("duration", duration),
+    }
+    failed = F.array_compact(F.array(*[F.when(bad, F.lit(c)) for c, bad in fails.items()]))
     return reports.select(
         "order_id",
         "courier_id",
@@ -58,6 +60,7 @@ def parse_deliveries(reports: DataFrame, precision: int = 12, scale: int = 2) ->
         sentinel_to_null("cancellation").alias("cancellation"),
         "reported_at",
         failed.alias("failed_columns"),
+        reduce(or_, fails.values()).alias("failed"),
         *[F.col(c).alias(f"raw_{c}") for c in ("pickup_time", "distance", "duration", "cancellation")],
     )
 
@@ -69,7 +72,7 @@ def clean_deliveries(reports: DataFrame, precision: int = 12, scale: int = 2) ->
 
 def quarantine_deliveries(reports: DataFrame, precision: int = 12, scale: int = 2) -> DataFrame:
     """Raw delivery rows holding a value that failed to parse, with the failing column names."""
-    parsed = parse_deliveries(reports, precision, scale).where(F.size("failed_columns") > 0)
+    parsed = parse_deliveries(reports, precision, scale).where("failed")
     return parsed.select(
         "order_id",
         "courier_id",

@@ -2,7 +2,8 @@
 
 Cleaning is a per-row projection without a shuffle.  The published tables
 live under the session's shared checkpoint folder (``spark.checkpoint.dir``)
-with stable names, so later jobs and other sessions can reuse them.
+under the state of the raw files, so later jobs and other sessions reuse them
+until those files change.
 """
 
 from __future__ import annotations
@@ -19,24 +20,35 @@ from orderlens.operators.cleaning import (
     parse_deliveries,
     quarantine_deliveries,
 )
-from orderlens.session import fresh_path, work_path
-from orderlens.sources.sinks import replace_table
+from orderlens.session import fresh_path
 from orderlens.sources.tables import read_table
+from orderlens.sources.versions import publish, snapshot
 
 CLEAN_ORDER_LINES_TABLE = "clean_order_lines"
 CLEAN_DELIVERIES_TABLE = "clean_deliveries"
 QUARANTINE_TABLE = "delivery_quarantine"
 
 
-def publish_clean_order_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned order lines to ``path`` (replacing) and return the written table."""
-    return replace_table(clean_order_lines(lines), path)
+def cleaned_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published clean order lines of ``data_dir``, cleaned now if its files have changed since."""
+    lines = read_table(spark, data_dir, "order_lines")
+    return snapshot(spark, CLEAN_ORDER_LINES_TABLE, data_dir, ["order_lines"], lambda: clean_order_lines(lines))
 
 
-def publish_clean_deliveries(reports: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Write rows with unreadable values to ``quarantine_path`` and the cleaned reports to ``path``."""
-    quarantine_deliveries(reports).write.mode("overwrite").parquet(quarantine_path)
-    return replace_table(clean_deliveries(reports), path)
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reports of ``data_dir`` that hold unreadable values, with the names of the failing columns."""
+    reports = read_table(spark, data_dir, "delivery_reports")
+    return snapshot(spark, QUARANTINE_TABLE, data_dir, ["delivery_reports"], lambda: quarantine_deliveries(reports))
+
+
+def cleaned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published clean reports of ``data_dir``; publishing them also fills the quarantine."""
+
+    def build() -> DataFrame:
+        delivery_quarantine(spark, data_dir)
+        return clean_deliveries(read_table(spark, data_dir, "delivery_reports"))
+
+    return snapshot(spark, CLEAN_DELIVERIES_TABLE, data_dir, ["delivery_reports"], build)
 
 
 def publish_clean_deliveries_strict(reports: DataFrame, path: str) -> DataFrame:
@@ -57,23 +69,19 @@ def publish_clean_deliveries_strict(reports: DataFrame, path: str) -> DataFrame:
     if bad:
         raise UnparseableValues(f"unparseable delivery report value in {bad[0].columns} for order {bad[0].order_id}")
     try:
-        return replace_table(clean_deliveries_strict(reports), path)
+        return publish(clean_deliveries_strict(reports), path)
     except PySparkException as err:
         raise UnparseableValues(str(err).splitlines()[0]) from err
 
 
 def clean_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_clean_order_lines(
-        read_table(spark, data_dir, "order_lines"), work_path(spark, "tables", CLEAN_ORDER_LINES_TABLE)
-    )
+    """Publish the order lines with every spelling of a missing modifier as NULL."""
+    return cleaned_order_lines(spark, data_dir)
 
 
 def clean_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_clean_deliveries(
-        read_table(spark, data_dir, "delivery_reports"),
-        work_path(spark, "tables", CLEAN_DELIVERIES_TABLE),
-        work_path(spark, "tables", QUARANTINE_TABLE),
-    )
+    """Publish the delivery reports with typed values, and set aside rows that cannot be read."""
+    return cleaned_deliveries(spark, data_dir)
 
 
 def clean_deliveries_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ from orderlens.functions.time import (
     monday_week_label,
     whole_minutes,
 )
-from orderlens.operators.cleaning import clean_deliveries, clean_order_lines
+from orderlens.operators.cleaning import clean_deliveries
 from orderlens.operators.latest import latest_report_per_order
+from orderlens.plans.cleaning import cleaned_deliveries, cleaned_order_lines
 from orderlens.sources.tables import read_table
 
 WEEK_ANCHOR = dt.date(2021, 1, 1)
@@ -251,14 +252,20 @@ def courier_retention(couriers: DataFrame, deliveries: DataFrame, weeks: int = 8
     Sign-up weeks are labelled as in :func:`weekly_signups`.  Week 0 of a
     courier is the seven days from its registration date.  A courier is
     active in a week if one of its cleaned reports has a pickup on those days.
-    Every cohort gets a row for each of weeks 0 to ``weeks - 1``, zero-filled;
-    couriers without a registration date are left out.
+    Every cohort gets a row for each of weeks 0 to ``weeks - 1``.  Where the reports
+    cover no day of the week for any of its couriers, nobody could be seen, and
+    ``active`` and its share are NULL; otherwise a week without pickups counts 0.
+    Couriers without a registration date are left out.
     """
     registered = couriers.where(F.col("registration_date").isNotNull()).select(
         "courier_id", "registration_date",
         monday_week_label("registration_date", label_offset).alias("registration_week"),
     )
-    cohorts = registered.groupBy("registration_week").agg(F.count(F.lit(1)).alias("couriers"))
+    cohorts = registered.groupBy("registration_week").agg(
+        F.count(F.lit(1)).alias("couriers"),
+        F.min("registration_date").alias("first_joined"), F.max("registration_date").alias("last_joined"),
+    )
+    first_day, last_day = deliveries.agg(F.to_date(F.min("pickup_time")), F.to_date(F.max("pickup_time"))).first()
     days = F.datediff(F.col("pickup_date"), F.col("registration_date"))
     # Distinct pickup days first: a busy courier reaches the join as at most one row per day.
     pickup_days = (
@@ -274,11 +281,14 @@ def courier_retention(couriers: DataFrame, deliveries: DataFrame, weeks: int = 8
         .groupBy("registration_week", "week")
         .agg(F.count(F.lit(1)).alias("active"))
     )
-    grid = cohorts.select("registration_week", "couriers", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
+    grid = cohorts.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    covered = (F.date_add("last_joined", F.col("week") * 7 + 6) >= F.lit(first_day).cast("date")) & (
+        F.date_add("first_joined", F.col("week") * 7) <= F.lit(last_day).cast("date")
+    )
+    seen = F.when(covered, F.coalesce("active", F.lit(0)))
     return grid.join(active, ["registration_week", "week"], "left").select(
-        "registration_week", "week", "couriers",
-        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
-        (F.coalesce("active", F.lit(0)) / F.col("couriers")).alias("active_share"),
+        "registration_week", "week", "couriers", seen.cast("long").alias("active"),
+        (seen / F.col("couriers")).alias("active_share"),
     )
 
 
@@ -297,13 +307,13 @@ def courier_first_pickup_lag(couriers: DataFrame, deliveries: DataFrame) -> Data
 def cleaned_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(cleaned order lines, cleaned delivery reports), lazily."""
     return (
-        clean_order_lines(read_table(spark, data_dir, "order_lines")),
-        clean_deliveries(read_table(spark, data_dir, "delivery_reports")),
+        cleaned_order_lines(spark, data_dir),
+        cleaned_deliveries(spark, data_dir),
     )
 
 
-def _deliveries(spark, data_dir):
-    return clean_deliveries(read_table(spark, data_dir, "delivery_reports"))
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned_deliveries(spark, data_dir)
 
 
 def weekly_signups_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,7 +654,12 @@ r AS (
          CAST(date_trunc('week', registration_date) AS DATE) + 4 AS registration_week
   FROM couriers WHERE registration_date IS NOT NULL
 ),
-c AS (SELECT registration_week, COUNT(*) AS couriers FROM r GROUP BY 1),
+c AS (
+  SELECT registration_week, COUNT(*) AS couriers, MIN(registration_date) AS first_joined,
+         MAX(registration_date) AS last_joined
+  FROM r GROUP BY 1
+),
+seen AS (SELECT CAST(MIN(pickup_time) AS DATE) AS first_day, CAST(MAX(pickup_time) AS DATE) AS last_day FROM cd),
 a AS (
   SELECT registration_week, week, COUNT(*) AS active FROM (
     SELECT DISTINCT r.courier_id, r.registration_week,
@@ -654,8 +669,13 @@ a AS (
       AND CAST(d.pickup_time AS DATE) - r.registration_date BETWEEN 0 AND 55
   ) t GROUP BY 1, 2
 )
-SELECT c.registration_week, CAST(w.week AS INTEGER) AS week, c.couriers,
-       CAST(COALESCE(a.active, 0) AS BIGINT) AS active, COALESCE(a.active, 0) / c.couriers AS active_share
-FROM c CROSS JOIN range(8) w(week)
-LEFT JOIN a ON a.registration_week = c.registration_week AND a.week = w.week
+SELECT registration_week, week, couriers, CAST(active AS BIGINT) AS active, active / couriers AS active_share
+FROM (
+  SELECT c.registration_week, CAST(w.week AS INTEGER) AS week, c.couriers,
+         CASE WHEN c.last_joined + CAST(w.week * 7 + 6 AS INTEGER) >= seen.first_day
+               AND c.first_joined + CAST(w.week * 7 AS INTEGER) <= seen.last_day
+              THEN COALESCE(a.active, 0) END AS active
+  FROM c CROSS JOIN range(8) w(week) CROSS JOIN seen
+  LEFT JOIN a ON a.registration_week = c.registration_week AND a.week = w.week
+) t
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.session import work_path
 from orderlens.sources.loads import append_in_batches, load_tables, source_key
@@ -24,7 +23,7 @@ def load_delivery_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_delivery_reports(reports: DataFrame, target: str, batches_per_commit: int = 128) -> DataFrame:
     """Append delivery reports to ``target`` one report date at a time, in date order."""
     return append_in_batches(
-        reports, target, schema_of("delivery_reports"), F.to_date("reported_at"), batches_per_commit
+        reports, target, schema_of("delivery_reports"), "reported_at", batches_per_commit
     )
 
 

@@ -24,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import null_safe_join, salted_join
+from orderlens.session import checkpoint_root
 from orderlens.sources.tables import read_table
+from orderlens.sources.versions import snapshot
 
-# Salts for joining purchases to member rows: a hot customer's purchases spread over this many tasks.
+# Tasks that the purchases of one busy customer spread over when they meet the member rows, and what tells them apart.
 MEMBER_JOIN_SALTS = 8
+SALTED_BY = ("order_date", "product_id")
 
 # Points rules of the programme.
 BONUS_DISH = "nigiri set"
@@ -70,14 +73,16 @@ def points_rate(bonus_products=(BONUS_DISH,), rate: int = POINT_RATE, multiplier
     return F.when(F.col("product_name").isin(*bonus_products), F.lit(rate * multiplier)).otherwise(F.lit(rate))
 
 
-def member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+def member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame,
+                  salts: int = MEMBER_JOIN_SALTS) -> DataFrame:
     """Each matched purchase paired with every member row of its customer that has a join date.
 
     Customers who never joined are dropped; a customer with two member rows gets
-    two copies of each purchase.
+    two copies of each purchase.  ``salts`` is the number of tasks that a busy
+    customer spreads over; raise it with the number of executors.
     """
     return salted_join(
-        matched_purchases(purchases, products), member_rows(members), ["customer_id"], "inner", MEMBER_JOIN_SALTS
+        matched_purchases(purchases, products), member_rows(members), ["customer_id"], "inner", salts, SALTED_BY
     ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
 
 
@@ -221,7 +226,8 @@ def promo_points(ledger: DataFrame, bonus_products=(BONUS_DISH,), before: dt.dat
     )
 
 
-def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame,
+                  salts: int = MEMBER_JOIN_SALTS) -> DataFrame:
     """Every matched purchase of every customer, with membership and a rank among member purchases.
 
     Each purchase is paired with every member row of its customer (no row:
@@ -231,7 +237,7 @@ def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame)
     """
     all_members = members.select("customer_id", "join_date")
     ledger = salted_join(
-        matched_purchases(purchases, products), all_members, ["customer_id"], "left", MEMBER_JOIN_SALTS
+        matched_purchases(purchases, products), all_members, ["customer_id"], "left", salts, SALTED_BY
     ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
     daily = (
         counted_member_ledger(purchases, products, members)
@@ -345,12 +351,11 @@ def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: dt.date = RFM_A
     number of customers strictly worse (more days since the last visit, fewer
     visit days, less spend) and n the number of customers; ties share a score.
 
-    The three measures are stacked into (measure, key) rows with the worse
-    value first in key order, so one histogram of distinct values per measure
-    and one window partitioned by measure rank all three: only the value
-    domains (days, visit counts, amounts), never the customer list, pass
-    through the ordered window, and the purchases are aggregated once.
+    Scores rise with the value, so it is enough to know from which value on each
+    score is given.  These few bounds come from a histogram of the values, ranked
+    slice by slice; no customer is joined or sorted.
     """
+    checkpoint_root(purchases.sparkSession)
     per = (
         matched_purchases(unit_counts(purchases.where(F.col("order_date").isNotNull())), products)
         .groupBy("customer_id")
@@ -359,24 +364,50 @@ def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: dt.date = RFM_A
             F.count_distinct("order_date").alias("frequency"),
             F.sum(F.col("units") * F.col("price")).cast("long").alias("monetary"),
         )
+        .checkpoint()
     )
-    measures = {"r": -F.col("recency_days").cast("long"), "f": F.col("frequency"), "m": F.col("monetary")}
-    stacked = per.select(
-        "customer_id", "recency_days", "frequency", "monetary",
-        F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("key")) for k, v in measures.items()])).alias("s"),
-    ).select("customer_id", "recency_days", "frequency", "monetary", "s.measure", "s.key")
-    hist = stacked.groupBy("measure", "key").agg(F.count(F.lit(1)).alias("n_at"))
-    before = Window.partitionBy("measure").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    measures = {"r_score": -F.col("recency_days").cast("long"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    bounds = score_bounds(per, measures, buckets)
+    scores = {
+        name: F.lit(1) + sum((F.when(value >= bound, 1).otherwise(0) * F.lit(step) for bound, step in bounds[name]), F.lit(0))
+        for name, value in measures.items()
+    }
+    return per.select("*", *[score.cast("int").alias(name) for name, score in scores.items()])
+
+
+# Values that are ranked together in one task.
+RANK_SLICE = 10_000
+
+
+def score_bounds(rows: DataFrame, measures: dict[str, F.Column], buckets: int) -> dict[str, list[tuple[int, int]]]:
+    """For each measure the values from which on the score by rank is higher, and by how much."""
+    stacked = rows.select(
+        F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), v.alias("value")) for name, v in measures.items()]))
+    )
+    counts = stacked.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("slice", F.floor(F.col("value") / RANK_SLICE))
     whole = Window.partitionBy("measure")
-    r = F.lit(1) + F.coalesce(F.sum("n_at").over(before), F.lit(0))
-    score = (F.lit(1) + F.floor(F.lit(buckets) * (r - F.lit(1)) / F.sum("n_at").over(whole))).cast("int")
-    scores = hist.select("measure", "key", score.alias("score"))
-    picked = {k: F.max(F.when(F.col("measure") == k, F.col("score"))) for k in measures}
-    return (
-        stacked.join(scores, ["measure", "key"])
-        .groupBy("customer_id", "recency_days", "frequency", "monetary")
-        .agg(picked["r"].alias("r_score"), picked["f"].alias("f_score"), picked["m"].alias("m_score"))
+    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counts.groupBy("measure", "slice").agg(F.sum("n").alias("n")).select(
+        "measure", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("total")
     )
+    lower = Window.partitionBy("measure", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    worse = F.col("before") + F.coalesce(F.sum("n").over(lower), F.lit(0))
+    firsts = (
+        counts.join(slices, ["measure", "slice"])
+        .select("measure", "value", F.floor(F.lit(buckets) * worse / F.col("total")).alias("score"))
+        .groupBy("measure", "score")
+        .agg(F.min("value").alias("value"))
+        .orderBy("measure", "score")
+        .collect()
+    )
+    bounds: dict[str, list[tuple[int, int]]] = {name: [] for name in measures}
+    reached = dict.fromkeys(measures, 0)
+    for r in firsts:
+        if r.score > reached[r.measure]:
+            bounds[r.measure].append((r.value, r.score - reached[r.measure]))
+            reached[r.measure] = r.score
+    return bounds
 
 
 # --------------------------------------------------------------------------- jobs over the raw tables
@@ -429,49 +460,42 @@ def favorite_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return favorite_products(p, m)
 
 
-def member_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the member ledger and write it as the snapshot the member questions reuse."""
-    from orderlens.session import work_path
-    from orderlens.sources.sinks import replace_table
+def ledger_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member ledger of ``data_dir``, written once for all member questions until the raw files change."""
+    tables = ["restaurant_purchases", "menu_products", "loyalty_members"]
+    return snapshot(
+        spark, "member_ledger", data_dir, tables, lambda: member_ledger(*restaurant_tables(spark, data_dir))
+    )
 
-    return replace_table(member_ledger(*restaurant_tables(spark, data_dir)), work_path(spark, "tables", "member_ledger"))
 
+def member_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase of a member with its price and whether it came on or after joining, as a snapshot."""
+    return ledger_snapshot(spark, data_dir)
 
-def first_after_joining_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 'Y' ledger row on its customer's earliest 'Y' date (repeats and copies kept).
 
-    Reads the raw tables under ``data_dir``.
-    """
-    return first_after_joining(member_ledger(*restaurant_tables(spark, data_dir)))
+def first_after_joining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each member bought on the first day of purchase since joining. Reads the ledger snapshot."""
+    return first_after_joining(ledger_snapshot(spark, data_dir))
 
 
 def last_before_joining_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 'N' ledger row on its customer's latest 'N' date; NULL dates rank first.
-
-    Reads the raw tables under ``data_dir``.
-    """
-    return last_before_joining(member_ledger(*restaurant_tables(spark, data_dir)))
+    """What each member bought on the last day of purchase before joining. Reads the ledger snapshot."""
+    return last_before_joining(ledger_snapshot(spark, data_dir))
 
 
 def pre_membership_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and spend of each member's 'N' rows; members without any are absent.
-
-    Reads the raw tables under ``data_dir``.
-    """
-    return pre_membership_totals(counted_member_ledger(*restaurant_tables(spark, data_dir)))
+    """Units and spend of each member before joining. Reads the ledger snapshot."""
+    return pre_membership_totals(ledger_snapshot(spark, data_dir))
 
 
 def loyalty_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points per customer over every ledger row, before or after joining. Reads the raw tables under ``data_dir``."""
-    return loyalty_points(counted_member_ledger(*restaurant_tables(spark, data_dir)))
+    """Points of each member over all purchases, before or after joining. Reads the ledger snapshot."""
+    return loyalty_points(ledger_snapshot(spark, data_dir))
 
 
 def promo_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points up to ``before`` (exclusive); the first ``promo_days`` from joining earn double.
-
-    Reads the raw tables under ``data_dir``.
-    """
-    return promo_points(counted_member_ledger(*restaurant_tables(spark, data_dir)))
+    """Points of each member up to the cut-off, the first days from joining counting double. Reads the ledger snapshot."""
+    return promo_points(ledger_snapshot(spark, data_dir))
 
 
 def ranked_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:

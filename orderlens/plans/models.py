@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import CANCEL_REASONS
 from orderlens.operators.cleaning import clean_deliveries
 from orderlens.operators.latest import latest_report_per_order
+from orderlens.session import checkpoint_root
 from orderlens.sources.tables import read_table
 
 SEGMENT_AS_OF = dt.date(2022, 1, 1)
@@ -58,6 +59,10 @@ def _nearest(centres: list[list[float]], cols: list[Column]) -> Column:
     return expr.cast("int")
 
 
+class NotConverged(RuntimeError):
+    """A model has not settled within the rounds it was given."""
+
+
 def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_OF, seed: int = 7,
                       max_rounds: int = 100) -> DataFrame:
     """k-means segments over standardised orders, items and recency.
@@ -65,7 +70,8 @@ def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run
     until no customer changes segment, so every centre is the mean of its
     members and every customer's centre is its nearest.  Assignment is a
-    column expression over k literal centres, evaluated inside the tasks.
+    column expression over k literal centres, evaluated inside the tasks, so a
+    round writes nothing.  Raises :class:`NotConverged` after ``max_rounds``.
     """
     feats = customer_features(lines, as_of)
     stats = feats.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES], *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
@@ -80,16 +86,15 @@ def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     cols = [F.col(n) for n in names]
-    assigned = z.withColumn("segment", _nearest(centres, cols))
     for _ in range(max_rounds):
-        rows = assigned.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names]).collect()
+        rows = z.groupBy(_nearest(centres, cols).alias("segment")).agg(*[F.avg(n).alias(n) for n in names]).collect()
         means = {r["segment"]: [float(r[n]) for n in names] for r in rows}
-        new_centres = [means.get(i, centres[i]) for i in range(len(centres))]
-        moved = assigned.where(_nearest(new_centres, cols) != F.col("segment")).limit(1).count()
-        centres = new_centres
-        if moved == 0:
+        before, centres = centres, [means.get(i, centres[i]) for i in range(len(centres))]
+        if z.where(_nearest(centres, cols) != _nearest(before, cols)).isEmpty():
             break
-        assigned = z.withColumn("segment", _nearest(centres, cols)).checkpoint(eager=True)
+    else:
+        raise NotConverged(f"customers still change segments after {max_rounds} rounds")
+    assigned = z.withColumn("segment", _nearest(centres, cols))
     lookup = F.create_map(*[x for i, c in enumerate(centres) for x in (F.lit(i), F.array(*[F.lit(v) for v in c]))])
     centre = lookup[F.col("segment")]
     return assigned.select(
@@ -123,7 +128,8 @@ def _encoded_pipeline(categorical: list[str], numeric: list[str], estimator) ->
 
 def delivery_duration_model(reports: DataFrame) -> DataFrame:
     """Predict held-out delivery durations from distance, pickup hour and weekday."""
-    rows = duration_training_rows(reports)
+    checkpoint_root(reports.sparkSession)
+    rows = duration_training_rows(reports).checkpoint()  # every fitting step reads them
     pipeline = _encoded_pipeline(["hour", "weekday"], ["distance"], LinearRegression(regParam=0.0))
     model = pipeline.fit(rows.where(~held_out()))
     return model.transform(rows.where(held_out())).select("order_id", F.col("prediction").alias("predicted_duration"))
@@ -148,7 +154,8 @@ def cancellation_rows(lines: DataFrame, reports: DataFrame, cancel_reasons=CANCE
 
 def cancellation_risk_model(lines: DataFrame, reports: DataFrame, cancel_reasons=CANCEL_REASONS) -> DataFrame:
     """Score held-out orders with the probability of cancellation."""
-    rows = cancellation_rows(lines, reports, cancel_reasons)
+    checkpoint_root(lines.sparkSession)
+    rows = cancellation_rows(lines, reports, cancel_reasons).checkpoint()  # every fitting step reads them
     pipeline = _encoded_pipeline(["hour", "weekday"], ["lines"], LogisticRegression(maxIter=100, regParam=0.0))
     model = pipeline.fit(rows.where(~held_out()))
     return model.transform(rows.where(held_out())).select(

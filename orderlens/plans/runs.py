@@ -1,8 +1,8 @@
 """End-to-end workload runs: load or clean once, answer every question, write each answer.
 
 Each run writes its answers under ``<checkpoint folder>/orderlens/runs/<run>``,
-one folder per answer, replacing the answers of an earlier run, and returns
-one row per answer with the number of rows written.
+one table per answer, as a new version beside those of earlier runs, and
+returns one row per answer with the number of rows written.
 """
 
 from __future__ import annotations
@@ -12,29 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.cleaning import clean_deliveries, clean_order_lines, quarantine_deliveries
 from orderlens.plans import delivery, loyalty, orders
 from orderlens.session import work_path
-from orderlens.sources.sinks import replace_table, row_count
 from orderlens.sources.tables import read_table
+from orderlens.sources.versions import publish
 
 
 def write_answers(spark: SparkSession, answers: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each answer to ``<root>/<name>`` (replacing) and return (answer, row_count)."""
-    rows = []
-    for name, df in answers.items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, row_count(spark, path)))
+    """Publish each answer at ``<root>/<name>`` and return (answer, row_count)."""
+    rows = [(name, publish(df, f"{root}/{name}").count()) for name, df in answers.items()]
     return spark.createDataFrame(rows, "answer string, row_count bigint")
 
 
 def _load_typed(spark: SparkSession, data_dir: str, names, root: str) -> dict[str, DataFrame]:
-    return {n: replace_table(read_table(spark, data_dir, n), f"{root}/tables/{n}") for n in names}
+    return {n: publish(read_table(spark, data_dir, n), f"{root}/tables/{n}") for n in names}
 
 
 def loyalty_report_run(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Load the restaurant tables, snapshot the member ledger once, write every answer."""
     t = _load_typed(spark, data_dir, ("restaurant_purchases", "menu_products", "loyalty_members"), root)
     p, m, mem = t["restaurant_purchases"], t["menu_products"], t["loyalty_members"]
-    ledger = replace_table(loyalty.member_ledger(p, m, mem), f"{root}/member_ledger")
+    ledger = publish(loyalty.member_ledger(p, m, mem), f"{root}/member_ledger")
     answers = {
         "customer_spend": loyalty.customer_spend(p, m),
         "visit_days": loyalty.visit_days(p),
@@ -76,10 +72,9 @@ def order_metrics_run(spark: SparkSession, data_dir: str, root: str) -> DataFram
 def delivery_performance_run(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Clean lines and reports once (with a quarantine), then write every delivery answer."""
     raw_reports = read_table(spark, data_dir, "delivery_reports")
-    quarantine_path = f"{root}/quarantine"
-    quarantine_deliveries(raw_reports).write.mode("overwrite").parquet(quarantine_path)
-    lines = replace_table(clean_order_lines(read_table(spark, data_dir, "order_lines")), f"{root}/clean_order_lines")
-    deliveries = replace_table(clean_deliveries(raw_reports), f"{root}/clean_deliveries")
+    quarantine = publish(quarantine_deliveries(raw_reports), f"{root}/quarantine")
+    lines = publish(clean_order_lines(read_table(spark, data_dir, "order_lines")), f"{root}/clean_order_lines")
+    deliveries = publish(clean_deliveries(raw_reports), f"{root}/clean_deliveries")
     answers = {
         "weekly_signups": delivery.weekly_signups(read_table(spark, data_dir, "couriers")),
         "avg_pickup_minutes": delivery.avg_pickup_minutes(lines, deliveries),
@@ -92,9 +87,9 @@ def delivery_performance_run(spark: SparkSession, data_dir: str, root: str) -> D
     written = write_answers(spark, answers, f"{root}/answers")
     tables = spark.createDataFrame(
         [
-            ("clean_order_lines", row_count(spark, f"{root}/clean_order_lines")),
-            ("clean_deliveries", row_count(spark, f"{root}/clean_deliveries")),
-            ("quarantine", row_count(spark, quarantine_path)),
+            ("clean_order_lines", lines.count()),
+            ("clean_deliveries", deliveries.count()),
+            ("quarantine", quarantine.count()),
         ],
         "answer string, row_count bigint",
     )

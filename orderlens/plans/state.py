@@ -1,78 +1,58 @@
 """Current delivery state: one row per order, the latest report winning.
 
-The merge is a union of the stored state with new reports followed by the
-per-order ``max`` of :mod:`orderlens.operators.latest`; it is idempotent and
-order-independent, so reruns, replays and late older reports leave the state
-unchanged.
-
-The state table is partitioned by ranges of order ids (``order_bucket``).
-Order ids grow with time and reports arrive soon after their order, so a batch
-of reports touches few ranges: a merge reads only the touched partitions (a
-semi-join that Spark turns into dynamic partition pruning), checkpoints the
-merged rows to the shared checkpoint folder, and replaces just those
-partitions with dynamic partition overwrite.  Untouched partitions are never
-read or rewritten.
+The merge puts new reports beside the stored rows and takes the per-order ``max``
+of :mod:`orderlens.operators.latest`; it is idempotent and order-independent, so
+reruns, replays and late older reports leave the state unchanged.
+
+The table is cut into ranges of order ids.  Order ids grow with time and reports
+arrive soon after their order, so a batch of reports touches few ranges, and only
+these are read and written anew.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import DELIVERY_COLUMNS
 from orderlens.operators.latest import latest_report_per_order
-from orderlens.session import checkpoint_root, fresh_path
+from orderlens.session import work_path
+from orderlens.sources.loads import source_key
+from orderlens.sources.schemas import schema_of
 from orderlens.sources.tables import read_table
+from orderlens.sources.versions import merge_into, read_keyed
 
-BUCKET = "order_bucket"
-# Order ids per state partition.
-BUCKET_WIDTH = 100_000
+# Orders that one range of a new table holds, about.
+ORDERS_PER_RANGE = 2_000_000
 
 
-def order_bucket(width: int = BUCKET_WIDTH) -> Column:
-    return F.floor(F.col("order_id") / F.lit(width)).cast("long")
+def range_width(reports: DataFrame, orders: int = ORDERS_PER_RANGE) -> int:
+    """Order ids in a range, so that it gets about ``orders`` of those in ``reports``."""
+    low, high, rows = reports.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first()
+    return max(1, (high - low + 1) * orders // rows) if rows else orders
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def merge_reports(
+    spark: SparkSession, state_path: str, reports: DataFrame, orders_per_range: int = ORDERS_PER_RANGE
+) -> DataFrame:
+    """Upsert ``reports`` into the state table at ``state_path`` and return the new state."""
 
+    def bucket(width: int) -> Column:
+        return F.floor(F.col("order_id") / F.lit(width)).cast("long")
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The state table without its partition column, or None if it does not exist yet."""
-    stored = _stored(spark, path)
-    return None if stored is None else stored.select(*DELIVERY_COLUMNS)
+    updates = reports.select(*schema_of("delivery_reports").fieldNames()).where(F.col("order_id").isNotNull())
+    merge_into(updates, state_path, bucket, lambda: range_width(updates, orders_per_range), latest_report_per_order)
+    return read_state(spark, state_path)
 
 
-def merge_reports(spark: SparkSession, state_path: str, reports: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
-    """Upsert ``reports`` into the state table at ``state_path`` and return the new state."""
-    checkpoint_root(spark)
-    updates = latest_report_per_order(reports).withColumn(BUCKET, order_bucket(width))
-    stored = _stored(spark, state_path)
-    if stored is None:
-        merged = updates
-    else:
-        touched = updates.select(BUCKET).distinct()
-        affected = stored.join(touched, BUCKET, "left_semi").select(*DELIVERY_COLUMNS)
-        merged = latest_report_per_order(affected.unionByName(updates.select(*DELIVERY_COLUMNS))).withColumn(
-            BUCKET, order_bucket(width)
-        )
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(state_path)
-    )
-    return read_state(spark, state_path)
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The current row of every order; no rows if nothing was merged yet."""
+    return read_keyed(spark, path, schema_of("delivery_reports"))
 
 
 def delivery_status_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every delivery report into a new current-state table."""
-    return merge_reports(spark, fresh_path(spark, "state", "delivery_status"), read_table(spark, data_dir, "delivery_reports"))
+    """Merge every delivery report into the current-state table of ``data_dir``; a rerun changes nothing."""
+    target = work_path(spark, "state", f"delivery_status-{source_key(data_dir)}")
+    return merge_reports(spark, target, read_table(spark, data_dir, "delivery_reports"))
 
 
 DELIVERY_STATUS_UPSERT_SQL = """

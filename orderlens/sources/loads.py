@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.sources.sinks import row_count
 from orderlens.sources.tables import read_table
+from orderlens.sources.versions import publish
 
 BATCH_COLUMN = "batch_date"
 # Batch key of rows without a report time: they form the earliest batch.
@@ -24,7 +24,7 @@ def source_key(data_dir: str) -> str:
 
 
 def load_tables(spark: SparkSession, data_dir: str, names, dest_root: str) -> DataFrame:
-    """Read each raw table with its declared schema and replace the typed table under ``dest_root``.
+    """Read each raw table with its declared schema and publish it as a typed table under ``dest_root``.
 
     Fails before writing anything if a file lacks a declared column or stores
     it with another type.  Rows are copied as they are: repeats, NULLs,
@@ -32,11 +32,7 @@ def load_tables(spark: SparkSession, data_dir: str, names, dest_root: str) -> Da
     rows_written) per table.
     """
     frames = {name: read_table(spark, data_dir, name) for name in names}
-    rows = []
-    for name, df in frames.items():
-        path = f"{dest_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, df.count(), row_count(spark, path)))
+    rows = [(name, df.count(), publish(df, f"{dest_root}/{name}").count()) for name, df in frames.items()]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -56,35 +52,36 @@ def _committed(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         return None
 
 
-def append_in_batches(rows: DataFrame, target: str, schema: StructType, batch_key: Column,
+def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: str,
                       batches_per_commit: int = 128) -> DataFrame:
     """Append ``rows`` to the table at ``target`` batch by batch, at most once per batch.
 
-    ``batch_key`` (for example the date of a timestamp) splits the input into
-    batches, appended in key order.  Each batch is a partition of the target
-    written with dynamic partition overwrite, so writing a batch again
-    replaces it instead of adding it twice.  After each commit the batch keys
-    are appended to a ledger beside the table; a restart resumes after the
-    last committed batch.  Several batches share one write job
-    (``batches_per_commit``); the ``rebalance`` hint lets adaptive execution
-    split a heavy batch across tasks and merge light ones into few files.
-    Rows are never deduplicated: repeated input rows are appended as often as
-    they occur.
+    A batch holds the rows of one date of the column ``time``.  Batches that the
+    ledger beside the table lists are skipped, whatever their order: a date that
+    arrives after later ones is still appended.  Each batch is a partition of the
+    target written with dynamic partition overwrite, so writing a batch again after
+    a stop replaces it instead of adding it twice.  Several batches share one write
+    job (``batches_per_commit``), which reads only their span of ``time``; the
+    ``rebalance`` hint lets adaptive execution split a heavy batch across tasks and
+    merge light ones into few files.  Rows are never deduplicated: repeated input
+    rows are appended as often as they occur.
     """
     spark = rows.sparkSession
     ledger_path = f"{target.rstrip('/')}_batches"
-    keyed = cast_by_name(rows, schema).withColumn(BATCH_COLUMN, F.coalesce(batch_key, _date_lit(MISSING_BATCH)))
+    keyed = cast_by_name(rows, schema).withColumn(BATCH_COLUMN, F.coalesce(F.to_date(time), _date_lit(MISSING_BATCH)))
+    dates = keyed.select(BATCH_COLUMN).distinct()
     ledger = _committed(spark, ledger_path)
     if ledger is not None:
-        last = ledger.agg(F.max(BATCH_COLUMN)).first()[0]
-        if last is not None:
-            keyed = keyed.where(F.col(BATCH_COLUMN) > _date_lit(last))
-    pending = [r[0] for r in keyed.select(BATCH_COLUMN).distinct().orderBy(BATCH_COLUMN).collect()]
+        dates = dates.join(ledger, BATCH_COLUMN, "left_anti")
+    pending = [r[0] for r in dates.orderBy(BATCH_COLUMN).collect()]
     for start in range(0, len(pending), batches_per_commit):
         group = pending[start : start + batches_per_commit]
-        part = keyed.where(F.col(BATCH_COLUMN).between(_date_lit(group[0]), _date_lit(group[-1])))
+        span = (F.col(time) >= _date_lit(group[0])) & (F.col(time) < _date_lit(group[-1] + dt.timedelta(days=1)))
+        if group[0] == MISSING_BATCH:
+            span |= F.col(time).isNull()
         (
-            part.hint("rebalance", BATCH_COLUMN)
+            keyed.where(span & F.col(BATCH_COLUMN).isin(group))
+            .hint("rebalance", BATCH_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)

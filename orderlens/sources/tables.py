@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.schemas import DECLARED, schema_of
+from orderlens.sources.versions import source_state
 
 
 class SchemaMismatch(ValueError):
@@ -32,31 +33,24 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-# Files already checked against their declared schema, per Spark application.
-_CHECKED: set[tuple[str, str]] = set()
+# States of files already checked against their declared schema, per Spark application.
+_CHECKED: set[tuple[str, str, str]] = set()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, recheck: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and check it against the declared schema.
 
-    The first read of a file in a Spark application infers its schema from the
-    Parquet footer and checks every declared column; later reads of the same
-    path use the declared schema directly, which skips the footer inference
-    (about a tenth of a second per read).  Pass ``recheck=True`` after
-    replacing a file within the same application.  Only metadata is touched
-    here; the scan stays lazy so that Catalyst can push filters and prune
-    columns into it.
+    The check reads a Parquet footer, which takes about a tenth of a second, so it
+    is made once for each state of the file: a file that was replaced or added to
+    is checked again.  Only metadata is touched here; the scan stays lazy so that
+    Catalyst can push filters and prune columns into it.
     """
     if name not in DECLARED:
         raise KeyError(f"unknown table {name!r}")
     path = table_path(data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED and not recheck:
+    key = (spark.sparkContext.applicationId, path, source_state(spark, data_dir, [name]))
+    if key in _CHECKED:
         return spark.read.schema(schema_of(name)).parquet(path)
     checked = check_schema(spark.read.parquet(path), name)
     _CHECKED.add(key)
     return checked
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]

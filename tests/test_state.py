@@ -2,13 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans.ingest import append_delivery_reports
-from orderlens.plans.state import merge_reports
+from orderlens.plans.state import merge_reports, read_state
 from orderlens.session import fresh_path
+from orderlens.sources import versions
 from orderlens.sources.schemas import schema_of
 from orderlens.streaming import jobs
+from orderlens.streaming.common import read_totals, totals_writer
 from tests.helpers import normalise
 from tests.seed import ts
 
@@ -36,6 +39,16 @@ def test_append_is_restartable(spark):
     assert normalise(again.collect()) == normalise(src.collect())
 
 
+def test_append_takes_dates_that_arrive_late(spark):
+    """Dates 1 and 5 January first, then all: 2 January lies before the last committed date and still counts."""
+    src = reports(spark)
+    target = fresh_path(spark, "test", "append")
+    append_delivery_reports(src.where(F.to_date("reported_at") != F.lit(dt.date(2021, 1, 2))), target)
+    for _ in range(2):
+        out = append_delivery_reports(src, target)
+        assert normalise(out.collect()) == normalise(src.collect())
+
+
 def test_upsert_is_order_independent(spark):
     src = reports(spark)
     one = fresh_path(spark, "test", "state")
@@ -95,23 +108,79 @@ def test_delivery_state_stream_matches_batch(spark):
     assert normalise(streamed) == normalise(batch)
 
 
+def late_report(spark):
+    """A later report for order 3, made up for the test."""
+    row = (3, 4, "2021-01-06 10:00:00", "2", "9", None, ts("2021-01-06 10:30:00"))
+    return spark.createDataFrame([row], schema_of("delivery_reports"))
+
+
 def test_upsert_rewrites_only_touched_ranges(spark):
-    src = reports(spark)
     path = fresh_path(spark, "test", "state")
-    merge_reports(spark, path, src, width=2)
-    before = {p.name for p in _partition_dirs(path)}
-    # A later report for order 3 only: range 1 (orders 2 and 3) is rewritten, range 0 is untouched.
-    late = spark.createDataFrame(
-        [(3, 4, "2021-01-06 10:00:00", "2", "9", None, ts("2021-01-06 10:30:00"))], schema_of("delivery_reports")
-    )
-    untouched = sorted(p.stat().st_mtime_ns for p in _partition_dirs(path) if p.name == "order_bucket=0")
-    state = {r.order_id: r for r in merge_reports(spark, path, late, width=2).collect()}
-    assert {p.name for p in _partition_dirs(path)} == before
-    assert sorted(p.stat().st_mtime_ns for p in _partition_dirs(path) if p.name == "order_bucket=0") == untouched
+    merge_reports(spark, path, reports(spark), orders_per_range=1)
+    before = versions.buckets(spark, path)
+    state = {r.order_id: r for r in merge_reports(spark, path, late_report(spark)).collect()}
+    after = versions.buckets(spark, path)
+    assert len(before) > 1 and before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
     assert state[3].courier_id == 4 and state[1].pickup_time == "2021-01-01 10:10:00" and len(state) == 3
 
 
-def _partition_dirs(path):
-    import pathlib
-
-    return [p for p in pathlib.Path(path.removeprefix("file:")).iterdir() if p.name.startswith("order_bucket=")]
+def test_stopped_merge_loses_nothing(spark, monkeypatch):
+    path = fresh_path(spark, "test", "state")
+    state = merge_reports(spark, path, reports(spark))
+    expected = normalise(state.collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_reports(spark, path, late_report(spark))
+    assert normalise(read_state(spark, path).collect()) == expected
+    merged = {r.order_id: r.courier_id for r in merge_reports(spark, path, late_report(spark)).collect()}
+    assert merged[3] == 4 and len(merged) == 3
+    # The frame of the first merge still reads the rows it was made from.
+    assert normalise(state.collect()) == expected
+
+
+def test_each_range_has_few_files(spark):
+    rows = reports(spark).select(*[c for c in schema_of("delivery_reports").fieldNames() if c != "order_id"]).crossJoin(
+        spark.range(0, 5000, numPartitions=8).withColumnRenamed("id", "order_id")
+    )
+    path = fresh_path(spark, "test", "state")
+    merge_reports(spark, path, rows, orders_per_range=10_000)
+    held = versions.buckets(spark, path)
+    assert 1 < len(held) < 10
+    for bucket, (version, _) in held.items():
+        files = versions.files(spark, f"{path}/rows/{version}/{versions.BUCKET}={bucket}")
+        assert len([f for f in files if f[0].startswith("part-")]) == 1
+
+
+def test_total_tables_do_not_grow_with_batches(spark):
+    path = fresh_path(spark, "test", "totals")
+    write = totals_writer(path, ["k"], buckets=1)
+    for batch in (0, 1, 1, 2):
+        write(spark.createDataFrame([("a", batch * 10), (f"b{batch}", 1)], "k string, n long"), batch)
+    totals = read_totals(spark, path, "k string, n long")
+    assert dict(map(tuple, totals.collect())) == {"a": 20, "b0": 1, "b1": 1, "b2": 1}
+    assert len(totals.inputFiles()) == 1
+
+
+def test_watermark_drops_late_lines(spark):
+    """A line that arrives after the watermark has passed its hour is left out; the plain count has it."""
+    base = fresh_path(spark, "test", "watermark")
+
+    def land(name, *times):
+        rows = [(i, 1, 1, None, None, ts(t), ts(t)) for i, t in enumerate(times)]
+        _land(spark.createDataFrame(rows, schema_of("order_lines")), f"{base}/landing/{name}")
+        jobs.hourly_volume_watermarked(spark, f"{base}/landing", f"{base}/final", f"{base}/ck_final")
+        jobs.hourly_volume(spark, f"{base}/landing", f"{base}/all", f"{base}/ck_all")
+
+    land("a", "2021-01-01 10:05:00", "2021-01-01 10:20:00")
+    land("b", "2021-01-01 15:00:00")
+    land("c", "2021-01-01 10:30:00", "2021-01-01 23:00:00")
+    final = {r.window_start.hour: r.total_items for r in spark.read.parquet(f"{base}/final").collect()}
+    every = {r.window_start.hour: r.total_items for r in jobs.read_hourly_volume(spark, f"{base}/all").collect()}
+    assert final == {10: 2, 15: 1}
+    assert every == {10: 3, 15: 1, 23: 1}
