@@ -39,17 +39,17 @@ MATCHES = 8  # of these, in which linked documents agree at least
 SKETCH_MATCHES = 76  # of all coordinates
 # Documents under one value that are compared by sketch; more than that go to one cluster as they are.
 LONG_LIST = 20_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 BUCKET_ROWS = 50_000
 # Shingles that one task compares, and documents that are compared with all parts of a larger cluster.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 PIVOTS = 64
 
 FACTORS = np.random.default_rng(23).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def slices(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.Table]:
-    """Consecutive rows with texts of a few megabytes together, or a single longer one."""
+    """Consecutive rows with texts of a megabyte together, or a single longer one."""
     table = pa.table(batch) if isinstance(batch, pa.Table) else pa.Table.from_batches([batch])
     sizes = pc.binary_length(table.column("text")).fill_null(0).to_numpy()
     group = np.cumsum(sizes) // SLICE_BYTES
