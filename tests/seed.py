@@ -1,8 +1,4 @@
-"""Small hand-checked tables.
-
-The rows below are made up for the tests: a three-customer restaurant and a
-ten-order delivery service whose answers were worked out by hand.
-"""
+"""Small tables, made up for the tests, with answers worked out by hand in the tests that use them."""
 
 import datetime as dt
 
@@ -18,61 +14,44 @@ def ts(s: str) -> dt.datetime:
 
 
 def restaurant(spark):
+    """Two members and a guest; soba has been re-priced, and Noor likes three dishes equally."""
     products = spark.createDataFrame(
-        [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)], schema_of("menu_products")
-    )
-    sales = [
-        ("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("A", "2021-01-07", 2), ("A", "2021-01-10", 3),
-        ("A", "2021-01-11", 3), ("A", "2021-01-11", 3),
-        ("B", "2021-01-01", 2), ("B", "2021-01-02", 2), ("B", "2021-01-04", 1), ("B", "2021-01-11", 1),
-        ("B", "2021-01-16", 3), ("B", "2021-02-01", 3),
-        ("C", "2021-01-01", 3), ("C", "2021-01-01", 3), ("C", "2021-01-07", 3),
-    ]
-    purchases = spark.createDataFrame(
-        [(c, d(day), p, ts("2021-03-01 00:00:00")) for c, day, p in sales], schema_of("restaurant_purchases")
+        [(1, "nigiri", 9), (2, "soba", 14), (3, "tempura", 11), (4, "soba", 16)], schema_of("menu_products")
     )
-    members = spark.createDataFrame([("A", d("2021-01-07")), ("B", d("2021-01-09"))], schema_of("loyalty_members"))
+    sales = {
+        "Mia": [("03-01", 2), ("03-01", 2), ("03-03", 1), ("03-05", 3), ("03-08", 1), ("03-20", 4)],
+        "Noor": [("03-02", 3), ("03-09", 1), ("03-09", 1), ("03-12", 3), ("03-12", 2), ("04-02", 4)],
+        "Ola": [("03-04", 4), ("03-04", 4), ("03-04", 4)],
+    }
+    rows = [(who, d(f"2021-{day}"), dish, ts("2021-05-01 00:00:00")) for who, own in sales.items() for day, dish in own]
+    purchases = spark.createDataFrame(rows, schema_of("restaurant_purchases"))
+    members = spark.createDataFrame([("Mia", d("2021-03-05")), ("Noor", d("2021-03-10"))], schema_of("loyalty_members"))
     return purchases, products, members
 
 
 def delivery_tables(spark):
-    lines = [
-        (1, 101, 1, "", "", "2020-01-01 18:05:02"),
-        (2, 101, 1, "", "", "2020-01-01 19:00:52"),
-        (3, 102, 1, "", "", "2020-01-02 23:51:23"),
-        (3, 102, 2, "", None, "2020-01-02 23:51:23"),
-        (4, 103, 1, "4", "", "2020-01-04 13:23:46"),
-        (4, 103, 1, "4", "", "2020-01-04 13:23:46"),
-        (4, 103, 2, "4", "", "2020-01-04 13:23:46"),
-        (5, 104, 1, "null", "1", "2020-01-08 21:00:29"),
-        (6, 101, 2, "null", "null", "2020-01-08 21:03:13"),
-        (7, 105, 2, "null", "1", "2020-01-08 21:20:29"),
-        (8, 102, 1, "null", "null", "2020-01-09 23:54:33"),
-        (9, 103, 1, "4", "1, 5", "2020-01-10 11:22:59"),
-        (10, 104, 1, "null", "null", "2020-01-11 18:34:49"),
-        (10, 104, 1, "2, 6", "1, 4", "2020-01-11 18:34:49"),
-    ]
-    order_lines = spark.createDataFrame(
-        [(o, c, i, e, x, ts(t), ts(t)) for o, c, i, e, x, t in lines], schema_of("order_lines")
-    )
+    """Six orders by three customers; the fourth is cancelled, and modifiers are spelled in all ways."""
+    orders = {
+        1: (201, "2021-05-03 12:10:00", [(1, "", "")]),
+        2: (202, "2021-05-03 18:30:30", [(1, "3", ""), (2, "null", "5")]),
+        3: (201, "2021-05-04 12:45:00", [(3, None, None), (3, None, None)]),
+        4: (203, "2021-05-07 20:05:00", [(2, "2, 4", "1")]),
+        5: (202, "2021-05-07 20:50:00", [(2, "", "null")]),
+        6: (203, "2021-05-10 18:00:00", [(1, "null", "6"), (1, "3", "2"), (2, "1", None)]),
+    }
+    lines = [(o, who, item, less, more, ts(t), ts(t)) for o, (who, t, own) in orders.items() for item, less, more in own]
     reports = [
-        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-        (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-        (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
-        (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-        (9, 2, "null", "null", "null", "Customer Cancellation"),
-        (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
+        (1, 11, "2021-05-03 12:25:00", "6km", "18 minutes", ""),
+        (2, 11, "2021-05-03 18:50:30", "8.5 km", "20mins", None),
+        (3, 12, "2021-05-04 12:57:00", "4", "12", "null"),
+        (4, 12, "null", "null", "null", "Customer Cancellation"),
+        (5, 12, "2021-05-07 21:00:00", "10km", "25 mins", None),
+        (6, 13, "2021-05-10 18:40:00", "7.5km", "15minutes", ""),
     ]
-    delivery_reports = spark.createDataFrame(
-        [(*r, ts("2020-01-12 00:00:00")) for r in reports], schema_of("delivery_reports")
-    )
-    couriers = spark.createDataFrame(
-        [(1, d("2021-01-01")), (2, d("2021-01-03")), (3, d("2021-01-08")), (4, d("2021-01-15"))],
-        schema_of("couriers"),
+    couriers = [(11, "2021-02-01"), (12, "2021-02-03"), (13, "2021-02-10"), (14, "2021-02-12")]
+    return (
+        spark.createDataFrame(lines, schema_of("order_lines")),
+        spark.createDataFrame([(*r, ts("2021-05-11 00:00:00")) for r in reports], schema_of("delivery_reports")),
+        spark.createDataFrame([(c, d(day)) for c, day in couriers], schema_of("couriers")),
+        spark.createDataFrame([(1, "Calzone"), (2, "Lasagne"), (3, "Focaccia")], schema_of("menu_items")),
     )
-    items = spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], schema_of("menu_items"))
-    return order_lines, delivery_reports, couriers, items
