@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import delivery, loyalty, orders, quality, state
+from orderlens.plans import delivery, loyalty, marts, orders, quality, state
 from orderlens.plans.cleaning import clean_deliveries_job, clean_order_lines_job
 from tests.helpers import assert_same
 
@@ -24,6 +24,11 @@ CASES = {
     "customer_profile": (loyalty.customer_profile_job, loyalty.CUSTOMER_PROFILE_SQL),
     "member_cohort_spend": (loyalty.member_cohort_spend_job, loyalty.MEMBER_COHORT_SPEND_SQL),
     "rfm_scores": (loyalty.rfm_scores_job, loyalty.RFM_SCORES_SQL),
+    "clean_purchases": (marts.clean_purchases_job, marts.CLEAN_PURCHASES_SQL),
+    "sales_cube": (marts.sales_cube_job, marts.SALES_CUBE_SQL),
+    "dish_recommendations": (marts.dish_recommendations_job, marts.DISH_RECOMMENDATIONS_SQL),
+    "member_statements": (marts.member_statement_run_job, marts.MEMBER_STATEMENTS_SQL),
+    "customer_basket_pairs": (marts.customer_basket_pairs_job, marts.CUSTOMER_BASKET_PAIRS_SQL),
     "menu_price_history": (loyalty.menu_price_history_job, loyalty.MENU_PRICE_HISTORY_SQL),
     "items_ordered": (orders.items_ordered_job, orders.ITEMS_ORDERED_SQL),
     "unique_orders": (orders.unique_orders_job, orders.UNIQUE_ORDERS_SQL),
