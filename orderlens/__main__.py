@@ -5,7 +5,7 @@
 
 QUERY is a job name such as ``promo_points``; DATA_DIR holds the raw
 ``<table>.parquet`` files.  With ``--out`` the answer is written there as
-Parquet (replacing an older answer), otherwise its first rows are shown.
+Parquet, into a folder that must not exist yet; otherwise its first rows are shown.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans import approx, cleaning, delivery, ingest, loyalty, models, orders, quality, runs, state
+from orderlens.plans import approx, cleaning, delivery, ingest, loyalty, marts, models, orders, quality, runs, state
 
-_MODULES = (loyalty, orders, delivery, quality, cleaning, state, ingest, runs, approx, models)
+_MODULES = (loyalty, orders, delivery, marts, quality, cleaning, state, ingest, runs, approx, models)
 
 
 def jobs() -> dict:
@@ -47,7 +47,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"orderlens-{args.query}").getOrCreate()
     answer = registry[args.query](spark, args.data_dir)
     if args.out:
-        answer.write.mode("overwrite").parquet(args.out)
+        answer.write.parquet(args.out)
     else:
         answer.show(args.show, truncate=False)
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.tables import read_table
-from orderlens.sources.versions import publish
+from orderlens.sources.versions import files, new_version, publish
 
 BATCH_COLUMN = "batch_date"
 # Batch key of rows without a report time: they form the earliest batch.
@@ -45,11 +44,12 @@ def _date_lit(d: dt.date) -> Column:
     return F.lit(d.isoformat()).cast("date")
 
 
-def _committed(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(ledger_path)
-    except AnalysisException:
-        return None
+def _ledger_path(target: str) -> str:
+    return f"{target.rstrip('/')}_commits"
+
+
+def _committed(spark: SparkSession, target: str) -> DataFrame | None:
+    return spark.read.parquet(_ledger_path(target)) if files(spark, _ledger_path(target)) else None
 
 
 def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: str,
@@ -58,19 +58,16 @@ def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: st
 
     A batch holds the rows of one date of the column ``time``.  Batches that the
     ledger beside the table lists are skipped, whatever their order: a date that
-    arrives after later ones is still appended.  Each batch is a partition of the
-    target written with dynamic partition overwrite, so writing a batch again after
-    a stop replaces it instead of adding it twice.  Several batches share one write
-    job (``batches_per_commit``), which reads only their span of ``time``; the
-    ``rebalance`` hint lets adaptive execution split a heavy batch across tasks and
-    merge light ones into few files.  Rows are never deduplicated: repeated input
-    rows are appended as often as they occur.
+    arrives after later ones is still appended.  Several batches share one write job
+    (``batches_per_commit``), which reads only their span of ``time`` and writes a
+    folder of its own; the ledger then names that folder.  What a stopped job has
+    written is in no ledger and never read.  Rows are never deduplicated: repeated
+    input rows are appended as often as they occur.
     """
     spark = rows.sparkSession
-    ledger_path = f"{target.rstrip('/')}_batches"
     keyed = cast_by_name(rows, schema).withColumn(BATCH_COLUMN, F.coalesce(F.to_date(time), _date_lit(MISSING_BATCH)))
     dates = keyed.select(BATCH_COLUMN).distinct()
-    ledger = _committed(spark, ledger_path)
+    ledger = _committed(spark, target)
     if ledger is not None:
         dates = dates.join(ledger, BATCH_COLUMN, "left_anti")
     pending = [r[0] for r in dates.orderBy(BATCH_COLUMN).collect()]
@@ -79,18 +76,17 @@ def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: st
         span = (F.col(time) >= _date_lit(group[0])) & (F.col(time) < _date_lit(group[-1] + dt.timedelta(days=1)))
         if group[0] == MISSING_BATCH:
             span |= F.col(time).isNull()
-        (
-            keyed.where(span & F.col(BATCH_COLUMN).isin(group))
-            .hint("rebalance", BATCH_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(target)
-        )
-        spark.createDataFrame([(d,) for d in group], f"{BATCH_COLUMN} date").write.mode("append").parquet(ledger_path)
+        version = new_version()
+        part = keyed.where(span & F.col(BATCH_COLUMN).isin(group)).drop(BATCH_COLUMN)
+        part.hint("rebalance").write.parquet(f"{target}/{version}")
+        done = spark.createDataFrame([(d, version) for d in group], f"{BATCH_COLUMN} date, version string")
+        done.coalesce(1).write.mode("append").parquet(_ledger_path(target))
     return read_appended(spark, target, schema)
 
 
 def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The appended table without its batch partition column."""
-    return spark.read.parquet(target).select(*schema.fieldNames())
+    """All committed batches of the table at ``target``."""
+    ledger = _committed(spark, target)
+    versions = [] if ledger is None else [r[0] for r in ledger.select("version").distinct().collect()]
+    paths = [f"{target}/{v}" for v in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -91,9 +91,9 @@ def test_streams_restart_without_double_counting(spark):
     ingested = spark.read.parquet(f"{base}/ingest")
     assert ingested.count() == 5
     assert ingested.where(F.col("exclusions").isNull() & F.col("extras").isNull()).count() == 3
-    late = spark.read.parquet(f"{base}/late").collect()
+    late = jobs.read_late_lines(spark, f"{base}/late").collect()
     assert sorted((r.order_id, r.lateness_seconds) for r in late) == [(3, 166800)]
-    assert spark.read.parquet(f"{base}/ontime").count() == 4
+    assert jobs.read_on_time_lines(spark, f"{base}/ontime").count() == 4
 
 
 def test_delivery_state_stream_matches_batch(spark):
