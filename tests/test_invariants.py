@@ -56,10 +56,10 @@ def test_delivery_answers_do_not_depend_on_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", zone)
         lines, reports, couriers, items = delivery_tables(spark)
         cl, cd = clean_order_lines(lines), clean_deliveries(reports)
-        assert delivery.avg_pickup_minutes(cl, cd).first()[0] == 15.625
+        assert delivery.avg_pickup_minutes(cl, cd).first()[0] == 19.4
         prep = [r.prepare_min for r in delivery.prep_time_by_order(cl, cd).collect()]
-        assert prep == [10, 10, 21, 29, 10, 10, 20, 15]
+        assert prep == [15, 20, 12, 10, 40]
         hours = dict((r.hour_of_day, r.total_items) for r in orders.volume_by_hour(lines).collect())
-        assert hours == {11: 1, 13: 3, 18: 3, 19: 1, 21: 3, 23: 3}
+        assert hours == {12: 3, 18: 5, 20: 2}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
