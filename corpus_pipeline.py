@@ -41,11 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to the same text again."""
-    model = piece_tokens.default_model()
-    encoded = docs.select("doc_id", "source", "text", piece_tokens.encode(F.col("text"), model).alias("ids"))
-    exact = piece_tokens.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), exact.alias("exact"), "ids")
+    """Token ids of every text."""
+    ids = piece_tokens.encode(F.col("text"), piece_tokens.default_model())
+    return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -155,6 +155,13 @@ class PieceTable:
                 start = i
         return [*parts, word[start:]]
 
+    def forget(self) -> None:
+        """Drop the remembered words, as the worker can live on and do other work."""
+        for words in (self.bare, self.spaced):
+            words.clear()
+            words.older.clear()
+        self.fits.clear()
+
     def encode_bytes(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -236,6 +243,7 @@ def encode(text: Column, model_path: str) -> Column:
         table = load_table(model_path)
         for texts in batches:
             yield in_slices(table.encode, texts)
+        table.forget()
 
     return encoded(text)
 

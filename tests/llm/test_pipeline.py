@@ -1,6 +1,9 @@
 """The corpus pipeline from documents to tokens."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from orderlens.llm import piece_tokens
 
 
 def test_stages_in_turn(spark, data_root):
@@ -15,7 +18,10 @@ def test_stages_in_turn(spark, data_root):
             before = docs.count()
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert tokens.count() == docs.count() >= before
-    assert tokens.where("NOT exact OR n_tokens = 0").isEmpty()
+    text = piece_tokens.decode(F.col("ids"), piece_tokens.default_model())
+    decoded = tokens.select("doc_id", text.alias("text")).distinct()
+    assert decoded.exceptAll(docs.select("doc_id", "text").distinct()).isEmpty()
+    assert tokens.where("n_tokens = 0").isEmpty()
 
 
 def test_run(spark, data_root):
