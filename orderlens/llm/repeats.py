@@ -25,6 +25,7 @@ BUCKET_KEYS = 3_000_000
 
 POSTS = "bucket int, part int, kind int, keys binary, ids binary"
 ANSWERS = "part int, kind int, keys binary"
+NO_KEYS = np.zeros(0, np.uint64)
 # The kind of keys of single windows; the first round uses others.
 WINDOWS = 9
 

@@ -82,6 +82,13 @@ def test_odd_rows(spark, remove):
     assert remove(rows.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("remove", [passage_dedup.remove_passages, suffix_dedup.remove_strings])
+def test_texts_shorter_than_a_window(spark, remove):
+    rows = [(1, "a b"), (2, "a b"), (3, ""), (4, None), (5, "x" * 49), (6, "x" * 49)]
+    found = remove(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(i, 0) for i, _ in rows]
+
+
 def lines_left(rows):
     """(id, lines, removed, text) by a loop over the shortest runs of three lines or fifty words."""
     first, windows = {}, []
