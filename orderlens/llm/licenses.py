@@ -105,6 +105,9 @@ CREATIVE_COMMONS = {
 }
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+# What follows a version that later ones can replace.  Only these words: a span over others would hide what they name.
+OR_LATER = "(?:or|and) (?:at your (?:option|choice|discretion) )?(?:any |a |all )?(?:later|newer|above)"
+
 # Sentences of license texts: label, keyword, expression.
 SENTENCES = [
     ("mit", "sublicense", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -159,7 +162,7 @@ def rules() -> tuple[Rule, ...]:
         for v in f.versions:
             number = rf"(?:{f.names})(?: ?licen[cs]e)? (?:version |v ?)?{version_words(v)}"
             rule(f"{f.label}-{v}", f.keyword, rf"{number}(?: only)?(?! \d)", VERSION)
-            rule(f"{f.label}-{v}-or-later", f.keyword, rf"{number} (?:or|and) (?:\w+ )*?(?:later|newer|above)", LATER)
+            rule(f"{f.label}-{v}-or-later", f.keyword, f"{number} {OR_LATER}", LATER)
     for label, (letters, words) in CREATIVE_COMMONS.items():
         for keyword, name in (("cc", f"cc {letters}"), ("commons", f"creative commons {words}")):
             rule(label, keyword, f"{name}(?! (?:sa|nc|nd|share|non|no)\\b)", NAME)

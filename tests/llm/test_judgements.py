@@ -27,6 +27,8 @@ def test_plain_phrases_match_a_search_by_words(spark, data_root):
     [
         ("GNU Lesser General Public License v2.1 or later", ["lgpl-2.1-or-later"]),
         ("released under GPL-3.0-or-later", ["gpl-3-or-later"]),
+        ("GPL version 2, or (at your option) any later version", ["gpl-2-or-later"]),
+        ("GPL 3 and Mozilla Public License 2.0 parts are listed later", ["gpl-3", "mpl-2.0"]),
         ("Licensed under CC BY-NC 4.0", ["cc-by", "cc-by-nc-4.0"]),
         ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa-4.0"]),
         ("three-clause BSD", ["bsd-3-clause"]),
