@@ -108,23 +108,23 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 # What follows a version that later ones can replace.  Only these words: a span over others would hide what they name.
 OR_LATER = "(?:or|and) (?:at your (?:option|choice|discretion) )?(?:any |a |all )?(?:later|newer|above)"
 
-# Sentences of license texts: label, keyword, expression.
+# Sentences of license texts: label, keyword (a word of every match), expression.
 SENTENCES = [
-    ("mit", "sublicense", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "merchantability", "the software is provided as is without warranty of any kind express or implied"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "warranty", "the software is provided as is without warranty of any kind express or implied"),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse", "neither the name of .{1,80}? nor the names of its contributors may be used to endorse"),
     ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "redistribute", "modify it under the terms of the gnu lesser general public license"),
-    ("agpl", "redistribute", "modify it under the terms of the gnu affero general public license"),
+    ("lgpl", "lesser", "modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "affero", "modify it under the terms of the gnu affero general public license"),
     ("apache", "compliance", "you may not use this file except in compliance with the license"),
     ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("wtfpl", "fuck", "do what the fuck you want to(?: public license)?"),
     ("cc0", "waived", "waived all copyright and related or neighboring rights"),
-    ("proprietary", "reproduction", "unauthorized (?:copying|reproduction|use) .{0,60}?(?:strictly )?prohibited"),
+    ("proprietary", "unauthorized", "unauthorized (?:copying|reproduction|use) .{0,60}?(?:strictly )?prohibited"),
 ]
 
 
@@ -160,9 +160,13 @@ def rules() -> tuple[Rule, ...]:
     for f in FAMILIES:
         rule(f.label, f.keyword, f"(?:{f.names})", NAME)
         for v in f.versions:
-            number = rf"(?:{f.names})(?: ?licen[cs]e)? (?:version |v ?)?{version_words(v)}"
-            rule(f"{f.label}-{v}", f.keyword, rf"{number}(?: only)?(?! \d)", VERSION)
-            rule(f"{f.label}-{v}-or-later", f.keyword, f"{number} {OR_LATER}", LATER)
+            # The name can be one word with "license", which is then the keyword.
+            for keyword, license in ((f.keyword, "(?: licen[cs]e)?"), *((f.keyword + x, x) for x in ("license", "licence"))):
+                if keyword != f.keyword and not f.names.endswith(f.keyword):
+                    continue
+                number = rf"(?:{f.names}){license} (?:version |v ?)?{version_words(v)}"
+                rule(f"{f.label}-{v}", keyword, rf"{number}(?: only)?(?! \d)", VERSION)
+                rule(f"{f.label}-{v}-or-later", keyword, f"{number} {OR_LATER}", LATER)
     for label, (letters, words) in CREATIVE_COMMONS.items():
         for keyword, name in (("cc", f"cc {letters}"), ("commons", f"creative commons {words}")):
             rule(label, keyword, f"{name}(?! (?:sa|nc|nd|share|non|no)\\b)", NAME)

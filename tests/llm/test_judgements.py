@@ -1,6 +1,7 @@
 """License scans, quality rules and URL verdicts."""
 
 import re
+from re import _parser
 
 import pytest
 
@@ -32,6 +33,9 @@ def test_plain_phrases_match_a_search_by_words(spark, data_root):
         ("Licensed under CC BY-NC 4.0", ["cc-by", "cc-by-nc-4.0"]),
         ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa-4.0"]),
         ("three-clause BSD", ["bsd-3-clause"]),
+        ("Unauthorized copying of this file is strictly prohibited", ["proprietary"]),
+        ("The software is provided 'as is', without warranty of any kind, express or implied", ["mit"]),
+        ("GPLlicense 3", ["gpl-3"]),
         ("nothing of the kind, apart from a permit", []),
         (None, []),
     ],
@@ -40,6 +44,37 @@ def test_signatures(text, labels):
     assert licenses.scan_text(text)[5] == labels
 
 
+def texts_of(parts) -> list[str]:
+    """Texts that a parsed expression matches: every alternative, and repeated parts as rarely as allowed and once more."""
+    texts = [""]
+    for kind, value in parts:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(x) for k, x in value if str(k) == "LITERAL"] or ["1"]
+        elif name == "ANY":
+            more = ["x"]
+        elif name == "BRANCH":
+            more = [text for branch in value[1] for text in texts_of(branch)]
+        elif name == "SUBPATTERN":
+            more = texts_of(value[-1])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            low, high, inner = value
+            more = [text * n for n in {low, min(low + 1, high)} for text in texts_of(inner)]
+        else:
+            assert name in ("ASSERT", "ASSERT_NOT", "AT")
+            more = [""]
+        texts = [a + b for a in texts for b in dict.fromkeys(more)]
+    return texts
+
+
+def test_keywords_are_in_all_that_rules_match():
+    for r in licenses.rules():
+        for text in texts_of(_parser.parse(r.pattern.pattern.decode())):
+            assert r.keyword.decode() in text.split(), r
+
+
 def test_hundreds_of_rules():
     assert len(licenses.rules()) > 300
 
