@@ -41,9 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    ids = piece_tokens.encode(F.col("text"), piece_tokens.default_model())
-    return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every text, and whether they decode to the same text again."""
+    encoded = piece_tokens.encode_checked(F.col("text"), piece_tokens.default_model())
+    encoded = docs.select("doc_id", "source", encoded.alias("encoded"))
+    return encoded.select("doc_id", "source", F.size("encoded.ids").alias("n_tokens"), "encoded.exact", "encoded.ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -248,6 +248,29 @@ def encode(text: Column, model_path: str) -> Column:
     return encoded(text)
 
 
+def encode_checked(text: Column, model_path: str) -> Column:
+    """The token ids of ``text`` as ``ids``, and as ``exact`` whether they decode to the same text again.
+
+    A worker decodes what it has just encoded, a few texts at a time, so the check takes no second worker.
+    """
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
+
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = load_table(model_path)
+
+        def convert(texts: pa.Array) -> pa.Array:
+            ids = table.encode(texts)
+            exact = pc.equal(table.decode(ids), texts.cast(pa.string()).fill_null(""))
+            return pa.StructArray.from_arrays([ids, exact], fields=list(kind))
+
+        for texts in batches:
+            yield in_slices(convert, texts)
+        table.forget()
+
+    return encoded(text)
+
+
 def decode(ids: Column, model_path: str) -> Column:
     """The text that an array of token ids stands for; NULL gives an empty text."""
 

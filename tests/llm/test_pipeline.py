@@ -21,7 +21,14 @@ def test_stages_in_turn(spark, data_root):
     text = piece_tokens.decode(F.col("ids"), piece_tokens.default_model())
     decoded = tokens.select("doc_id", text.alias("text")).distinct()
     assert decoded.exceptAll(docs.select("doc_id", "text").distinct()).isEmpty()
-    assert tokens.where("n_tokens = 0").isEmpty()
+    assert tokens.where("NOT exact OR n_tokens = 0").isEmpty()
+
+
+def test_tokens_are_checked_against_their_text(spark):
+    """The sign for a space in the vocabulary decodes to a space, so a text that holds it does not come back."""
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a▁b", "x"), (3, None, "x")], "doc_id long, text string, source string")
+    found = corpus_pipeline.encode_texts(spark, docs, "")
+    assert {r.doc_id: r.exact for r in found.collect()} == {1: True, 2: False, 3: True}
 
 
 def test_run(spark, data_root):
