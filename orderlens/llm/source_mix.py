@@ -209,16 +209,31 @@ def mix(
 
 
 def mixed_documents(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, least_passes: float = 0.0
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, least_passes: float = 0.0,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """``docs`` in the proportions of the mix: each row as often as the mix takes it, whole.
+    """``docs`` in the order of the mix: each row as often as the mix takes it, whole, at the first slot it has there.
 
     Only the last document of a source can be taken in part, and stands whole here.
+    The partitions follow each other in the mix, and so do the rows in each of them.
     """
-    lined, _ = lined_up(docs.withColumn("_size", word_count(F.col("text"))), weights, share, least_passes, BLOCK_WORDS)
-    passes = F.ceil((F.floor("_target") - F.col("_start")) / F.col("_source_size"))
-    copies = F.when((F.col("_size") > 0) & (passes > 0), F.array_repeat(F.lit(0), passes.cast("int")))
-    return lined.withColumn("_copy", F.explode(copies)).select(*docs.columns)
+    sized = docs.withColumn("_size", word_count(F.col("text")))
+    lined, slots = lined_up(sized, weights, share, least_passes, block_words)
+    passes = F.ceil((F.floor("_target") - F.col("_start")) / F.col("_source_size")).cast("int")
+    copies = F.when((F.col("_size") > 0) & (passes > 0), F.sequence(F.lit(0), passes - 1))
+    taken = lined.withColumn("_pass", F.explode(copies)).withColumn(
+        "_from", F.col("_start") + F.col("_pass") * F.col("_source_size")
+    )
+    # As a block starts at a whole word, the first word of a document can lie in the block after the one that the division says.
+    block = F.floor(F.col("_from") / F.col("_block"))
+    behind = (F.col("_from") >= F.floor((block + 1) * F.col("_block"))).cast("long")
+    turns = slots.select(F.col("slot").alias("_slot"), F.col("source").alias("_slot_of"), F.col("turn").alias("_slot_turn"))
+    placed = taken.withColumn("_turn", F.least(block + behind, F.col("_slots") - 1)).join(
+        turns, F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("_turn") == F.col("_slot_turn")), "left"
+    )
+    # Many small sources can share the slot before the first one, so more than the slot deals out the rows.
+    order = ["_slot", F.xxhash64("source"), "_from"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def words_taken(slices: DataFrame) -> DataFrame:

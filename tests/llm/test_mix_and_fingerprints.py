@@ -63,6 +63,28 @@ def test_mixed_documents_stay_whole(spark):
     assert set(copies.values()) <= {1, 2}
 
 
+def test_mixed_documents_stand_in_the_order_of_the_slots(spark):
+    """One large source and three small ones: rows follow the first slots that the mix gives their copies."""
+    rows = [(i, f"w{i} " * (i % 23 + 1), "a" if i % 10 < 7 else "bcd"[i % 10 - 7]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = [(r.doc_id, r.source) for r in source_mix.mixed_documents(docs, least_passes=1.0, block_words=16).collect()]
+    sized = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+    slots = {}
+    for r in source_mix.mix(sized, least_passes=1.0, block_words=16).where("words > 0").orderBy("slot").collect():
+        slots.setdefault(r.doc_id, []).append(r.slot)
+    seen, order = set(), []
+    for i, _ in found:
+        if i not in seen:
+            order.append(slots[i][0])
+        seen.add(i)
+    assert seen == {i for i, *_ in rows}
+    assert order == sorted(order)
+    # Every tenth of the table holds the large source in about its share.
+    share = sum(s == "a" for _, s in found) / len(found)
+    size = len(found) // 10
+    assert all(abs(sum(s == "a" for _, s in found[k : k + size]) / size - share) < 0.15 for k in range(0, 10 * size, size))
+
+
 def shingles(text):
     words = text.split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
