@@ -1,8 +1,8 @@
 """Line dedup: delete runs of lines that stand earlier in the corpus.
 
 Single lines repeat everywhere by chance, so only runs of at least three lines or
-fifty words count.  Every line starts one shortest such run, its window.  Of each
-window the line with the smallest hash is its fingerprint, as in winnowing: equal
+fifty words count.  Every line starts one shortest such run and ends another, its
+windows: together they cover every line of any longer run.  Of each window the line with the smallest hash is its fingerprint, as in winnowing: equal
 windows have equal fingerprints, and a repeat of any length holds at least one.
 Fingerprints found once rule out most windows cheaply.  The others are matched in
 full with the first place of their content, and neighbouring matches join to the
@@ -22,13 +22,13 @@ MIN_LINES = 3
 MIN_WORDS = 50
 
 
-def window_lines(lines: Column, at: Column) -> Column:
-    """Lines in the shortest run from ``at`` on that counts; NULL if the text ends before."""
+def window_lines(lines: Column, at: Column, step: int = 1) -> Column:
+    """Lines in the shortest run from ``at`` on that counts, or with ``step`` -1 up to ``at``; NULL if the text ends before."""
     words = F.lit(0)
     size = F.lit(None).cast("int")
     cases = []
     for n in range(MIN_LINES):
-        words = words + F.get(lines, at + n)["words"]  # NULL behind the last line
+        words = words + F.get(lines, at + step * n)["words"]  # NULL outside the text
         cases.append((words >= (MIN_WORDS if n + 1 < MIN_LINES else 0), n + 1))
     return reduce(lambda rest, case: F.when(case[0], case[1]).otherwise(rest), reversed(cases), size)
 
@@ -44,15 +44,26 @@ def windows(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("digest"), F.transform(F.split("text", "\n"), line).alias("every")
     ).withColumn("lines", F.filter("every", lambda x: x["words"] > 0))
 
-    def window(_: Column, at: Column) -> Column:
-        size = window_lines(F.col("lines"), at)
+    def window(at: Column, size: Column) -> Column:
         hashes = F.transform(F.slice("lines", at + 1, size), lambda x: x["hash"])
         return F.struct(
             F.get("lines", at)["at"].alias("first"), F.get("lines", at + size - 1)["at"].alias("last"),
             F.array_min(hashes).alias("fingerprint"), F.xxhash64(hashes).alias("content"),
         )
 
-    return lines.select("doc_id", "digest", F.inline(F.transform("lines", window))).where("last IS NOT NULL")
+    def from_line(_: Column, at: Column) -> Column:
+        return F.struct(at.alias("start"), window_lines(F.col("lines"), at).alias("size"))
+
+    def up_to_line(_: Column, at: Column) -> Column:
+        size = window_lines(F.col("lines"), at, -1)
+        return F.struct((at - size + 1).alias("start"), size.alias("size"))
+
+    # Mostly a window is the shortest from both ends, and stands here once.
+    others = F.filter(F.transform("lines", up_to_line), lambda x: window_lines(F.col("lines"), x["start"]) < x["size"])
+    places = F.concat(F.filter(F.transform("lines", from_line), lambda x: x["size"].isNotNull()), others)
+    return lines.withColumn("places", places).select(
+        "doc_id", "digest", F.inline(F.transform("places", lambda x: window(x["start"], x["size"])))
+    )
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

@@ -90,20 +90,19 @@ def test_texts_shorter_than_a_window(spark, remove):
 
 
 def lines_left(rows):
-    """(id, lines, removed, text) by a loop over the shortest runs of three lines or fifty words."""
-    first, windows = {}, []
+    """(id, lines, removed, text) by a loop over all runs of three lines or fifty words and more."""
+    first, runs = {}, []
     for i, text in sorted(rows):
         lines = [(at, line, len(line.split())) for at, line in enumerate(text.split("\n")) if line.split()]
         for k in range(len(lines)):
-            for n in (1, 2, 3):
+            for n in range(1, len(lines) - k + 1):
                 run = lines[k : k + n]
-                if len(run) == n and (n == 3 or sum(w for _, _, w in run) >= 50):
+                if n >= 3 or sum(w for _, _, w in run) >= 50:
                     content = tuple(line for _, line, _ in run)
-                    windows.append((i, run[0][0], run[-1][0], content))
-                    first.setdefault(content, windows[-1])
-                    break
+                    runs.append((i, run[0][0], run[-1][0], content))
+                    first.setdefault(content, runs[-1])
     gone = {}
-    for i, start, end, content in windows:
+    for i, start, end, content in runs:
         before = first[content]
         if i > before[0] or (i == before[0] and start > before[2]):
             gone.setdefault(i, set()).update(range(start, end + 1))
@@ -114,6 +113,13 @@ def lines_left(rows):
     return sorted(out)
 
 
+def test_short_lines_at_the_end_of_a_run(spark):
+    run = "long " * 60 + "\n" + "five " * 5 + "\n" + "more " * 5
+    docs = spark.createDataFrame([(1, f"{run}\nx\ny"), (2, f"{run}\nz\nw")], "doc_id long, text string")
+    found = line_dedup.remove_repeated_lines(docs).where("doc_id = 2").first()
+    assert (found.n_removed, found.text) == (3, "z\nw")
+
+
 def test_lines(spark):
     parts = ["a\n", "b c\n", "\n", "d\n", "long " * 50 + "\n", "half " * 25 + "\n", "a\nb c\nd\n"]
     rows = made_up_texts(5, 120, parts)
