@@ -41,11 +41,14 @@ class Post:
 
 
 def grouped(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with ``part``, the group of each document, and the bytes of all texts."""
+    """``doc_id`` and ``text`` with ``part``, the group of each document, and the bytes of all texts.
+
+    The text counts for the group too, so that rows with one id, or none, do not all meet.
+    """
     texts = docs.select("doc_id", "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_BYTES))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
     return texts.withColumn("part", part).repartition("part"), total
 
 

@@ -89,6 +89,13 @@ def test_texts_shorter_than_a_window(spark, remove):
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(i, 0) for i, _ in rows]
 
 
+def test_rows_without_an_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1000)
+    rows = [(None, f"{i} " * 30) for i in range(100)]
+    texts, _ = repeats.grouped(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert max(r["count"] for r in texts.groupBy("part").count().collect()) < len(rows) / 2
+
+
 def lines_left(rows):
     """(id, lines, removed, text) by a loop over all runs of three lines or fifty words and more."""
     first, runs = {}, []
