@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components, written
@@ -207,6 +207,41 @@ def confirmed(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.groupBy("cluster", "block").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
+def unconnected_blocks(now: DataFrame) -> DataFrame:
+    """``doc_id``, ``cluster`` and ``block``, so that all documents of a cluster that are not connected yet meet.
+
+    ``now`` has ``doc_id``, ``n`` shingles, ``cluster`` and ``component``.  Of two documents
+    not connected yet, one lies outside the cluster's largest component.  Those outside and
+    those inside are cut into parts, and each part outside meets every other part in a block
+    of its own: however many lie outside, no block holds more than two parts.
+    """
+    largest = now.groupBy("cluster", "component").count().groupBy("cluster").agg(
+        F.max(F.struct("count", "component")).getField("component").alias("largest")
+    )
+    now = now.select("doc_id", "n", "cluster", "component").join(largest, "cluster")
+    now = now.withColumn("outside", F.col("component") != F.col("largest"))
+    parts = now.groupBy("cluster").agg(
+        *(F.ceil(F.sum(F.when(F.col("outside") == side, F.col("n")).otherwise(0)) / BLOCK_SHINGLES).alias(name)
+          for name, side in (("outer", True), ("inner", False)))
+    ).where("outer > 0")
+    outer, inner, part = F.col("outer"), F.col("inner"), F.col("part")
+
+    def numbers(count: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), count - 1)
+
+    with_inner = F.transform(numbers(inner), lambda other: part * inner + other)
+    with_outer = F.transform(
+        F.filter(numbers(outer), lambda other: other != part),
+        lambda other: outer * inner + F.least(part, other) * outer + F.greatest(part, other),
+    )
+    from_inside = F.transform(numbers(outer), lambda other: other * inner + part)
+    return (
+        now.join(parts, "cluster")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.when(F.col("outside"), outer).otherwise(inner)))
+        .select("doc_id", "cluster", F.explode(F.when(F.col("outside"), F.concat(with_inner, with_outer)).otherwise(from_inside)).alias("block"))
+    )
+
+
 def groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -241,15 +276,10 @@ def groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
 
     large = placed.where("blocks > 1")
     if not large.isEmpty():
-        # Of two documents not connected yet, one lies outside the cluster's largest component: it meets all blocks.
         now = connected_components(found)
         now = large.join(now, large["doc_id"] == now["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
-        largest = now.groupBy("cluster", "component").count().groupBy("cluster").agg(
-            F.max(F.struct("count", "component")).getField("component").alias("largest")
-        )
-        outside = F.col("component") != F.col("largest")
-        again = now.join(largest, "cluster").withColumn("block", F.explode(F.when(outside, everywhere).otherwise(F.array("block"))))
-        found = found.unionAll(confirmed(source.join(again.select("doc_id", "cluster", "block"), "doc_id"), shingle_words))
+        again = written(unconnected_blocks(now), "again")
+        found = found.unionAll(confirmed(source.join(again, "doc_id"), shingle_words))
 
     # Exact copies share an entry, and rows with one id can stand in several entries.
     copies = known.join(texts.select(*same, "node"), same).select("doc_id", "node")

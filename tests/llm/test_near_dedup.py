@@ -53,6 +53,25 @@ def test_groups(spark, texts, monkeypatch, limits):
     assert sorted(map(tuple, found.collect())) == groups_by_pairs(texts, 4)
 
 
+def test_a_family_without_links_is_not_compared_in_one_block(spark, monkeypatch):
+    """Texts made up from one template, three quarters alike: one cluster, but nothing in it is linked."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 1)
+    compare, sizes = near_dedup.confirmed, []
+
+    def confirmed(texts, shingle_words):
+        sizes.append(max(r["count"] for r in texts.groupBy("cluster", "block").count().collect()))
+        return compare(texts, shingle_words)
+
+    monkeypatch.setattr(near_dedup, "confirmed", confirmed)
+    template = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, " ".join([template, *(f"own{i}x{k}" for k in range(9))])) for i in range(300)]
+    found = near_dedup.groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert all(r.kept for r in found)
+    assert len(sizes) == 2
+    assert max(sizes) < 100
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, "a b c d e f"), (2, "A b c\td e f"), (3, ""), (3, ""), (None, "a b c d e f"), (4, "X y"), (6, "x Y"), (7, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS cluster", "2 AS node")
