@@ -217,10 +217,14 @@ def mixed_documents(
     Only the last document of a source can be taken in part, and stands whole here.
     The partitions follow each other in the mix, and so do the rows in each of them.
     """
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    lined, slots = lined_up(sized, weights, share, least_passes, block_words)
+    # Places are found without the texts, which are many times larger.  Equal rows are told apart by a number.
+    row = ["doc_id", "_size", "_hash"]
+    docs_by_row = docs.withColumns({"_size": word_count(F.col("text")), "_hash": F.xxhash64("source", "text")})
+    numbered = docs_by_row.withColumn("_nth", F.row_number().over(Window.partitionBy(*row).orderBy("source")))
+    lined, slots = lined_up(docs_by_row.select("source", *row), weights, share, least_passes, block_words)
     passes = F.ceil((F.floor("_target") - F.col("_start")) / F.col("_source_size")).cast("int")
     copies = F.when((F.col("_size") > 0) & (passes > 0), F.sequence(F.lit(0), passes - 1))
+    lined = lined.withColumn("_nth", F.row_number().over(Window.partitionBy(*row).orderBy("source", "_run", "_place")))
     taken = lined.withColumn("_pass", F.explode(copies)).withColumn(
         "_from", F.col("_start") + F.col("_pass") * F.col("_source_size")
     )
@@ -230,10 +234,12 @@ def mixed_documents(
     turns = slots.select(F.col("slot").alias("_slot"), F.col("source").alias("_slot_of"), F.col("turn").alias("_slot_turn"))
     placed = taken.withColumn("_turn", F.least(block + behind, F.col("_slots") - 1)).join(
         turns, F.col("source").eqNullSafe(F.col("_slot_of")) & (F.col("_turn") == F.col("_slot_turn")), "left"
-    )
+    ).select(F.col("doc_id").alias("_id"), F.col("_hash").alias("_of"), F.col("_size").alias("_words"), F.col("_nth").alias("_at"), "_slot", "_from")
+    same = (F.col("_hash") == F.col("_of")) & (F.col("_size") == F.col("_words")) & (F.col("_nth") == F.col("_at"))
+    found = numbered.join(placed, same & F.col("doc_id").eqNullSafe(F.col("_id")))
     # Many small sources can share the slot before the first one, so more than the slot deals out the rows.
     order = ["_slot", F.xxhash64("source"), "_from"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    return found.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def words_taken(slices: DataFrame) -> DataFrame:

@@ -63,6 +63,14 @@ def test_mixed_documents_stay_whole(spark):
     assert set(copies.values()) <= {1, 2}
 
 
+def test_mixed_documents_keep_equal_rows(spark):
+    rows = [(None, "a b", None, 1), (None, "a b", None, 2), (1, "a b", "s", 3), (1, "a b", "s", 3), (1, "a b", "t", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    found = [tuple(r) for r in source_mix.mixed_documents(docs, least_passes=1.0).collect()]
+    assert set(found) == set(rows)
+    assert found.count(rows[2]) >= 2
+
+
 def test_mixed_documents_stand_in_the_order_of_the_slots(spark):
     """One large source and three small ones: rows follow the first slots that the mix gives their copies."""
     rows = [(i, f"w{i} " * (i % 23 + 1), "a" if i % 10 < 7 else "bcd"[i % 10 - 7]) for i in range(900)]
