@@ -36,6 +36,7 @@ def source_targets(
     The targets follow the weights and sum to ``share`` of all words.  None is
     below ``least_passes`` or above :data:`MOST_PASSES` times the source's size;
     what these bounds leave over or lack is shared among the others by weight.
+    A source without words has its place in the order of weights, but no target.
     Such a target is ``level * weight`` within its bounds.  As the level rises,
     the sum grows along a line that bends where a source leaves its lower bound
     or meets its upper one, so the right level lies behind the last bend at which
@@ -55,6 +56,7 @@ def source_targets(
     behind = F.when(F.col("slope") > 1e-9, (F.col("wanted") - F.col("reached")) / F.col("slope")).otherwise(0.0)
     return (
         sizes.withColumn("weight", F.element_at(cycle, (F.row_number().over(by_name) - 1) % len(weights) + 1))
+        .where("source_size > 0")
         .select("source", "source_size", "weight", F.inline(bends))
         .withColumn("slope", F.sum("change").over(by_level.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("rise", F.lag("slope").over(by_level) * (F.col("level") - F.lag("level").over(by_level)))
@@ -135,7 +137,7 @@ def lined_up(
 
     runs = docs.groupBy("source", "_run").agg(F.sum("_size").alias("_words"))
     sizes = runs.groupBy("source").agg(F.sum("_words").alias("source_size"))
-    targets = source_targets(sizes.where("source_size > 0"), weights, share, least_passes)
+    targets = source_targets(sizes, weights, share, least_passes)
     slots = schedule(targets, max(1.0, words * share), max(1, sources), block_words)
     blocks = slots.groupBy(F.col("source").alias("_slots_of")).agg(F.count("*").alias("_slots"))
     plan = (
@@ -194,8 +196,9 @@ def mix(
     def first_word(turn: Column) -> Column:
         return F.when(turn >= F.col("_slots"), F.floor("_target")).otherwise(F.floor(turn * F.col("_block")))
 
+    # Where there is no turn, the document lies behind the target and none of its words are taken.
     inside = F.least("_to", first_word(F.col("_turn") + 1)) - F.greatest("_from", first_word(F.col("_turn")))
-    slices = offered.withColumn("_turn", F.explode_outer(touched)).withColumn("_inside", inside)
+    slices = offered.withColumn("_turn", F.explode_outer(touched)).withColumn("_inside", F.when(F.col("_turn").isNotNull(), inside))
     slices = slices.where("_inside > 0 OR (_turn IS NULL AND _pass = 0)")
     return slices.join(
         slots.select("slot", F.col("source").alias("_slot_of"), "turn"),

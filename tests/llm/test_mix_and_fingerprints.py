@@ -53,6 +53,13 @@ def test_mix_of_odd_rows(spark):
     assert source_mix.mix(docs.limit(0)).collect() == []
 
 
+def test_source_without_words_keeps_its_weight(spark):
+    """Of sources a to d, which weigh 3, 1, 2 and 3, the first has no words."""
+    docs = spark.createDataFrame([(i, "abcd"[i % 4], 100 * (i % 4 > 0)) for i in range(400)], "doc_id long, source string, size long")
+    taken = source_mix.words_taken(source_mix.mix(docs, share=0.6)).groupBy("source").agg(F.first("target"), F.sum("taken")).collect()
+    assert {s: (target, n) for s, target, n in taken} == {"a": (0, 0), "b": (3000, 3000), "c": (6000, 6000), "d": (9000, 9000)}
+
+
 def test_mixed_documents_stay_whole(spark):
     rows = [(i, f"w{i} " * (i % 7), "ab"[i % 2], "x") for i in range(60)] + [(99, None, None, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
