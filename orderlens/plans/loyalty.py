@@ -74,16 +74,17 @@ def points_rate(bonus_products=(BONUS_DISH,), rate: int = POINT_RATE, multiplier
 
 
 def member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame,
-                  salts: int = MEMBER_JOIN_SALTS) -> DataFrame:
+                  salts: int = MEMBER_JOIN_SALTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each matched purchase paired with every member row of its customer that has a join date.
 
     Customers who never joined are dropped; a customer with two member rows gets
     two copies of each purchase.  ``salts`` is the number of tasks that a busy
-    customer spreads over; raise it with the number of executors.
+    customer spreads over; raise it with the number of executors.  Columns of the
+    purchases named in ``keep`` stay.
     """
     return salted_join(
         matched_purchases(purchases, products), member_rows(members), ["customer_id"], "inner", salts, SALTED_BY
-    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
+    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"), *keep)
 
 
 def counted_member_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
@@ -227,7 +228,7 @@ def promo_points(ledger: DataFrame, bonus_products=(BONUS_DISH,), before: dt.dat
 
 
 def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame,
-                  salts: int = MEMBER_JOIN_SALTS) -> DataFrame:
+                  salts: int = MEMBER_JOIN_SALTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every matched purchase of every customer, with membership and a rank among member purchases.
 
     Each purchase is paired with every member row of its customer (no row:
@@ -238,7 +239,7 @@ def ranked_ledger(purchases: DataFrame, products: DataFrame, members: DataFrame,
     all_members = members.select("customer_id", "join_date")
     ledger = salted_join(
         matched_purchases(purchases, products), all_members, ["customer_id"], "left", salts, SALTED_BY
-    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"))
+    ).select("customer_id", "order_date", "product_name", "price", "join_date", membership_flag().alias("membership"), *keep)
     daily = (
         counted_member_ledger(purchases, products, members)
         .where(F.col("membership") == "Y")

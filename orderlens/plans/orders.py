@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import CANCEL_REASONS, id_list, is_delivered
+from orderlens.functions.text import CANCEL_REASONS, id_list, is_delivered, sentinel_to_value
 from orderlens.functions.time import anchored_week_start, elapsed_seconds, hour_of_day, weekday_name, weekday_number
 from orderlens.operators.cleaning import clean_order_lines
 from orderlens.operators.joins import null_safe_join
@@ -50,6 +50,10 @@ def delivered_order_ids(reports: DataFrame, cancel_reasons=CANCEL_REASONS) -> Da
     return delivered_report_counts(reports, cancel_reasons).select("order_id")
 
 
+# Stands for a modifier whose text names nothing.
+ANY_CHANGE = "1"
+
+
 def _has_change() -> F.Column:
     return F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
 
@@ -153,9 +157,13 @@ def change_counts(lines: DataFrame, reports: DataFrame, cancel_reasons=CANCEL_RE
 
 
 def change_counts_semi(lines: DataFrame, reports: DataFrame, cancel_reasons=CANCEL_REASONS) -> DataFrame:
-    """As :func:`change_counts` but each line of a delivered order counts once."""
+    """As :func:`change_counts` but each line of a delivered order counts once.
+
+    A modifier spelled '' or 'null' was entered, so it is a change; it reads as ``ANY_CHANGE``.
+    """
+    entered = [sentinel_to_value(c, ANY_CHANGE).alias(c) for c in ("exclusions", "extras")]
     return (
-        lines.select("order_id", "customer_id", "exclusions", "extras")
+        lines.select("order_id", "customer_id", *entered)
         .join(delivered_order_ids(reports, cancel_reasons), "order_id", "left_semi")
         .groupBy("customer_id")
         .agg(

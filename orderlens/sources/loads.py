@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.tables import read_table
-from orderlens.sources.versions import files, new_version, publish
-
-BATCH_COLUMN = "batch_date"
-# Batch key of rows without a report time: they form the earliest batch.
-MISSING_BATCH = dt.date(1, 1, 1)
+from orderlens.sources.versions import merge_into, publish, published, read_keyed, source_key
 
+__all__ = ["append_in_batches", "arrival_day", "cast_by_name", "day_states", "load_tables", "source_key"]
 
-def source_key(data_dir: str) -> str:
-    """Short stable key of a source folder, used to keep per-source targets apart."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
+NO_DAY = -(10**6)
 
 def load_tables(spark: SparkSession, data_dir: str, names, dest_root: str) -> DataFrame:
     """Read each raw table with its declared schema and publish it as a typed table under ``dest_root``.
@@ -40,53 +31,43 @@ def cast_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _date_lit(d: dt.date) -> Column:
-    return F.lit(d.isoformat()).cast("date")
-
+def arrival_day(time: str) -> Column:
+    """The day of a column ``time`` in days since 1970; rows without a time form a day before all others."""
+    return F.coalesce(F.unix_date(F.to_date(time)), F.lit(NO_DAY)).cast("long")
 
-def _ledger_path(target: str) -> str:
-    return f"{target.rstrip('/')}_commits"
 
-
-def _committed(spark: SparkSession, target: str) -> DataFrame | None:
-    return spark.read.parquet(_ledger_path(target)) if files(spark, _ledger_path(target)) else None
+def day_states(rows: DataFrame, time: str) -> dict[int, tuple[int, int]]:
+    """For each arrival day the number of rows and a digest of them, whatever their order."""
+    digest = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2**32)))
+    found = rows.groupBy(arrival_day(time).alias("day")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    return {r.day: (r.n, r.digest) for r in found.collect()}
 
 
 def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: str,
                       batches_per_commit: int = 128) -> DataFrame:
-    """Append ``rows`` to the table at ``target`` batch by batch, at most once per batch.
-
-    A batch holds the rows of one date of the column ``time``.  Batches that the
-    ledger beside the table lists are skipped, whatever their order: a date that
-    arrives after later ones is still appended.  Several batches share one write job
-    (``batches_per_commit``), which reads only their span of ``time`` and writes a
-    folder of its own; the ledger then names that folder.  What a stopped job has
-    written is in no ledger and never read.  Rows are never deduplicated: repeated
-    input rows are appended as often as they occur.
+    """Bring the table at ``target`` up to date with ``rows``, the source as it stands now, batch by batch.
+
+    A batch holds the rows of one day of the column ``time``.  The ledger beside the
+    table has the number and a digest of each committed batch's rows.  A batch that is
+    new, or has got more rows since, is written and takes the place of what the table
+    held of that day; all others are left alone.  So no row is lost or added twice, late
+    days and late rows included.  Repeated input rows stay as often as they occur.
+
+    Several batches share one write job (``batches_per_commit``).  A table counts by its
+    newest complete version, and so does the ledger, which is written last: after a stop
+    at any point the next run takes the open batches up again.
     """
     spark = rows.sparkSession
-    keyed = cast_by_name(rows, schema).withColumn(BATCH_COLUMN, F.coalesce(F.to_date(time), _date_lit(MISSING_BATCH)))
-    dates = keyed.select(BATCH_COLUMN).distinct()
-    ledger = _committed(spark, target)
-    if ledger is not None:
-        dates = dates.join(ledger, BATCH_COLUMN, "left_anti")
-    pending = [r[0] for r in dates.orderBy(BATCH_COLUMN).collect()]
+    source = cast_by_name(rows, schema)
+    ledger = published(spark, f"{target}/ledger")
+    done = {} if ledger is None else {r.day: (r.n, r.digest) for r in ledger.collect()}
+    now = day_states(source, time)
+    pending = sorted(day for day, state in now.items() if done.get(day) != state)
     for start in range(0, len(pending), batches_per_commit):
         group = pending[start : start + batches_per_commit]
-        span = (F.col(time) >= _date_lit(group[0])) & (F.col(time) < _date_lit(group[-1] + dt.timedelta(days=1)))
-        if group[0] == MISSING_BATCH:
-            span |= F.col(time).isNull()
-        version = new_version()
-        part = keyed.where(span & F.col(BATCH_COLUMN).isin(group)).drop(BATCH_COLUMN)
-        part.hint("rebalance").write.parquet(f"{target}/{version}")
-        done = spark.createDataFrame([(d, version) for d in group], f"{BATCH_COLUMN} date, version string")
-        done.coalesce(1).write.mode("append").parquet(_ledger_path(target))
-    return read_appended(spark, target, schema)
-
-
-def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """All committed batches of the table at ``target``."""
-    ledger = _committed(spark, target)
-    versions = [] if ledger is None else [r[0] for r in ledger.select("version").distinct().collect()]
-    paths = [f"{target}/{v}" for v in versions]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        part = source.where(arrival_day(time).isin(group))
+        merge_into(part, target, lambda _: arrival_day(time), lambda: 1, lambda _: part)
+        done |= {day: now[day] for day in group}
+        states = [(day, *state) for day, state in done.items()]
+        publish(spark.createDataFrame(states, "day long, n long, digest long").coalesce(1), f"{target}/ledger")
+    return read_keyed(spark, target, schema)

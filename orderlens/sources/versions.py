@@ -11,6 +11,7 @@ import hashlib
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def published(spark: SparkSession, root: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
+def source_key(data_dir: str) -> str:
+    """Short stable key of a source folder, used to keep per-source targets apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
 def source_state(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
     """Short key of a source folder and the files that its tables have just now."""
     found = [(t, files(spark, f"{data_dir.rstrip('/')}/{t}.parquet")) for t in sorted(tables)]
@@ -63,9 +69,17 @@ def source_state(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> s
 def snapshot(
     spark: SparkSession, name: str, data_dir: str, tables: Iterable[str], build: Callable[[], DataFrame]
 ) -> DataFrame:
-    """A table derived from raw tables: written once for each state of their files, then read by all who ask."""
-    root = work_path(spark, "tables", f"{name}-{source_state(spark, data_dir, tables)}")
+    """A table derived from raw tables: written once for each state of their files, then read by all who ask.
+
+    If a refresh has brought the table up to that state, its rows are read and nothing is written.
+    """
+    state = source_state(spark, data_dir, tables)
+    root = work_path(spark, "tables", f"{name}-{state}")
     found = published(spark, root)
+    if found is None:
+        group = refresh_root(spark, data_dir)
+        commit = read_commit(spark, group)
+        found = committed(spark, group, commit, name) if commit.made_from.get(name) == state else None
     return publish(build(), root) if found is None else found
 
 
@@ -85,6 +99,13 @@ def read_buckets(spark: SparkSession, root: str, held: dict[int, tuple[str, int]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def write_buckets(rows: DataFrame, root: str, version: str, bucket: Column) -> list[int]:
+    """Write ``rows`` as parts of the keyed table at ``root``, in few files each, and return the buckets that have any."""
+    path = f"{root}/rows/{version}"
+    rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+    return [int(f[0].split("=")[1]) for f in files(rows.sparkSession, path) if f[0].startswith(f"{BUCKET}=")]
+
+
 def merge_into(
     updates: DataFrame, root: str, bucket: Callable[[int], Column], width: Callable[[], int],
     combine: Callable[[DataFrame], DataFrame],
@@ -105,8 +126,7 @@ def merge_into(
         return
     stored = read_buckets(spark, root, {b: held[b] for b in touched if b in held}, schema)
     version = new_version()
-    merged = combine(stored.unionByName(updates)).withColumn(BUCKET, bucket(size))
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/rows/{version}")
+    write_buckets(combine(stored.unionByName(updates)), root, version, bucket(size))
     held |= {b: (version, size) for b in touched}
     rows = [(b, v, w) for b, (v, w) in held.items()]
     publish(spark.createDataFrame(rows, "bucket long, version string, width long").coalesce(1), f"{root}/manifest")
@@ -126,3 +146,51 @@ def latest_of(keys: list[str], order: str) -> Callable[[DataFrame], DataFrame]:
         return rows.groupBy(*keys).agg(best).select(*[c if c in keys else F.col(f"best.{c}").alias(c) for c in rows.columns])
 
     return combine
+
+
+# --------------------------------------------------------------------------- keyed tables that change together
+
+# Day on which a row arrived, in days since 1970; no column of the tables that readers see.
+ARRIVED = "_arrived"
+COMMIT_COLUMNS = "kind string, name string, number long, version string, size long, digest long"
+
+
+@dataclass
+class Commit:
+    """What a group of keyed tables holds at one instant, and from what it was made."""
+
+    held: dict[str, dict[int, tuple[str, int]]] = field(default_factory=dict)  # by table and bucket: version and bucket width
+    applied: dict[tuple[str, int], tuple[int, int]] = field(default_factory=dict)  # by source and day: rows and their digest
+    made_from: dict[str, str] = field(default_factory=dict)  # by table: state of its source files
+
+
+def refresh_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables that are refreshed from ``data_dir`` live."""
+    return work_path(spark, "refresh", source_key(data_dir))
+
+
+def read_commit(spark: SparkSession, root: str) -> Commit:
+    """The newest complete commit of the group at ``root``; an empty one if there is none."""
+    commit, rows = Commit(), published(spark, f"{root}/commits")
+    for r in rows.collect() if rows is not None else ():
+        if r.kind == "bucket":
+            commit.held.setdefault(r.name, {})[r.number] = (r.version, r.size)
+        elif r.kind == "day":
+            commit.applied[r.name, r.number] = (r.size, r.digest)
+        else:
+            commit.made_from[r.name] = r.version
+    return commit
+
+
+def write_commit(spark: SparkSession, root: str, commit: Commit) -> None:
+    """Make ``commit`` the newest state of all tables of the group, at one instant."""
+    rows = [("bucket", t, b, v, w, None) for t, held in commit.held.items() for b, (v, w) in held.items()]
+    rows += [("day", source, day, None, n, digest) for (source, day), (n, digest) in commit.applied.items()]
+    rows += [("state", t, None, state, None, None) for t, state in commit.made_from.items()]
+    publish(spark.createDataFrame(rows, COMMIT_COLUMNS).coalesce(1), f"{root}/commits")
+
+
+def committed(spark: SparkSession, root: str, commit: Commit, table: str) -> DataFrame | None:
+    """All rows of a table of the group as of ``commit``, or None if it has none."""
+    paths = [f"{root}/{table}/rows/{version}/{BUCKET}={bucket}" for bucket, (version, _) in commit.held.get(table, {}).items()]
+    return spark.read.parquet(*paths).drop(ARRIVED) if paths else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.plans.ingest import append_delivery_reports
 from orderlens.plans.state import merge_reports, read_state
 from orderlens.session import fresh_path
-from orderlens.sources import versions
+from orderlens.sources import loads, versions
 from orderlens.sources.schemas import schema_of
 from orderlens.streaming import jobs
 from orderlens.streaming.common import read_totals, totals_writer
@@ -49,6 +49,35 @@ def test_append_takes_dates_that_arrive_late(spark):
         assert normalise(out.collect()) == normalise(src.collect())
 
 
+def test_append_takes_more_rows_of_a_committed_date(spark):
+    """A report at 09:00, then one of 18:00 the same day, then nothing new."""
+    target, src = fresh_path(spark, "test", "append"), reports(spark)
+    append_delivery_reports(src.where(F.hour("reported_at") != 10), target)
+    for _ in range(2):
+        assert normalise(append_delivery_reports(src, target).collect()) == normalise(src.collect())
+
+
+@pytest.mark.parametrize("writes", range(6))
+def test_append_goes_on_after_a_stop_at_any_write(spark, monkeypatch, writes):
+    """The run ends at one of its writes, and leaves half a table behind there."""
+    target, src = fresh_path(spark, "test", "append"), reports(spark)
+    publish, left = versions.publish, [writes]
+
+    def stop(df, root):
+        left[0] -= 1
+        if left[0] < 0:
+            df.write.parquet(f"{root}/{versions.new_version()}/_temporary/0")
+            raise KeyboardInterrupt
+        return publish(df, root)
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "publish", stop)
+        m.setattr(loads, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            append_delivery_reports(src, target, batches_per_commit=1)
+    assert normalise(append_delivery_reports(src, target, batches_per_commit=1).collect()) == normalise(src.collect())
+
+
 def test_upsert_is_order_independent(spark):
     src = reports(spark)
     one = fresh_path(spark, "test", "state")
