@@ -15,9 +15,25 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans import approx, cleaning, delivery, ingest, loyalty, marts, models, orders, quality, runs, state
+from orderlens.plans import (
+    approx,
+    cleaning,
+    delivery,
+    habits,
+    ingest,
+    kitchen,
+    loyalty,
+    marts,
+    models,
+    orders,
+    quality,
+    refresh,
+    runs,
+    state,
+    trips,
+)
 
-_MODULES = (loyalty, orders, delivery, marts, quality, cleaning, state, ingest, runs, approx, models)
+_MODULES = (loyalty, orders, delivery, marts, kitchen, trips, habits, quality, cleaning, state, ingest, refresh, runs, approx, models)
 
 
 def jobs() -> dict:

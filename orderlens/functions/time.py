@@ -58,5 +58,11 @@ def anchored_week_start(d: Column | str, anchor: dt.date = dt.date(2021, 1, 1))
     return F.date_sub(d, F.pmod(F.datediff(d, F.lit(anchor)), F.lit(7)))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The full hour at or before a zone-free timestamp, also where the session's time zone skips that hour."""
+    ts = col_of(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+
+
 def month_start(d: Column | str) -> Column:
     return F.trunc(col_of(d), "month")

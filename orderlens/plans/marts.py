@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import CANCEL_REASONS
 from orderlens.functions.time import elapsed_seconds
+from orderlens.operators.busy import busy_hours
 from orderlens.operators.cleaning import clean_deliveries
 from orderlens.operators.latest import latest_report_per_order
 from orderlens.plans.loyalty import BONUS_DISH, BONUS_MULTIPLIER, POINT_RATE, PROMO_DAYS
@@ -151,36 +152,11 @@ def order_facts(lines: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def kitchen_load_by_hour(facts: DataFrame) -> DataFrame:
-    """Orders in preparation at the start of each clock hour, those placed in it, and the most at any instant.
-
-    Each order adds one when it is placed and takes it away when it is picked up.
-    These changes are summed per hour and instant before they are put in order, so
-    an hour has at most one row a second, however many orders it sees.
-    """
-    hour = F.expr("INTERVAL 1 HOUR")
+    """Orders in preparation at the start of each clock hour, those placed in it, and the most at any instant."""
     open_ = facts.where(F.col("pickup_time") > F.col("order_time")).select(
-        "order_time", "pickup_time", F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("placed_in")
-    )
-    last = F.date_trunc("hour", F.col("pickup_time") - F.expr("INTERVAL 0.000001 SECOND")).cast("timestamp_ntz")
-    hours = open_.withColumn("hour_start", F.explode(F.sequence("placed_in", last, hour)))
-    begin = F.struct(F.greatest("order_time", "hour_start").alias("at"), F.lit(1).alias("change"))
-    end = F.struct(F.col("pickup_time").alias("at"), F.lit(-1).alias("change"))
-    ends_here = F.col("pickup_time") < F.col("hour_start") + hour
-    changes = (
-        hours.withColumn("new", (F.col("placed_in") == F.col("hour_start")).cast("int"))
-        .select("hour_start", "new", F.explode(F.when(ends_here, F.array(begin, end)).otherwise(F.array(begin))).alias("c"))
-        .groupBy("hour_start", F.col("c.at").alias("at"))
-        .agg(F.sum("c.change").alias("change"), F.sum(F.when(F.col("c.change") > 0, F.col("new")).otherwise(0)).alias("started"))
-    )
-    so_far = Window.partitionBy("hour_start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        changes.withColumn("open", F.sum("change").over(so_far))
-        .groupBy("hour_start")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("at") == F.col("hour_start"), F.col("change"))), F.lit(0)).alias("open_at_start"),
-            F.sum("started").alias("started"), F.max("open").alias("peak_open"),
-        )
+        F.col("order_time").alias("begin"), F.col("pickup_time").alias("end")
     )
+    return busy_hours(open_).select("hour_start", "open_at_start", "started", F.col("peak").alias("peak_open"))
 
 
 def customer_basket_pairs(lines: DataFrame, reports: DataFrame, items: DataFrame) -> DataFrame:

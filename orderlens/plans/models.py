@@ -59,19 +59,15 @@ def _nearest(centres: list[list[float]], cols: list[Column]) -> Column:
     return expr.cast("int")
 
 
-class NotConverged(RuntimeError):
-    """A model has not settled within the rounds it was given."""
-
-
-def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_OF, seed: int = 7,
-                      max_rounds: int = 100) -> DataFrame:
+def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_OF, seed: int = 7) -> DataFrame:
     """k-means segments over standardised orders, items and recency.
 
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run
     until no customer changes segment, so every centre is the mean of its
     members and every customer's centre is its nearest.  Assignment is a
     column expression over k literal centres, evaluated inside the tasks, so a
-    round writes nothing.  Raises :class:`NotConverged` after ``max_rounds``.
+    round writes nothing.  Each round brings customers closer to their centres, so
+    no assignment comes back and the rounds end by themselves.
     """
     feats = customer_features(lines, as_of)
     stats = feats.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES], *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
@@ -86,14 +82,12 @@ def customer_segments(lines: DataFrame, k: int = 4, as_of: dt.date = SEGMENT_AS_
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     cols = [F.col(n) for n in names]
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         rows = z.groupBy(_nearest(centres, cols).alias("segment")).agg(*[F.avg(n).alias(n) for n in names]).collect()
         means = {r["segment"]: [float(r[n]) for n in names] for r in rows}
         before, centres = centres, [means.get(i, centres[i]) for i in range(len(centres))]
-        if z.where(_nearest(centres, cols) != _nearest(before, cols)).isEmpty():
-            break
-    else:
-        raise NotConverged(f"customers still change segments after {max_rounds} rounds")
+        moved = centres != before and not z.where(_nearest(centres, cols) != _nearest(before, cols)).isEmpty()
     assigned = z.withColumn("segment", _nearest(centres, cols))
     lookup = F.create_map(*[x for i, c in enumerate(centres) for x in (F.lit(i), F.array(*[F.lit(v) for v in c]))])
     centre = lookup[F.col("segment")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import delivery, loyalty, marts, orders, quality, state
+from orderlens.plans import delivery, habits, loyalty, marts, orders, quality, state, trips
 from orderlens.plans.cleaning import clean_deliveries_job, clean_order_lines_job
 from tests.helpers import assert_same
 
@@ -72,6 +72,10 @@ CASES = {
     "courier_first_pickup_lag": (delivery.courier_first_pickup_lag_job, delivery.COURIER_FIRST_PICKUP_LAG_SQL),
     "courier_shift_load": (delivery.courier_shift_load_job, delivery.COURIER_SHIFT_LOAD_SQL),
     "courier_retention": (delivery.courier_retention_job, delivery.COURIER_RETENTION_SQL),
+    "courier_zone_load": (trips.courier_zone_load_job, trips.COURIER_ZONE_LOAD_SQL),
+    "courier_overlapping_trips": (trips.courier_overlapping_trips_job, trips.COURIER_OVERLAPPING_TRIPS_SQL),
+    "reorder_survival": (habits.reorder_survival_job, habits.REORDER_SURVIVAL_SQL),
+    "volume_anomalies": (habits.volume_anomalies_job, habits.VOLUME_ANOMALIES_SQL),
     "column_audit": (quality.column_audit_job, quality.COLUMN_AUDIT_SQL),
     "referential_check": (quality.referential_check_job, quality.REFERENTIAL_CHECK_SQL),
     "delivery_coverage_check": (quality.delivery_coverage_check_job, quality.DELIVERY_COVERAGE_CHECK_SQL),
