@@ -19,6 +19,7 @@ from orderlens.plans import (
     approx,
     cleaning,
     delivery,
+    guests,
     habits,
     ingest,
     kitchen,
@@ -33,7 +34,7 @@ from orderlens.plans import (
     trips,
 )
 
-_MODULES = (loyalty, orders, delivery, marts, kitchen, trips, habits, quality, cleaning, state, ingest, refresh, runs, approx, models)
+_MODULES = (loyalty, orders, delivery, marts, kitchen, trips, habits, guests, quality, cleaning, state, ingest, refresh, runs, approx, models)
 
 
 def jobs() -> dict:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import delivery, habits, loyalty, marts, orders, quality, state, trips
+from orderlens.plans import delivery, guests, habits, loyalty, marts, orders, quality, state, trips
 from orderlens.plans.cleaning import clean_deliveries_job, clean_order_lines_job
 from tests.helpers import assert_same
 
@@ -74,6 +74,7 @@ CASES = {
     "courier_retention": (delivery.courier_retention_job, delivery.COURIER_RETENTION_SQL),
     "courier_zone_load": (trips.courier_zone_load_job, trips.COURIER_ZONE_LOAD_SQL),
     "courier_overlapping_trips": (trips.courier_overlapping_trips_job, trips.COURIER_OVERLAPPING_TRIPS_SQL),
+    "membership_effect": (guests.membership_effect_job, guests.MEMBERSHIP_EFFECT_SQL),
     "reorder_survival": (habits.reorder_survival_job, habits.REORDER_SURVIVAL_SQL),
     "volume_anomalies": (habits.volume_anomalies_job, habits.VOLUME_ANOMALIES_SQL),
     "column_audit": (quality.column_audit_job, quality.COLUMN_AUDIT_SQL),
