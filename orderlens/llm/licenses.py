@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,19 +218,51 @@ def phrase_starts(line: bytes, phrase: bytes) -> list[int]:
     return starts
 
 
+class Covered:
+    """Stretches of words by their first word, to ask whether one of another label reaches over a given stretch.
+
+    Place i of the tree answers for the stretches that start at some of the places up to i:
+    the farthest end with its label, and the farthest end under any other label.
+    """
+
+    def __init__(self, places: int):
+        self.reach: list[tuple[int, str | None, int]] = [(-1, None, -1)] * (places + 1)
+
+    def add(self, place: int, end: int, label: str) -> None:
+        while place < len(self.reach):
+            far, own, other = self.reach[place]
+            if label == own:
+                self.reach[place] = max(far, end), own, other
+            elif end > far:
+                self.reach[place] = end, label, far
+            else:
+                self.reach[place] = far, own, max(other, end)
+            place += place & -place
+
+    def holds(self, place: int, end: int, label: str) -> bool:
+        while place > 0:
+            far, own, other = self.reach[place]
+            if (other if own == label else far) >= end:
+                return True
+            place -= place & -place
+        return False
+
+
 def detect(line: bytes, words: list[bytes]) -> list[Detection]:
     """Detections of all rules whose keyword occurs, without those that lie inside a stronger one."""
     gates = rules_by_keyword()
-    found = []
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+    found = set()
     for keyword in gates.keys() & set(words):
         for r in gates[keyword]:
-            for m in r.pattern.finditer(line):
-                start = line.count(b" ", 0, m.start()) - 1
-                found.append(Detection(r.label, start, start + m.group().count(b" ") + 1, r.priority))
-    found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
-    kept: list[Detection] = []
-    for d in found:
-        if not any(k.start <= d.start and d.end <= k.end and k.label != d.label or k == d for k in kept):
+            spans = np.array([m.span() for m in r.pattern.finditer(line)], np.int64).reshape(-1, 2)
+            starts, ends = (np.searchsorted(blanks, spans) - [1, 0]).T.tolist()
+            found.update(Detection(r.label, start, end, r.priority) for start, end in zip(starts, ends))
+    place = {start: i + 1 for i, start in enumerate(sorted({d.start for d in found}))}
+    covered, kept = Covered(len(place)), []
+    for d in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label)):
+        if not covered.holds(place[d.start], d.end, d.label):
+            covered.add(place[d.start], d.end, d.label)
             kept.append(d)
     return kept
 

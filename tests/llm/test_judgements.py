@@ -1,9 +1,12 @@
 """License scans, quality rules and URL verdicts."""
 
+import random
 import re
+import time
 from re import _parser
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm import licenses, text_quality, url_filter
 
@@ -75,6 +78,38 @@ def test_keywords_are_in_all_that_rules_match():
             assert r.keyword.decode() in text.split(), r
 
 
+def test_stronger_detections_hide_those_inside():
+    """Against a comparison of all pairs, on texts made up from many overlapping mentions."""
+    pick = random.Random(6)
+    parts = ["gpl", "gnu general public license", "version 2", "or later", "mit license", "cc by", "sa 4.0", "apache 2.0", "spdx license identifier mit", "x"]
+    for _ in range(60):
+        words = " ".join(pick.choices(parts, k=30)).encode().translate(licenses.TO_WORDS).split()
+        line = b" " + b" ".join(words) + b" "
+        found = set()
+        for r in licenses.rules():
+            for m in r.pattern.finditer(line) if r.keyword in words else ():
+                start = line[: m.start()].count(b" ") - 1
+                found.add(licenses.Detection(r.label, start, start + m.group().count(b" ") + 1, r.priority))
+        kept = []
+        for d in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label)):
+            if not any(k.start <= d.start and d.end <= k.end and k.label != d.label for k in kept):
+                kept.append(d)
+        assert licenses.detect(line, words) == kept
+
+
+def test_license_table(spark):
+    """Odd rows, and a text with a hundred thousand mentions."""
+    rows = [(1, None, 1), (1, None, 1), (2, "", 1), (None, "GPL-3.0", 1), (3, "plain \n words", 1), (4, "MIT license, gpl 2 " * 50_000, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, labels int")
+    started = time.monotonic()
+    found = docs.select("doc_id", "labels", licenses.scan(F.col("text")).alias("found")).collect()
+    assert time.monotonic() - started < 60
+    assert sorted(((r.doc_id, r.found.n_words, r.found.n_base, r.found.labels) for r in found), key=repr) == sorted([
+        (1, 0, 0, []), (1, 0, 0, []), (2, 0, 0, []), (None, 3, 0, ["gpl-3"]), (3, 2, 0, []), (4, 200_000, 50_000, ["gpl-2", "mit"]),
+    ], key=repr)
+    assert docs.limit(0).select(licenses.scan(F.col("text"))).collect() == []
+
+
 def test_hundreds_of_rules():
     assert len(licenses.rules()) > 300
 
