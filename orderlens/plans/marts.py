@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,36 +74,30 @@ def dish_recommendations(purchases: DataFrame, dishes: int = 3) -> DataFrame:
     """For each customer the dishes not bought yet that fit best to those bought.
 
     Two dishes are as similar as their buyers: those of both over the geometric mean
-    of those of each.  The menu is short, so the table of pairs is too, and a
-    customer has at most one row for each dish in any step.
+    of those of each.  The menu is short, so this table goes to all tasks, and a customer's
+    scores are worked out in the row that holds the dishes bought.
     """
     bought = purchases.select("customer_id", "product_name").distinct()
     sets = bought.groupBy("customer_id").agg(F.collect_set("product_name").alias("own"))
     pairs = sets.select(F.explode("own").alias("p"), "own").select("p", F.explode("own").alias("q")).groupBy("p", "q").count()
-    buyers = pairs.where("p = q").select(F.col("p").alias("dish"), F.col("count").alias("n"))
-    similar = (
-        pairs.where("p <> q")
-        .join(buyers.withColumnsRenamed({"dish": "p", "n": "n_p"}), "p")
-        .join(buyers.withColumnsRenamed({"dish": "q", "n": "n_q"}), "q")
-        .select(F.col("p").alias("product_name"), "q", (F.col("count") / F.sqrt(F.col("n_p") * F.col("n_q"))).alias("likeness"))
-    )
-    dish_names = F.col("q").alias("product_name")
-    scores = (
-        bought.join(similar, "product_name")
-        .groupBy("customer_id", "q")
-        .agg(F.round(F.sum("likeness"), 6).alias("score"))
-        .join(bought.select("customer_id", F.col("product_name").alias("q")), ["customer_id", "q"], "left_anti")
-    )
+    both = {(r.p, r.q): r["count"] for r in pairs.collect()}
+    menu = sorted(p for p, q in both if p == q)
+    likeness = [[both.get((p, q), 0) / math.sqrt(both[p, p] * both[q, q]) for q in menu] for p in menu]
+    names = F.array(*[F.lit(d) for d in menu]).cast("array<string>")
+    similar = F.array(*[F.array(*[F.lit(x) for x in row]) for row in likeness]).cast("array<array<double>>")
+    numbered = sets.select("customer_id", F.transform("own", lambda d: F.array_position(names, d).cast("int") - 1).alias("own"))
+
+    def fit(q: Column) -> Column:
+        total = F.aggregate("own", F.lit(0.0), lambda sum_, p: sum_ + F.get(F.get(similar, p), q))
+        return F.struct((-F.round(total, 6)).alias("score"), q.alias("q"))
+
     # Dishes that share no buyer with any of the customer's own score 0 and can still fill a place.
-    menu = F.array(*[F.lit(r.dish) for r in buyers.select("dish").collect()]).cast("array<string>")
-    rest = (
-        sets.select("customer_id", F.explode(F.array_except(menu, "own")).alias("q"))
-        .join(scores, ["customer_id", "q"], "left")
-        .fillna(0.0, ["score"])
+    others = F.array_except(F.array(*[F.lit(i) for i in range(len(menu))]).cast("array<int>"), "own")
+    best = F.slice(F.sort_array(F.transform(others, fit)), 1, dishes)
+    return numbered.select("customer_id", F.posexplode(best).alias("position", "best")).select(
+        "customer_id", (F.col("position") + 1).alias("position"), F.get(names, F.col("best.q")).alias("product_name"),
+        F.abs("best.score").alias("score"),
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("q"))
-    ranked = rest.withColumn("position", F.row_number().over(best)).where(F.col("position") <= dishes)
-    return ranked.select("customer_id", F.col("position").cast("int").alias("position"), dish_names, "score")
 
 
 def member_statements(purchases: DataFrame, members: DataFrame) -> DataFrame:
