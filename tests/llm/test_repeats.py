@@ -136,6 +136,29 @@ def test_lines(spark):
     assert any(row[2] for row in expected)
 
 
+def test_lines_that_repeat_nowhere_leave_no_fingerprint(spark):
+    # Windows overlap, so that a line is often the smallest of several; it still stands in one place only.
+    rows = [(i, "\n".join(f"line {i} {k}" for k in range(200))) for i in range(50)]
+    selected = line_dedup.selected_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert selected.count() > 1000
+    assert line_dedup.repeated_fingerprints(selected).count() == 0
+
+
+def test_columns_named_like_those_of_the_join(spark):
+    names = ["doc", "gone", "lines", "digest", "id", "place", "salt"]
+    rows = [(1, "a\nb\nc", *names), (2, "a\nb\nc\nd", *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert (found[1].text, found[2].text) == ("a\nb\nc", "d")
+    assert [found[2][name] for name in names] == names
+
+
+def test_different_texts_with_one_id(spark):
+    rows = [(1, "a\nb\nc\nx"), (1, "y\na\nb\nc"), (1, "y\na\nb\nc")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found) in (["a\nb\nc\nx", "y", "y"], ["x", "y\na\nb\nc", "y\na\nb\nc"])
+
+
 def test_lines_of_odd_rows(spark):
     rows = [(1, None), (1, "a\nb\nc"), (2, "x\na\n\nb\nc\ny"), (3, ""), (3, ""), (None, "a\nb\nc"), (4, "a\n" * 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'kept' AS digest", "9 AS n_lines")
