@@ -27,16 +27,21 @@ MIN_WORDS = 50
 SALTS = 8
 
 
+def long_enough(lines: list[Column]) -> Column:
+    return F.lit(len(lines) >= MIN_LINES) | (reduce(add, [x["words"] for x in lines], F.lit(0)) >= MIN_WORDS)
+
+
 def window(before: int, after: int) -> Column:
-    """The window from ``before`` lines above to ``after`` below, or NULL if it is too short or has another fingerprint."""
+    """The window from ``before`` lines above to ``after`` below, or NULL if it is none or has another fingerprint."""
     lines = [F.col(f"line{n}") for n in range(-before, after + 1)]
     own = F.col("line0")["hash"]
     # Of equal lines the last one is selected.
     smallest = [x["hash"] >= own for x in lines[:before]] + [x["hash"] > own for x in lines[before + 1 :]]
-    enough = F.lit(True) if len(lines) == MIN_LINES else reduce(add, [x["words"] for x in lines]) >= MIN_WORDS
+    # Two shorter windows may cover the same lines, and then match wherever this one does.
+    needed = long_enough(lines) & ~(long_enough(lines[1:]) & long_enough(lines[:-1]))
     content = F.xxhash64(*[x["hash"] for x in lines])
     found = F.struct(lines[0]["at"].alias("first"), lines[-1]["at"].alias("last"), content.alias("content"))
-    return F.when(reduce(and_, smallest, enough), found)
+    return F.when(reduce(and_, smallest, needed), found)
 
 
 def selected_lines(docs: DataFrame) -> DataFrame:
