@@ -1,4 +1,4 @@
-"""Previous event per key without gathering a key's whole history in one task."""
+"""Previous events and running totals per key without gathering a key's whole history in one task."""
 
 from __future__ import annotations
 
@@ -36,3 +36,27 @@ def with_previous(events: DataFrame, key: str, time: str, tiebreak: Sequence[str
         .withColumn(out, F.coalesce("_prev_in", "_prev_slice_last"))
         .drop("_slice", "_prev_in", "_prev_slice_last")
     )
+
+
+def with_totals_so_far(events: DataFrame, key: str, time: str, tiebreak: Sequence[str], sums: Sequence[str],
+                       latest: Sequence[str] = (), bucket: str = "day") -> DataFrame:
+    """Replace each column of ``sums`` by its sum, and of ``latest`` by its maximum, over the key's events up to this one.
+
+    Events are ordered by ``time`` then ``tiebreak``.  As in :func:`with_previous`, a
+    window sees one ``bucket``-long slice of a key, and a second one the totals of the
+    slices before it.  A sum without values is 0; rows with a NULL time are not expected.
+    """
+    totals = [*[(c, F.sum) for c in sums], *[(c, F.max) for c in latest]]
+    sliced = events.withColumn("_slice", F.date_trunc(bucket, time))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(key, "_slice").orderBy(time, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    slices = (
+        sliced.groupBy(key, "_slice")
+        .agg(*[total(c).alias(f"_{c}") for c, total in totals])
+        .select(key, "_slice", *[total(f"_{c}").over(before).alias(f"_before_{c}") for c, total in totals])
+    )
+    local = sliced.withColumns({c: total(c).over(so_far) for c, total in totals})
+    none = F.lit(0)
+    whole = {c: F.coalesce(c, none) + F.coalesce(f"_before_{c}", none) for c in sums}
+    whole |= {c: F.greatest(c, f"_before_{c}") for c in latest}
+    return null_safe_join(local, slices, [key, "_slice"]).withColumns(whole).select(*events.columns)

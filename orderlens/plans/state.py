@@ -11,6 +11,8 @@ these are read and written anew.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,19 @@ def range_width(reports: DataFrame, orders: int = ORDERS_PER_RANGE) -> int:
 
 
 def merge_reports(
-    spark: SparkSession, state_path: str, reports: DataFrame, orders_per_range: int = ORDERS_PER_RANGE
+    spark: SparkSession, state_path: str, reports: DataFrame, orders_per_range: int = ORDERS_PER_RANGE,
+    combine: Callable[[DataFrame], DataFrame] = latest_report_per_order,
 ) -> DataFrame:
-    """Upsert ``reports`` into the state table at ``state_path`` and return the new state."""
+    """Upsert ``reports`` into the state table at ``state_path`` and return the new state.
+
+    ``combine`` picks the reports to keep.  Ranges in which these stay the same are not written.
+    """
 
     def bucket(width: int) -> Column:
         return F.floor(F.col("order_id") / F.lit(width)).cast("long")
 
     updates = reports.select(*schema_of("delivery_reports").fieldNames()).where(F.col("order_id").isNotNull())
-    merge_into(updates, state_path, bucket, lambda: range_width(updates, orders_per_range), latest_report_per_order)
+    merge_into(updates, state_path, bucket, lambda: range_width(updates, orders_per_range), combine, skip_unchanged=True)
     return read_state(spark, state_path)
 
 

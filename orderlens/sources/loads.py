@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.tables import read_table
-from orderlens.sources.versions import merge_into, publish, published, read_keyed, source_key
+from orderlens.sources.versions import merge_into, part_states, publish, published, read_keyed, source_key
 
 __all__ = ["append_in_batches", "arrival_day", "cast_by_name", "day_states", "load_tables", "source_key"]
 
@@ -38,9 +38,7 @@ def arrival_day(time: str) -> Column:
 
 def day_states(rows: DataFrame, time: str) -> dict[int, tuple[int, int]]:
     """For each arrival day the number of rows and a digest of them, whatever their order."""
-    digest = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2**32)))
-    found = rows.groupBy(arrival_day(time).alias("day")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
-    return {r.day: (r.n, r.digest) for r in found.collect()}
+    return part_states(rows, arrival_day(time))
 
 
 def append_in_batches(rows: DataFrame, target: str, schema: StructType, time: str,

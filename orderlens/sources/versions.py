@@ -106,9 +106,16 @@ def write_buckets(rows: DataFrame, root: str, version: str, bucket: Column) -> l
     return [int(f[0].split("=")[1]) for f in files(rows.sparkSession, path) if f[0].startswith(f"{BUCKET}=")]
 
 
+def part_states(rows: DataFrame, part: Column) -> dict[int, tuple[int, int]]:
+    """For each ``part`` the number of its rows and a digest of them, whatever their order."""
+    digest = F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2**32)))
+    found = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    return {r.part: (r.n, r.digest) for r in found.collect()}
+
+
 def merge_into(
     updates: DataFrame, root: str, bucket: Callable[[int], Column], width: Callable[[], int],
-    combine: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame], skip_unchanged: bool = False,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``root``.
 
@@ -117,6 +124,9 @@ def merge_into(
     put through ``combine`` together with them and written anew, in few files each.
     The manifest that names the current version of every bucket is written last: a
     merge that stops before leaves the table unchanged.  One job merges at a time.
+
+    With ``skip_unchanged`` the merged rows are compared with the stored ones first, and
+    buckets in which they are the same stay as they are.  That pays if updates often repeat.
     """
     spark, schema = updates.sparkSession, updates.schema
     held = buckets(spark, root)
@@ -125,8 +135,15 @@ def merge_into(
     if not touched:
         return
     stored = read_buckets(spark, root, {b: held[b] for b in touched if b in held}, schema)
+    merged = combine(stored.unionByName(updates))
+    if skip_unchanged and any(b in held for b in touched):
+        before, after = part_states(stored, bucket(size)), part_states(merged.select(*stored.columns), bucket(size))
+        touched = [b for b in touched if before.get(b) != after.get(b)]
+        if not touched:
+            return
+        merged = merged.where(bucket(size).isin(touched))
     version = new_version()
-    write_buckets(combine(stored.unionByName(updates)), root, version, bucket(size))
+    write_buckets(merged, root, version, bucket(size))
     held |= {b: (version, size) for b in touched}
     rows = [(b, v, w) for b, (v, w) in held.items()]
     publish(spark.createDataFrame(rows, "bucket long, version string, width long").coalesce(1), f"{root}/manifest")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.plans import delivery, guests, habits, loyalty, marts, orders, quality, state, trips
+from orderlens.plans import books, delivery, guests, habits, history, loyalty, marts, orders, quality, state, trips
 from orderlens.plans.cleaning import clean_deliveries_job, clean_order_lines_job
 from tests.helpers import assert_same
 
@@ -82,6 +82,9 @@ CASES = {
     "delivery_coverage_check": (quality.delivery_coverage_check_job, quality.DELIVERY_COVERAGE_CHECK_SQL),
     "clean_order_lines": (clean_order_lines_job, delivery.CLEAN_ORDER_LINES_SQL),
     "clean_deliveries": (clean_deliveries_job, delivery.CLEAN_DELIVERIES_SQL),
+    "delivery_state_history": (history.delivery_state_history_job, history.DELIVERY_STATE_HISTORY_SQL),
+    "customer_history_at_order": (history.customer_history_at_order_job, history.CUSTOMER_HISTORY_AT_ORDER_SQL),
+    "month_close": (books.month_close_run_job, books.MONTH_CLOSE_SQL),
     "delivery_status_upsert": (state.delivery_status_upsert_job, state.DELIVERY_STATUS_UPSERT_SQL),
 }
 
