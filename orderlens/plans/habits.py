@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.time import elapsed_seconds, hour_start
 from orderlens.operators.timeline import with_previous
 from orderlens.plans.marts import clean_purchases_job, order_facts_job
-from orderlens.session import checkpoint_root
+from orderlens.session import fresh_path
 
 DAY_SECONDS = 86_400
 # Share of all customers that follow a sequence worth telling, in percent.
 FOLLOWED_PERCENT = 30
 # Distances from the usual number of orders, in usual distances, from which on an hour stands out.
 UNUSUAL = 5
+# Purchases that are laid out by visit and dish at a time.
+PURCHASES_AT_ONCE = 100_000
 
 
 def reorder_survival(facts: DataFrame) -> DataFrame:
@@ -75,35 +79,86 @@ def dish_sequences(purchases: DataFrame, percent: float = FOLLOWED_PERCENT) -> D
     """Lists of dishes that at least ``percent`` of all customers bought one after another, on different days.
 
     Sequences grow by a dish at a time.  All parts of one that enough customers follow are
-    followed by as many, so only pairs that overlap in all but a dish are joined and counted.  Of a customer's ways to
-    follow a sequence the one that ends first is kept: whatever can come later comes after it too.
+    followed by as many, so only pairs that overlap in all but a dish are joined and counted.
+    Each customer is one row that holds all purchases, and is read once for each length: what is
+    shuffled then are counts.  How many sequences there are depends on habits, not on customers.
     """
-    checkpoint_root(purchases.sparkSession)
-    bought = (
-        purchases.where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", F.col("product_name").alias("dish")).agg(F.sort_array(F.collect_set("order_date")).alias("dates"))
-    )
-    least = bought.select("customer_id").distinct().count() * percent / 100
-
-    def followed(rows: DataFrame) -> DataFrame:
-        """The rows of sequences that enough customers follow."""
-        often = rows.groupBy("dishes").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-        return rows.join(often, "dishes").checkpoint()
-
-    grown = followed(bought.select("customer_id", F.array("dish").alias("dishes"), F.get("dates", F.lit(0)).alias("end")))
-    usual = bought.join(grown.select(F.get("dishes", F.lit(0)).alias("dish")).distinct(), "dish", "left_semi").checkpoint()
-    found = [grown.select("dishes", "customers").limit(0)]
-    while not grown.isEmpty():
-        begun = grown.select("dishes").distinct()
-        rest = begun.select("dishes", F.expr("slice(dishes, 2, size(dishes))").alias("shared"))
-        ends = begun.select(F.expr("slice(dishes, 1, size(dishes) - 1)").alias("shared"), F.element_at("dishes", -1).alias("dish"))
-        later = F.array_min(F.filter("dates", lambda d: d > F.col("end")))
-        longer = grown.drop("customers").join(rest.join(ends, "shared"), "dishes").join(usual, ["customer_id", "dish"]).select(
-            "customer_id", F.concat("dishes", F.array("dish")).alias("dishes"), later.alias("end")
-        )
-        grown = followed(longer.where(F.col("end").isNotNull()))
-        found.append(grown.select("dishes", "customers").distinct())
-    return reduce(DataFrame.unionAll, found)
+    spark = purchases.sparkSession
+    dated = purchases.where(F.col("order_date").isNotNull())
+    customers = dated.select("customer_id").distinct().count()
+    buyers = dated.groupBy(F.col("product_name").alias("dish")).agg(F.count_distinct("customer_id").alias("customers"))
+    usual = buyers.where(F.col("dish").isNotNull() & (F.col("customers") * 100 >= customers * F.lit(percent))).select("dish")
+    menu = sorted(r.dish for r in usual.collect())
+    numbers = spark.createDataFrame([(dish, n) for n, dish in enumerate(menu)], "product_name string, number int")
+    code = F.unix_date("order_date").cast("long") * len(menu) + F.col("number")
+    path = fresh_path(spark, "scratch", "bought")
+    dated.where(F.col("customer_id").isNotNull()).join(F.broadcast(numbers), "product_name").groupBy("customer_id").agg(
+        F.sort_array(F.collect_set(code)).alias("bought")
+    ).select("bought").write.parquet(path)
+    bought = spark.read.schema("bought array<bigint>").parquet(path)
+
+    found: list[tuple[list[str], int]] = []
+    longer = [(a, b) for a in range(len(menu)) for b in range(len(menu))]
+    while longer:
+        counted = [(longer[r.nth], r.customers) for r in followers(bought, longer, len(menu)).orderBy("nth").collect()]
+        often = [dishes for dishes, n in counted if n * 100 >= customers * percent]
+        found += [([menu[d] for d in dishes], n) for dishes, n in counted if n * 100 >= customers * percent]
+        ends: dict[tuple[int, ...], list[int]] = {}
+        for dishes in often:
+            ends.setdefault(dishes[:-1], []).append(dishes[-1])
+        longer = [(*dishes, last) for dishes in often for last in ends.get(dishes[1:], ())]
+    return spark.createDataFrame(found, "dishes array<string>, customers bigint")
+
+
+def followers(bought: DataFrame, sequences: list[tuple[int, ...]], menu: int) -> DataFrame:
+    """``nth`` and ``customers``: how many rows of ``bought`` follow each of ``sequences``, which are in ascending order.
+
+    ``bought`` has an ascending array of day * ``menu`` + dish for each customer.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(sequences), np.int64)
+        for batch in batches:
+            column = batch.column(0)
+            codes, edges = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
+            cuts = np.unique(np.append(np.searchsorted(edges, np.arange(0, len(codes), PURCHASES_AT_ONCE)), len(edges) - 1))
+            for low, high in zip(cuts, cuts[1:]):
+                part = codes[edges[low] : edges[high]]
+                starts, after = next_visits(part, edges[low:high] - edges[low], menu)
+                # Of a customer's ways to follow a sequence the one that ends first counts: whatever can come later comes after it too.
+                reached, last = [starts], ()
+                for n, dishes in enumerate(sequences):
+                    same = next(i for i in range(len(dishes)) if dishes[: i + 1] != last[: i + 1])
+                    del reached[same + 1 :]
+                    for dish in dishes[same:]:
+                        reached.append(after[dish][reached[-1]])
+                    counts[n] += np.count_nonzero(reached[-1] < after.shape[1] - 1)
+                    last = dishes
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sequences))), pa.array(counts)], ["nth", "customers"])
+
+    return bought.mapInArrow(count, "nth bigint, customers bigint").groupBy("nth").agg(F.sum("customers").alias("customers"))
+
+
+def next_visits(codes: np.ndarray, firsts: np.ndarray, menu: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each customer starts, and for each dish and visit the customer's next visit with that dish.
+
+    Visits are numbered through all customers, each of whom has an empty one to start from.
+    The number behind the last visit stands for none.
+    """
+    days, dishes = np.divmod(codes, menu)
+    new_customer = np.zeros(len(codes), bool)
+    new_customer[firsts] = True
+    new_visit = new_customer.copy()
+    new_visit[1:] |= days[1:] != days[:-1]
+    visit = np.cumsum(new_visit) + np.cumsum(new_customer) - 1
+    starts = visit[firsts] - 1
+    none = int(visit[-1]) + 1
+    after = np.full((menu, none + 1), none, np.int32)
+    after[dishes, visit - 1] = visit
+    after = np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1]
+    ends = np.repeat(np.append(starts[1:], none), np.diff(np.append(starts, none)))
+    after[:, :none][after[:, :none] >= ends] = none
+    return starts, after
 
 
 # --------------------------------------------------------------------------- jobs over the raw tables

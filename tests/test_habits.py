@@ -4,11 +4,14 @@ import datetime as dt
 import itertools
 import random
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.plans import habits, kitchen, marts, trips
-from orderlens.session import fresh_path
+from orderlens.session import checkpoint_root, fresh_path
 from orderlens.sources.schemas import schema_of
 from orderlens.streaming import jobs
 from tests.seed import ts
@@ -49,6 +52,18 @@ def test_sequences_match_a_search_over_all(spark):
     assert max(map(len, expected)) > 2
 
 
+def test_sequences_take_no_room_by_customer(spark):
+    """What is kept on disk are purchases, not the many sequences that each customer follows."""
+    def kept():
+        return sum(f.stat().st_size for f in Path(urlparse(checkpoint_root(spark)).path).rglob("*") if f.is_file())
+
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("customer_id"), F.explode(F.sequence(F.lit(0), F.lit(5))).alias("n"))
+    purchases = rows.select("customer_id", F.date_add(F.lit(DAY), F.col("n")).alias("order_date"), F.col("n").cast("string").alias("product_name"))
+    before = kept()
+    assert {r.customers for r in habits.dish_sequences(purchases).collect()} == {3000}
+    assert kept() - before < 500_000
+
+
 def test_waits_of_open_customers_count(spark):
     """Ended waits of 1, 1 and 3 days, and an open one of 2."""
     times = [(1, 5), (1, 6), (1, 9), (2, 6), (2, 7)]
