@@ -3,20 +3,22 @@
 Fixed rules reject texts that are too short or mostly repeat themselves.  Odd
 texts that no single rule names are found by an isolation forest: random splits
 of the rule statistics separate an unusual document from the rest after a few
-steps, so a short path marks an anomaly.  How short is learnt from documents with
-a quality label.
+steps, so a short path marks an anomaly.  How short is learnt from all documents with
+a quality label, and so is how many rows end at each leaf.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.components import written
+
 WORD_BREAKS = "\t\n\v\f\r "
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -27,14 +29,15 @@ RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Counts that only the forest reads.
 TRAITS = ["n_upper", "n_marks", "n_top_word", "n_lone_marks", "n_lines"]
 
-# Labelled documents that the forest is fitted on, per label, and the rows of one tree.
-TRAINING_ROWS = 4000
+# The forest's trees, and the rows that the splits of one tree separate.
 TREES = 150
 TREE_ROWS = 256
 # Of a tree's rows, the part taken from documents labelled bad: few, so that they are isolated early.
 BAD_SHARE = 0.08
 # Cost of rejecting a good document, in bad ones kept.
 GOOD_LOSS = 25.0
+# Thresholds that are compared, evenly spread over all scores.
+CUTS = 10_000
 
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = b"!?;:()[]{}\"'/\\=+-_~^`@"
@@ -107,25 +110,35 @@ def statistics(counts: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    """Trees of random splits; :meth:`score` is near 1 for rows that few splits isolate, below 0.5 for usual ones."""
+    """Trees of random splits; :meth:`score` is near 1 for rows that few splits isolate, below 0.5 for usual ones.
+
+    A tree splits few rows, other ones each time if there are enough.  :meth:`weigh` then tells it
+    how all rows spread over its leaves.
+    """
 
     def __init__(self, good: np.ndarray, bad: np.ndarray, seed: int = 7):
         random = np.random.default_rng(seed)
         n_bad = min(len(bad), round(TREE_ROWS * BAD_SHARE))
         n_good = min(len(good), TREE_ROWS - n_bad)
-        self.usual = self.mean_depth(n_good + n_bad)
+        self.parts = n_good, n_bad
+        self.usual = float(self.mean_depth(n_good + n_bad))
         self.trees = []
-        for _ in range(TREES if n_good + n_bad > 1 else 0):
-            rows = np.vstack([
-                good[random.choice(len(good), n_good, replace=False)],
-                bad[random.choice(len(bad), n_bad, replace=False)],
-            ]) if n_bad and n_good else (good if n_good else bad)[:TREE_ROWS]
+        good, bad = random.permutation(good), random.permutation(bad)
+        for tree in range(TREES if n_good + n_bad > 1 else 0):
+            rows = np.vstack([self._own(part, n, tree, random) for part, n in ((good, n_good), (bad, n_bad)) if n])
             self.trees.append(self._grow(rows, random))
 
     @staticmethod
-    def mean_depth(n: int) -> float:
+    def _own(rows: np.ndarray, n: int, tree: int, random: np.random.Generator) -> np.ndarray:
+        """``n`` rows for one tree, none of which another tree has if they suffice."""
+        return rows[tree * n : (tree + 1) * n] if TREES * n <= len(rows) else rows[random.choice(len(rows), n, replace=False)]
+
+    @staticmethod
+    def mean_depth(n: np.ndarray | float) -> np.ndarray:
         """Mean depth at which a search for a missing key ends in a random tree of ``n`` rows."""
-        return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
+        n = np.asarray(n, float)
+        many = np.maximum(n, 2)
+        return np.where(n <= 2, np.maximum(n - 1, 0), np.maximum(2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many, 1))
 
     def _grow(self, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
         """Arrays by node: feature (-1 for a leaf), split value, left child (the right one follows), depth."""
@@ -137,7 +150,7 @@ class IsolationForest:
             low, high = part.min(0), part.max(0)
             wide = np.flatnonzero(high > low)
             if level >= most or not len(wide):
-                depth[node] = level + self.mean_depth(len(part))
+                depth[node] = level + float(self.mean_depth(len(part)))
                 continue
             f = int(random.choice(wide))
             cut = random.uniform(low[f], high[f])
@@ -148,35 +161,52 @@ class IsolationForest:
                 feature.append(-1), value.append(0.0), child.append(0), depth.append(0.0)
         return np.array(feature), np.array(value), np.array(child), np.array(depth)
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        if not self.trees or not len(rows):
-            return np.zeros(len(rows))
-        total = np.zeros(len(rows))
-        for feature, value, child, depth in self.trees:
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaf that every row ends at."""
+        for feature, value, child, _ in self.trees:
             at = np.zeros(len(rows), np.int64)
             while (open_ := feature[at] >= 0).any():
                 i = np.flatnonzero(open_)
                 node = at[i]
                 at[i] = child[node] + (rows[i, feature[node]] > value[node])
+            yield at
+
+    def weigh(self, reached: list[np.ndarray]) -> None:
+        """Correct the depth of each leaf by how many of all good and bad rows end there: for each tree, counts by quality and node."""
+        for tree, counts in enumerate(reached):
+            feature, value, child, depth = self.trees[tree]
+            level = np.zeros(len(feature))
+            for node in np.flatnonzero(feature >= 0):  # children come after their parent
+                level[child[node] : child[node] + 2] = level[node] + 1
+            total = counts.sum(1)
+            rows = sum(n * counts[q] / max(total[q], 1) for q, n in ((1, self.parts[0]), (0, self.parts[1])))
+            self.trees[tree] = feature, value, child, np.where(feature < 0, level + self.mean_depth(rows), 0)
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        if not self.trees or not len(rows):
+            return np.zeros(len(rows))
+        total = np.zeros(len(rows))
+        for (*_, depth), at in zip(self.trees, self.leaves(rows)):
             total += depth[at]
         return 2 ** (-total / len(self.trees) / self.usual)
 
 
 def calibrate(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score from which rows are rejected, at the least cost over both groups of labelled scores.
+    """The score from which rows are rejected, at the least cost over both groups, counted by :data:`CUTS` steps of their score.
 
     Rejecting all good rows costs :data:`GOOD_LOSS` times as much as keeping all
     bad ones.  Without bad rows nothing is rejected.
     """
-    if not len(bad):
+    if not bad.sum():
         return float("inf")
-    cuts = np.unique(np.concatenate([bad, good]))
-    lost = (1 - np.searchsorted(np.sort(good), cuts) / max(len(good), 1)) * GOOD_LOSS * bool(len(good))
-    kept = np.searchsorted(np.sort(bad), cuts) / len(bad)
-    best = int(np.argmin(lost + kept))
-    if lost[best] + kept[best] >= 1:
+    below = [np.append(0, np.cumsum(counts)) / max(counts.sum(), 1) for counts in (good, bad)]
+    cost = (1 - below[0]) * GOOD_LOSS * bool(good.sum()) + below[1]
+    best = int(np.argmin(cost))
+    if cost[best] >= 1:
         return float("inf")
-    return float(cuts[best] + cuts[best - 1]) / 2 if best else float(cuts[0])
+    worse = np.flatnonzero(cost[best:] > cost[best])
+    last = best + int(worse[0]) - 1 if len(worse) else best
+    return (best + last) / 2 / CUTS
 
 
 COUNTS_SCHEMA = ", ".join(f"{c} long" for c in [*RULES, *TRAITS])
@@ -186,37 +216,56 @@ def counts_of(texts: pd.Series) -> np.ndarray:
     return np.array([text_counts(t) for t in texts], np.int64).reshape(len(texts), len(RULES) + len(TRAITS))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[IsolationForest, float]:
-    """Fit the forest and its threshold on at most ``rows`` labelled documents of each quality.
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float]:
+    """Fit the forest and its threshold on all labelled documents.
 
-    The documents are taken in the order of a hash of their id, so the choice is
-    random and the same in every run.  ``labels`` holds doc_id and quality, 1 for
+    Each tree gets its splits from few documents, taken in the order of a hash of their id, so
+    the choice is random and the same in every run.  What its leaves count for, and the
+    threshold, come from every labelled document.  ``labels`` holds doc_id and quality, 1 for
     good and 0 for bad; rows with NULL in either are left out.
     """
-    usable = labels.select("doc_id", "quality").dropna().distinct()
-    chosen = [
-        usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for q in (0, 1)
-    ]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
+    names = [*RULES, *TRAITS]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = pd.DataFrame(counts_of(batch["text"]), columns=[*RULES, *TRAITS])
-            out["quality"] = batch["quality"].astype("int64")
-            out["doc_id"] = batch["doc_id"]
-            yield out
-
-    found = (
-        sample.mapInPandas(count, f"{COUNTS_SCHEMA}, quality long, doc_id {dict(docs.dtypes)['doc_id']}")
-        .toPandas()
-        .sort_values(["doc_id", *RULES, *TRAITS])
-    )
-    stats = statistics(found[[*RULES, *TRAITS]].to_numpy())
-    long_enough = (found["n_words"] >= MIN_WORDS).to_numpy()  # shorter ones never reach the forest
-    good = stats[(found["quality"] == 1).to_numpy() & long_enough]
-    bad = stats[(found["quality"] == 0).to_numpy() & long_enough]
-    forest = IsolationForest(good, bad)
-    return forest, calibrate(forest.score(good), forest.score(bad))
+            yield pd.DataFrame(counts_of(batch["text"]), columns=names).assign(doc_id=batch["doc_id"])
+
+    # Texts are counted where they are, and only the counts meet the labels.
+    counted = docs.select("doc_id", "text").mapInPandas(count, f"{COUNTS_SCHEMA}, doc_id {dict(docs.dtypes)['doc_id']}")
+    usable = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").dropna().distinct()
+    # Shorter ones never reach the forest.
+    labelled = written(counted.where(F.col("n_words") >= MIN_WORDS).join(usable, "doc_id"), "labelled")
+
+    def some(quality: int) -> np.ndarray:
+        chosen = labelled.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id", *names)
+        return statistics(chosen.select(*names).limit(TREES * TREE_ROWS).toPandas().to_numpy())
+
+    forest = IsolationForest(some(1), some(0))
+
+    def add_up(of: Callable[[np.ndarray], Iterator[np.ndarray]]) -> dict[int, pd.DataFrame]:
+        """By number of the array, how many good and bad documents have each of its values."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                quality = batch["quality"].to_numpy()
+                for nth, values in enumerate(of(statistics(batch[names].to_numpy()))):
+                    found, times = np.unique(values * 2 + quality, return_counts=True)
+                    yield pd.DataFrame({"nth": nth, "value": found // 2, "quality": found % 2, "times": times})
+
+        sums = labelled.mapInPandas(count, "nth int, value long, quality int, times long").groupBy("nth", "value", "quality")
+        return {nth: part for nth, part in sums.agg(F.sum("times").alias("times")).toPandas().groupby("nth")}
+
+    def table(part: pd.DataFrame | None, size: int) -> np.ndarray:
+        counts = np.zeros((2, size))
+        if part is not None:
+            counts[part["quality"], part["value"]] = part["times"]
+        return counts
+
+    reached = add_up(forest.leaves)
+    forest.weigh([table(reached.get(nth), len(tree[0])) for nth, tree in enumerate(forest.trees)])
+    scores = add_up(lambda rows: iter([np.minimum(forest.score(rows) * CUTS, CUTS - 1).astype(np.int64)]))
+    bad, good = table(scores.get(0), CUTS)
+    return forest, calibrate(good, bad)
 
 
 def judge(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:

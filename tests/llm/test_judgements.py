@@ -140,6 +140,16 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert found.where("kept").count() > 0
 
 
+def test_all_labels_count_for_the_threshold(spark, monkeypatch):
+    """More documents of each quality than all trees split together."""
+    monkeypatch.setattr(text_quality, "TREES", 5)
+    compared, calibrate = [], text_quality.calibrate
+    monkeypatch.setattr(text_quality, "calibrate", lambda good, bad: compared.append((good.sum(), bad.sum())) or calibrate(good, bad))
+    docs = spark.range(11_000).selectExpr("id AS doc_id", "concat(repeat('some words ', 6), if(id < 6000, 'more', '#### !!!! ####'), id) AS text")
+    forest, threshold = text_quality.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 6000) AS quality"))
+    assert compared == [(6000, 5000)] and 0 < threshold < 1
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "one two three four five six seven eight nine ten"), (3, "a " * 30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "5 AS n_words")
