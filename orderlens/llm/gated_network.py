@@ -9,8 +9,6 @@ import numpy as np
 HIDDEN = 16
 LANES = 256
 WINDOW = 16
-# Of a document's windows, one in so many is learnt from; the state runs through the others.
-LEARN_EVERY = 2
 STEP = 0.01  # of the optimiser
 MOST_GRADIENT = 1.0  # of one update, as a norm
 
@@ -167,15 +165,14 @@ class GatedNetwork:
         return np.add.reduceat(logs, offsets[:-1]) if len(offsets) > 1 else np.zeros(0)
 
     def learn(self, units: np.ndarray, offsets: np.ndarray) -> None:
-        """One pass over whole documents, with an update after each window learnt from; errors travel back to its start."""
+        """One pass over whole documents, with an update after each window; errors travel back to its start."""
         places, sizes = even_lanes(len(units), LANES)
         state = np.zeros((len(sizes), len(self.weights["state"])), np.float32)
-        for n, (places, before, begins) in enumerate(self.windows(units, offsets, places, sizes)):
-            kept: list | None = [] if n % LEARN_EVERY == 0 else None
+        for places, before, begins in self.windows(units, offsets, places, sizes):
+            kept: list = []
             states = self.run(before, begins, state, kept)
             state = states[-1]
-            if kept:
-                self.update(self.gradients(units, places, before, begins, states, kept))
+            self.update(self.gradients(units, places, before, begins, states, kept))
 
     def gradients(self, units, places, before, begins, states, kept) -> dict[str, np.ndarray]:
         w, h = self.weights, states.shape[2]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import text_likelihood
+from orderlens.llm import gated_network, text_likelihood
 from orderlens.llm.gated_network import GatedNetwork
 
 
@@ -86,3 +86,12 @@ def test_network():
     for _ in range(20):
         network.learn(texts, edges)
     assert network.score(texts, edges).sum() > 0.2 * before
+
+
+def test_every_window_is_learnt_from():
+    network = GatedNetwork(np.ones(12), np.array([0, 2, 5, 9]), end=1)
+    learnt, gradients = [], network.gradients
+    network.gradients = lambda units, places, *rest: learnt.extend(places[places >= 0]) or gradients(units, places, *rest)
+    tokens = 3 * gated_network.WINDOW * gated_network.LANES
+    network.learn(np.tile([3, 8, 10, 1], tokens // 4), np.arange(0, tokens + 1, 4))
+    assert sorted(learnt) == list(range(tokens))
