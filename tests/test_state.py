@@ -137,6 +137,19 @@ def test_delivery_state_stream_matches_batch(spark):
     assert normalise(streamed) == normalise(batch)
 
 
+def test_state_stream_adds_batches_without_rewriting_the_table(spark):
+    """A batch costs its own rows until enough of them wait; then they are merged, and the state is the same throughout."""
+    base = fresh_path(spark, "test", "state_waiting")
+    held = []
+    for i, order_id in enumerate((2, 1, 3, 1)):
+        _land(reports(spark).where(F.col("order_id") == order_id), f"{base}/landing/{i}")
+        jobs.delivery_state_stream(spark, f"{base}/landing", f"{base}/sink", f"{base}/ck", waiting_batches=3)
+        held.append((len(versions.buckets(spark, f"{base}/sink")), len(versions.waiting_batches(spark, f"{base}/sink"))))
+    assert held == [(0, 1), (0, 2), (1, 0), (1, 1)]
+    streamed = jobs.read_delivery_state(spark, f"{base}/sink").collect()
+    assert normalise(streamed) == normalise(merge_reports(spark, fresh_path(spark, "test", "state"), reports(spark)).collect())
+
+
 def late_report(spark):
     """A later report for order 3, made up for the test."""
     row = (3, 4, "2021-01-06 10:00:00", "2", "9", None, ts("2021-01-06 10:30:00"))
