@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.plans import habits, kitchen, marts, trips
 from orderlens.session import checkpoint_root, fresh_path
 from orderlens.sources.schemas import schema_of
+from orderlens.sources.versions import buckets, waiting_batches
 from orderlens.streaming import jobs
 from tests.seed import ts
 
@@ -123,6 +124,23 @@ def test_tickets(spark):
     ]
 
 
+def test_watch_merges_waiting_batches(spark):
+    """Batches wait beside the table until three are merged into it, range by range; alerts are right all along."""
+    base = fresh_path(spark, "test", "overdue_waiting")
+    held = []
+    for order_id in range(1, 5):
+        placed = [(order_id, 1, 1, None, None, ts("2021-01-01 10:00:00"), ts("2021-01-01 12:00:00"))]
+        told = [(order_id - 1, 1, "2021-01-01 10:30:00", "1", "1", None, ts("2021-01-02 12:00:00"))]
+        spark.createDataFrame(placed, schema_of("order_lines")).write.parquet(f"{base}/lines/{order_id}")
+        spark.createDataFrame(told, schema_of("delivery_reports")).write.parquet(f"{base}/reports/{order_id}")
+        jobs.watch_overdue_orders(
+            spark, f"{base}/lines", f"{base}/reports", f"{base}/sink", f"{base}/checkpoint", orders_per_range=2, waiting_batches=3
+        )
+        assert [r.order_id for r in jobs.read_overdue_orders(spark, f"{base}/sink").collect()] == [order_id]
+        held.append((len(buckets(spark, f"{base}/sink")) > 1, len(waiting_batches(spark, f"{base}/sink"))))
+    assert held == [(False, 1), (False, 2), (True, 0), (True, 1)]
+
+
 def test_alerts_are_withdrawn(spark):
     """An order is overdue until its late pickup or cancellation arrives, in either order of the streams."""
     base = fresh_path(spark, "test", "overdue")
