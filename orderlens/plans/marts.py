@@ -73,36 +73,34 @@ def dish_recommendations(purchases: DataFrame, dishes: int = 3) -> DataFrame:
     """For each customer the dishes not bought yet that fit best to those bought.
 
     Two dishes are as similar as their buyers: those of both over the geometric mean
-    of those of each.  The menu is short, so the table of pairs is too, and a
-    customer has at most one row for each dish in any step.
+    of those of each.  The menu is short, so every task gets the likeness of all pairs,
+    and each customer is scored in one row.
     """
     bought = purchases.select("customer_id", "product_name").distinct()
-    sets = bought.groupBy("customer_id").agg(F.collect_set("product_name").alias("own"))
+    sets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_name")).alias("own"))
     pairs = sets.select(F.explode("own").alias("p"), "own").select("p", F.explode("own").alias("q")).groupBy("p", "q").count()
     buyers = pairs.where("p = q").select(F.col("p").alias("dish"), F.col("count").alias("n"))
     similar = (
-        pairs.where("p <> q")
-        .join(buyers.withColumnsRenamed({"dish": "p", "n": "n_p"}), "p")
-        .join(buyers.withColumnsRenamed({"dish": "q", "n": "n_q"}), "q")
-        .select(F.col("p").alias("product_name"), "q", (F.col("count") / F.sqrt(F.col("n_p") * F.col("n_q"))).alias("likeness"))
+        pairs.join(F.broadcast(buyers.withColumnsRenamed({"dish": "p", "n": "n_p"})), "p")
+        .join(F.broadcast(buyers.withColumnsRenamed({"dish": "q", "n": "n_q"})), "q")
+        .select("p", "q", (F.col("count") / F.sqrt(F.col("n_p") * F.col("n_q"))).alias("likeness"))
     )
-    dish_names = F.col("q").alias("product_name")
-    scores = (
-        bought.join(similar, "product_name")
-        .groupBy("customer_id", "q")
-        .agg(F.round(F.sum("likeness"), 6).alias("score"))
-        .join(bought.select("customer_id", F.col("product_name").alias("q")), ["customer_id", "q"], "left_anti")
-    )
-    # Dishes that share no buyer with any of the customer's own score 0 and can still fill a place.
-    menu = F.array(*[F.lit(r.dish) for r in buyers.select("dish").collect()]).cast("array<string>")
-    rest = (
-        sets.select("customer_id", F.explode(F.array_except(menu, "own")).alias("q"))
-        .join(scores, ["customer_id", "q"], "left")
-        .fillna(0.0, ["score"])
+    # For each dish its likeness to others by name; dishes that share no buyer are missing there and count 0.
+    rows = similar.groupBy("q").agg(F.map_from_entries(F.collect_list(F.struct("p", "likeness"))).alias("likeness"))
+    one = F.lit(1).alias("one")
+    menu = rows.groupBy(one).agg(F.collect_list(F.struct("q", "likeness")).alias("menu"))
+
+    def score(dish: Column) -> Column:
+        fits = F.aggregate("own", F.lit(0.0), lambda s, p: s + F.coalesce(F.try_element_at(dish["likeness"], p), F.lit(0.0)))
+        return F.struct((-F.round(fits, 6)).alias("cost"), dish["q"].alias("q"))
+
+    left = F.filter("menu", lambda dish: ~F.array_contains("own", dish["q"]))
+    best = F.slice(F.sort_array(F.transform(left, score)), 1, dishes)
+    return (
+        sets.select("customer_id", "own", one).join(F.broadcast(menu), "one")
+        .select("customer_id", F.posexplode(best).alias("at", "dish"))
+        .select("customer_id", (F.col("at") + 1).alias("position"), F.col("dish.q").alias("product_name"), (0.0 - F.col("dish.cost")).alias("score"))
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("q"))
-    ranked = rest.withColumn("position", F.row_number().over(best)).where(F.col("position") <= dishes)
-    return ranked.select("customer_id", F.col("position").cast("int").alias("position"), dish_names, "score")
 
 
 def member_statements(purchases: DataFrame, members: DataFrame) -> DataFrame:

@@ -58,3 +58,13 @@ def test_forecast_beats_its_bound(spark, data_root):
         plain += abs(mean - sold.get((item, day), 0))
         assert units >= 0
     assert error <= 1.1 * plain
+
+
+def test_recommendations_score_a_customer_in_one_row(spark):
+    """No join has a row for each customer and dish; a dish that shares no buyer with the customer's own fills the last place."""
+    bought = [("A", "soup"), ("A", "rice"), ("B", "soup"), ("B", "tea"), ("C", "cake"), ("C", "cake")]
+    found = marts.dish_recommendations(spark.createDataFrame(bought, "customer_id string, product_name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "customer_id" in line]
+    rows = [tuple(r) for r in found.where("customer_id = 'A'").orderBy("position").collect()]
+    assert rows == [("A", 1, "tea", 0.707107), ("A", 2, "cake", 0.0)]
