@@ -124,6 +124,15 @@ def test_tickets(spark):
     ]
 
 
+def test_tickets_leave_lines_where_they_are(spark):
+    """Lines are not sent around by item, of which there are few."""
+    tables = [spark.createDataFrame([], schema_of(t)) for t in ("menu_items", "item_recipes", "ingredients")]
+    lines = spark.range(10).selectExpr("id AS order_id", "id AS item_id", "'' AS exclusions", "'' AS extras")
+    menu = tables[0].unionByName(spark.range(2).selectExpr("id AS item_id", "'Soup' AS item_name"))
+    plan = kitchen.kitchen_tickets(lines, menu, *tables[1:])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [item_id" in plan and "SortMergeJoin [item_id" not in plan.split("BroadcastExchange")[0]
+
+
 def test_watch_merges_waiting_batches(spark):
     """Batches wait beside the table until three are merged into it, range by range; alerts are right all along."""
     base = fresh_path(spark, "test", "overdue_waiting")
