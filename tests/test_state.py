@@ -226,3 +226,21 @@ def test_watermark_drops_late_lines(spark):
     every = {r.window_start.hour: r.total_items for r in jobs.read_hourly_volume(spark, f"{base}/all").collect()}
     assert final == {10: 2, 15: 1}
     assert every == {10: 3, 15: 1, 23: 1}
+
+
+@pytest.mark.parametrize("job", ["hourly_volume"])
+def test_state_has_few_parts_for_little_input(spark, job):
+    """Each micro-batch saves every part of the state, so large batch jobs' number of partitions must not decide it."""
+    table = {"courier_success_stream": "delivery_reports", "customer_spend_stream": "restaurant_purchases"}.get(job, "order_lines")
+    base = fresh_path(spark, "test", job)
+    spark.createDataFrame([(None,) * len(schema_of(table))], schema_of(table)).write.parquet(f"{base}/landing")
+    menu = [spark.createDataFrame([], schema_of("menu_products"))] if table == "restaurant_purchases" else []
+    usual, many = spark.conf.get("spark.sql.shuffle.partitions"), str(4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        getattr(jobs, job)(spark, f"{base}/landing", *menu, f"{base}/sink", f"{base}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [name for name, *_ in versions.files(spark, f"{base}/checkpoint/state/0") if name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
