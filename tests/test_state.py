@@ -228,7 +228,7 @@ def test_watermark_drops_late_lines(spark):
     assert every == {10: 3, 15: 1, 23: 1}
 
 
-@pytest.mark.parametrize("job", ["hourly_volume", "courier_success_stream", "customer_spend_stream"])
+@pytest.mark.parametrize("job", ["hourly_volume", "courier_success_stream", "customer_spend_stream", "hourly_volume_watermarked"])
 def test_state_has_few_parts_for_little_input(spark, job):
     """Each micro-batch saves every part of the state, so large batch jobs' number of partitions must not decide it."""
     table = {"courier_success_stream": "delivery_reports", "customer_spend_stream": "restaurant_purchases"}.get(job, "order_lines")
