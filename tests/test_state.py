@@ -11,7 +11,7 @@ from orderlens.session import fresh_path
 from orderlens.sources import loads, versions
 from orderlens.sources.schemas import schema_of
 from orderlens.streaming import jobs
-from orderlens.streaming.common import read_totals, totals_writer
+from orderlens.streaming.common import read_batches, read_totals, totals_writer, write_batch
 from tests.helpers import normalise
 from tests.seed import ts
 
@@ -244,3 +244,14 @@ def test_state_has_few_parts_for_little_input(spark, job):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     parts = [name for name, *_ in versions.files(spark, f"{base}/checkpoint/state/0") if name.isdigit()]
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
+def test_micro_batches_are_written_where_they_are_read(spark):
+    """However large a micro-batch is, no single task gets all its rows; a replay takes the place of the first attempt."""
+    sink, rows = fresh_path(spark, "test", "batches"), spark.range(400, numPartitions=4)
+    for batch_id in (0, 1, 1):
+        write_batch(rows, batch_id, sink)
+    held = versions.buckets(spark, sink)
+    parts = [versions.files(spark, f"{sink}/rows/{version}/{versions.BUCKET}={b}") for b, (version, _) in held.items()]
+    assert [sum(name.endswith(".parquet") for name, *_ in part) for part in parts] == [4, 4]
+    assert sorted(r.id for r in read_batches(spark, sink, rows.schema).collect()) == sorted([*range(400)] * 2)
