@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.tasks import spread, task_count
 from orderlens.plans.marts import clean_purchases_job, first_joined, one_spelling
 from orderlens.session import work_path
 from orderlens.sources.loads import arrival_day, day_states
@@ -89,7 +90,7 @@ def guests_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def daily_spend(purchases: DataFrame) -> DataFrame:
-    dated = purchases.where(F.col("order_date").isNotNull())
+    dated = spread(purchases, "customer_id", "order_date").where(F.col("order_date").isNotNull())
     return dated.groupBy("customer_id", "order_date").agg(F.sum("price").cast("long").alias("spent"))
 
 
@@ -104,23 +105,24 @@ def usual_changes(days: DataFrame, window: int = COMPARED_DAYS) -> DataFrame:
         return F.struct(F.date_add("order_date", at).alias("day"), F.lit(visits).alias("visits"), (times * F.col("spent")).alias("change"))
 
     # The spend of a day counts for D from ``window - 1`` days ahead of it, and against D from the day after.
-    steps = (
-        days.select("customer_id", F.inline(F.array(step(1 - window, 0, 1), step(1, 1, -2), step(window + 1, -1, 1))))
-        .groupBy("customer_id", "day").agg(F.sum("visits").alias("more"), F.sum("change").alias("rise"))
-    )
+    # Steps of the same day may come in any order: what is between them is entered and left at once, and adds up to nothing.
+    steps = days.select("customer_id", F.inline(F.array(step(1 - window, 0, 1), step(1, 1, -2), step(window + 1, -1, 1))))
     so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    states = steps.withColumns({"visits": F.sum("more").over(so_far), "change": F.sum("rise").over(so_far)})
+    states = steps.select(
+        "day", F.col("visits").alias("more"), F.col("change").alias("rise"),
+        F.count(F.lit(1)).over(so_far).alias("at"), F.sum("visits").over(so_far).alias("visits"), F.sum("change").over(so_far).alias("change"),
+    )
 
-    def state(visits, change, sign: int):
-        return F.struct(visits.alias("visits"), F.lit(sign).alias("customers"), (sign * change).alias("change"))
+    def state(day, visits, change, customers):
+        return F.struct(day.alias("day"), visits.alias("visits"), customers.cast("int").alias("customers"), change.alias("change"))
 
-    left = state(F.col("visits") - F.col("more"), F.col("change") - F.col("rise"), -1)
-    moves = states.select("day", F.inline(F.array(left, state(F.col("visits"), F.col("change"), 1))))
-    # Before their first step all customers have no visits.
-    start = days.select("customer_id").distinct().agg(F.count(F.lit(1)).cast("int").alias("customers")).select(
-        F.lit("0001-01-01").cast("date").alias("day"), F.lit(0).cast("long").alias("visits"), "customers", F.lit(0).cast("long").alias("change")
-    )
-    summed = moves.unionByName(start).groupBy("visits", "day").agg(F.sum("customers").alias("customers"), F.sum("change").alias("change"))
+    # Before their first step all customers have no visits; each is counted there once.
+    day, none = F.col("day"), F.lit(0).cast("long")
+    start = state(F.lit("0001-01-01").cast("date"), none, none, F.lit(1))
+    left = state(day, F.col("visits") - F.col("more"), F.col("rise") - F.col("change"), F.lit(-1))
+    moves = F.array(left, state(day, F.col("visits"), F.col("change"), F.lit(1)))
+    moves = states.select(F.inline(F.when(F.col("at") == 1, F.array_append(moves, start)).otherwise(moves)))
+    summed = moves.groupBy("visits", "day").agg(F.sum("customers").alias("customers"), F.sum("change").alias("change"))
     by_day = Window.partitionBy("visits").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return summed.select("visits", "day", F.sum("customers").over(by_day).alias("customers"), F.sum("change").over(by_day).alias("change"))
 
@@ -132,8 +134,10 @@ def membership_effect(purchases: DataFrame, members: DataFrame, window: int = CO
     before; what spend did anyway, by season or chance, shows in them.  Members whose two
     periods the purchases do not cover, or whom nobody is like, are left out.
     """
-    days, joined = daily_spend(purchases), first_joined(members)
-    span = days.agg(F.min("order_date"), F.max("order_date")).first()
+    tasks = task_count(purchases)
+    days = daily_spend(purchases).repartition(tasks, "customer_id")
+    joined = first_joined(members).repartition(tasks, "customer_id")
+    span = purchases.agg(F.min("order_date"), F.max("order_date")).first()
     first, last = (F.lit(d).cast("date") for d in span)
     since = F.datediff("order_date", "join_date")
     before, after = since.between(-window, -1), since.between(0, window - 1)
@@ -143,21 +147,23 @@ def membership_effect(purchases: DataFrame, members: DataFrame, window: int = CO
         .groupBy("customer_id", F.col("join_date").alias("day"))
         .agg(F.count_if(before).alias("visits"), F.sum(F.when(after, F.col("spent")).when(before, -F.col("spent")).otherwise(0)).alias("own_change"))
     )
-    usual = usual_changes(days.join(joined, "customer_id", "left_anti"), window)
+    usual = usual_changes(days.join(joined, "customer_id", "left").where(F.col("join_date").isNull()), window)
     # The last step at or before the day of joining holds on it; there is a row for each number of visits and day, not for each customer.
-    asked = own.select("visits", "day").distinct().withColumn("asked", F.lit(True))
+    asked = own.groupBy("visits", "day").agg(F.count(F.lit(1)).alias("members"), F.sum("own_change").alias("own_change"))
     steps = usual.withColumn("state", F.struct("customers", "change")).select("visits", "day", "state")
     by_day = Window.partitionBy("visits").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    alike = (
+    compared = (
         steps.join(asked, ["visits", "day"], "full")
         .withColumn("state", F.last("state", ignorenulls=True).over(by_day))
-        .where(F.col("asked") & (F.col("state.customers") > 0))
-        .select("visits", "day", (F.col("state.change") / F.col("state.customers")).alias("baseline"))
+        .where(F.col("members").isNotNull() & (F.col("state.customers") > 0))
     )
+    members, baseline = F.sum("members"), F.col("state.change") / F.col("state.customers")
     return (
-        own.join(alike, ["visits", "day"])
-        .groupBy(F.trunc("day", "month").alias("join_month"))
-        .agg(F.count(F.lit(1)).alias("members"), F.avg("own_change").alias("mean_change"), F.avg("baseline").alias("mean_baseline"))
+        compared.groupBy(F.trunc("day", "month").alias("join_month"))
+        .agg(
+            members.alias("members"), (F.sum("own_change") / members).alias("mean_change"),
+            (F.sum(F.col("members") * baseline) / members).alias("mean_baseline"),
+        )
         .withColumn("effect", F.col("mean_change") - F.col("mean_baseline"))
     )
 

@@ -1,6 +1,7 @@
 """Sketches against exact counts, the effect of joining on made-up customers, and predictions on held-out days."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,13 @@ def test_predictions_beat_the_plain_mean(spark, data_root):
         plain = sum(abs(later.get(c, (0, 0))[k] - mean) for c in known)
         assert sum(abs(later.get(c, (0, 0))[k] - found[c][k]) for c in known) <= 0.7 * plain
     assert guests.customer_lifetime_value(purchases.limit(0)).collect() == []
+
+
+def test_tasks_of_the_joining_effect_follow_the_purchases(spark, monkeypatch):
+    """Ten purchases to a task: the days of 400 purchases are summed in 40 tasks."""
+    monkeypatch.setattr("orderlens.operators.tasks.TASK_ROWS", 10)
+    day = F.date_add(F.lit(dt.date(2021, 1, 1)), F.col("id").cast("int"))
+    purchases = spark.range(400).select((F.col("id") % 7).cast("string").alias("customer_id"), day.alias("order_date"), F.lit(5).alias("price"))
+    members = spark.createDataFrame([("B", dt.date(2021, 6, 1))], schema_of("loyalty_members"))
+    plan = guests.membership_effect(purchases, members)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_id#\d+, order_date#\d+, 40\)", plan)
