@@ -12,6 +12,7 @@ from orderlens.functions.time import elapsed_seconds
 from orderlens.operators.busy import busy_hours
 from orderlens.operators.cleaning import clean_deliveries
 from orderlens.operators.latest import latest_report_per_order
+from orderlens.operators.tasks import task_count
 from orderlens.plans.loyalty import BONUS_DISH, BONUS_MULTIPLIER, POINT_RATE, PROMO_DAYS
 from orderlens.session import work_path
 from orderlens.sources.loads import source_key
@@ -52,20 +53,40 @@ def first_joined(members: DataFrame) -> DataFrame:
 def sales_cube(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Units, revenue and customers by month, dish and membership, with every subtotal.
 
-    Reads clean purchases.  Their units are counted per customer first, so that the
-    subtotals are built from far fewer rows.
+    Reads clean purchases.  A subtotal's customers are not the sum of those of its parts.  So
+    each customer is marked once for every subtotal, in one of the finest rows below it, and
+    the marks are added up like units.
     """
-    dated = purchases.where(F.col("order_date").isNotNull())
-    counted = dated.groupBy("customer_id", "order_date", "product_name", "price").agg(F.count(F.lit(1)).alias("n"))
+    shown, tasks = ["month", "product_name", "membership"], task_count(purchases)
+    counted = (
+        purchases.where(F.col("order_date").isNotNull()).repartition(tasks, "customer_id", "order_date")
+        .groupBy("customer_id", "order_date", "product_name").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"))
+    )
     member = F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N")
     monthly = (
-        counted.join(first_joined(members), "customer_id", "left")
-        .groupBy(F.trunc("order_date", "month").alias("month"), "product_name", member.alias("membership"), "customer_id")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("price")).alias("spent"))
+        counted.repartition(tasks, "customer_id").join(first_joined(members).repartition(tasks, "customer_id"), "customer_id", "left")
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"), "product_name", member.alias("membership"))
+        .agg(F.sum("n").alias("n"), F.sum("spent").alias("spent"))
+    )
+    marks = {}
+    for i in range(len(shown)):
+        # Sorted like this, a customer's rows below one subtotal by the first columns follow one another.
+        order = shown[i:] + shown[:i]
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order))
+        same = F.when(F.col("before").isNull(), -1)  # how many of the first columns are as in the row before
+        for k, c in enumerate(order):
+            same = same.when(~F.col(c).eqNullSafe(F.col("before")[c]), k)
+        monthly = monthly.withColumn("before", before).withColumn(f"same_{i}", same).drop("before")
+        for k in range(len(shown) + 1):
+            summed_over = sum(4 >> shown.index(c) for c in order[k:])  # as grouping_id() counts
+            marks[summed_over] = F.count_if(F.col("customer_id").isNotNull() & (F.col(f"same_{i}") < k))
+    finest = monthly.groupBy(*shown).agg(
+        F.sum("n").alias("n"), F.sum("spent").alias("spent"), *[mark.alias(f"customers_{g}") for g, mark in marks.items()]
     )
-    return monthly.cube("month", "product_name", "membership").agg(
+    customers = F.array(*[F.sum(f"customers_{g}") for g in sorted(marks)])
+    return finest.cube(*shown).agg(
         F.sum("n").cast("long").alias("units"), F.sum("spent").cast("long").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        customers[F.grouping_id()].alias("customers"),
     )
 
 

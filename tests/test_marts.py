@@ -1,6 +1,7 @@
 """Order facts, kitchen load, baskets and the demand forecast on small tables and by their laws."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,23 @@ def test_recommendations_score_a_customer_in_one_row(spark):
     assert not [line for line in plan.splitlines() if "Join" in line and "customer_id" in line]
     rows = [tuple(r) for r in found.where("customer_id = 'A'").orderBy("position").collect()]
     assert rows == [("A", 1, "tea", 0.707107), ("A", 2, "cake", 0.0)]
+
+
+def test_sales_cube_counts_customers_once(spark):
+    """A customer without an id counts for no subtotal, and the others once for each, whatever they bought."""
+    jan, feb = dt.date(2021, 1, 5), dt.date(2021, 2, 5)
+    rows = [("A", jan, "soup", 4), ("A", jan, "soup", 4), ("A", feb, "soup", 4), ("A", feb, "gyoza", 7), ("B", feb, "soup", 4), (None, jan, "gyoza", 7), ("B", None, "gyoza", 7)]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_date date, product_name string, price int")
+    members = spark.createDataFrame([("A", feb), ("A", feb)], "customer_id string, join_date date")
+    cube = marts.sales_cube(purchases, members)
+    bought = [(c, d.replace(day=1), p, "Y" if (c, d) == ("A", feb) else "N", price) for c, d, p, price in rows if d]
+    expected = {}
+    for c, *keys, price in bought:
+        for kept in itertools.product([True, False], repeat=3):
+            units, revenue, customers = expected.setdefault(tuple(k if keep else None for k, keep in zip(keys, kept)), [0, 0, set()])
+            expected[tuple(k if keep else None for k, keep in zip(keys, kept))] = [units + 1, revenue + price, customers | ({c} - {None})]
+    found = [tuple(r) for r in cube.collect()]
+    assert sorted(found, key=str) == sorted([(*k, u, r, len(c)) for k, (u, r, c) in expected.items()], key=str)
+    # Rows are not multiplied by the subtotals while they hold customers.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_id" not in plan.split("Expand")[0] + plan.split("Expand")[1].split("\n")[0]
