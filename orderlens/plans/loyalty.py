@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import null_safe_join, salted_join
+from orderlens.operators.tasks import spread
 from orderlens.session import checkpoint_root
 from orderlens.sources.tables import read_table
 from orderlens.sources.versions import snapshot
@@ -61,7 +62,8 @@ def membership_flag() -> F.Column:
 
 def unit_counts(purchases: DataFrame) -> DataFrame:
     """Units per (customer_id, order_date, product_id): the pre-aggregate for totals."""
-    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
+    dealt = spread(purchases, "customer_id", "order_date")
+    return dealt.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("units"))
 
 
 def _units(df: DataFrame) -> F.Column:
@@ -304,18 +306,28 @@ def member_dedup(members: DataFrame) -> DataFrame:
 def customer_profile(purchases: DataFrame, products: DataFrame, members: DataFrame,
                      bonus_products=(BONUS_DISH,), rate: int = POINT_RATE,
                      multiplier: int = BONUS_MULTIPLIER) -> DataFrame:
-    """One row per purchasing customer: units, spend, visit days, membership and points."""
-    priced = unit_counts(purchases).join(
-        products.select("product_id", "product_name", "price"), "product_id", "left"
+    """One row per purchasing customer: units, spend, visit days, membership and points.
+
+    Purchases are summed by customer and day first, so that days need no distinct count.
+    """
+    price = F.col("price").cast("long")
+    days = (
+        spread(purchases, "customer_id", "order_date")
+        .join(products.select("product_id", "product_name", "price"), "product_id", "left")
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.count("price").alias("matched_units"),
+            F.sum(price).alias("spent"),
+            F.sum(price * points_rate(bonus_products, rate, multiplier)).alias("points"),
+        )
     )
-    u = F.col("units")
-    stats = priced.groupBy("customer_id").agg(
-        F.sum(u).cast("long").alias("units"),
-        F.sum(F.when(F.col("price").isNotNull(), u).otherwise(0)).cast("long").alias("matched_units"),
-        F.coalesce(F.sum(u * F.col("price")), F.lit(0)).cast("long").alias("total_spent"),
-        F.count_distinct("order_date").alias("visiting_days"),
-        F.coalesce(F.sum(u * F.col("price") * points_rate(bonus_products, rate, multiplier)), F.lit(0))
-        .cast("long").alias("points"),
+    stats = days.groupBy("customer_id").agg(
+        F.sum("units").alias("units"),
+        F.sum("matched_units").alias("matched_units"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("long").alias("total_spent"),
+        F.count("order_date").alias("visiting_days"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"),
     )
     joined = member_dedup(members).select("customer_id", "join_date")
     return stats.join(joined, "customer_id", "left").select(
@@ -358,12 +370,13 @@ def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: dt.date = RFM_A
     """
     checkpoint_root(purchases.sparkSession)
     per = (
-        matched_purchases(unit_counts(purchases.where(F.col("order_date").isNotNull())), products)
+        matched_purchases(spread(purchases, "customer_id", "order_date").where(F.col("order_date").isNotNull()), products)
+        .groupBy("customer_id", "order_date").agg(F.sum("price").alias("spent"))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-            F.count_distinct("order_date").alias("frequency"),
-            F.sum(F.col("units") * F.col("price")).cast("long").alias("monetary"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("spent").cast("long").alias("monetary"),
         )
         .checkpoint()
     )

@@ -1,5 +1,7 @@
 """Plan shape: no Cartesian products, no per-row Python, pruned scans, broadcast menus."""
 
+import re
+
 import pytest
 
 from orderlens.plans import delivery, loyalty, orders, quality
@@ -39,3 +41,13 @@ def test_menu_join_is_broadcast_and_scan_pruned(spark, data_root):
 def test_filters_reach_the_scan(spark, data_root):
     text = plan(orders.volume_by_hour_job(spark, f"{data_root}/sf0.01"))
     assert "PushedFilters: [IsNotNull(order_time)]" in text
+
+
+@pytest.mark.parametrize("question", [loyalty.customer_profile, loyalty.loyalty_points_all])
+def test_tasks_follow_the_purchases(spark, data_root, monkeypatch, question):
+    """The purchases are summed by customer and day in one task for each hundred of them."""
+    monkeypatch.setattr("orderlens.operators.tasks.TASK_ROWS", 100)
+    tables = loyalty.restaurant_tables(spark, f"{data_root}/sf0.001")
+    tasks = -(-tables[0].count() // 100)
+    assert tasks > 8
+    assert re.search(rf"hashpartitioning\(customer_id#\d+, order_date#\d+, {tasks}\)", plan(question(*tables)))
