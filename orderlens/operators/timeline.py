customer_history_at_order: shuffle reports and orders once

Symptom: customer_history_at_order shuffled seven times the size of its tables, most of it to sort the same events again.
Evidence: over 0.12 GB it wrote 837 MB of shuffle; reports were dealt by order and time and then by order, every order stood twice in its customer's timeline, and the timeline was built twice and joined with its own daily totals.
Fix: reports are dealt by order only; an order is one event, whose totals come from a window over strictly earlier times; only customers with more than 4096 orders are cut into days, whose opening totals are added as rows instead of joined.
Effect: at 1 GB of input CPU 1284 -> 931 s, shuffle 8.97 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5314 -> 3722 s, shuffle 55.02 -> 25.72 GB, spill 0.00 -> 0.00 GB, read 14.33 -> 16.00 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1256 -> 1059 s, shuffle 8.41 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.57 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import null_safe_join
 
+# A key with more rows than a window keeps in memory by itself is busy.  Few keys are, so every task can get a list of them.
+BUSY_ROWS = 4096
+# The shortest time between two timestamps.
+INSTANT = "INTERVAL '0.000001' SECOND"
+
 
 def with_previous(events: DataFrame, key: str, time: str, tiebreak: Sequence[str] = (), bucket: str = "hour",
                   out: str = "prev_time") -> DataFrame:
@@ -38,25 +43,32 @@ def with_previous(events: DataFrame, key: str, time: str, tiebreak: Sequence[str
     )
 
 
-def with_totals_so_far(events: DataFrame, key: str, time: str, tiebreak: Sequence[str], sums: Sequence[str],
-                       latest: Sequence[str] = (), bucket: str = "day") -> DataFrame:
-    """Replace each column of ``sums`` by its sum, and of ``latest`` by its maximum, over the key's events up to this one.
+def with_totals_so_far(events: DataFrame, key: str, time: str, sums: Sequence[str], latest: Sequence[str] = (),
+                       bucket: str = "day", counted: DataFrame | None = None) -> DataFrame:
+    """Replace each column of ``sums`` by its sum, and of ``latest`` by its maximum, over the key's events before this one.
 
-    Events are ordered by ``time`` then ``tiebreak``.  As in :func:`with_previous`, a
-    window sees one ``bucket``-long slice of a key, and a second one the totals of the
-    slices before it.  A sum without values is 0; rows with a NULL time are not expected.
+    Events at the same ``time`` do not count for one another.  A window sees all events of a
+    key, so that these are shuffled only once.  Busy keys are cut into ``bucket``-long slices
+    of ``time``, and each slice opens with a row that holds the totals of those before it.  How
+    busy a key is shows in its rows in ``counted``, or else in its events.  A sum
+    without values is 0; rows with a NULL time are not expected.
     """
-    totals = [*[(c, F.sum) for c in sums], *[(c, F.max) for c in latest]]
-    sliced = events.withColumn("_slice", F.date_trunc(bucket, time))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(key, "_slice").orderBy(time, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-    slices = (
-        sliced.groupBy(key, "_slice")
-        .agg(*[total(c).alias(f"_{c}") for c, total in totals])
-        .select(key, "_slice", *[total(f"_{c}").over(before).alias(f"_before_{c}") for c, total in totals])
+    totals = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(latest, "max")}
+    rows = (events if counted is None else counted).groupBy(key).count()
+    busy = rows.where(F.col("count") > BUSY_ROWS).select(key, F.lit(True).alias("_busy"))
+    sliced = (
+        null_safe_join(events, F.broadcast(busy), [key], "left")
+        .withColumn("_slice", F.when(F.col("_busy"), F.date_trunc(bucket, time))).drop("_busy")
+    )
+    earlier_slices = f"PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {key}, _slice ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING AND {INSTANT} PRECEDING"
+    opening = (
+        sliced.where(F.col("_slice").isNotNull()).groupBy(key, "_slice").agg(*[F.expr(f"{f}({c}) AS {c}") for c, f in totals.items()])
+        .select(key, "_slice", *[F.expr(f"{f}({c}) OVER ({earlier_slices}) AS {c}") for c, f in totals.items()])
+    )
+    return (
+        sliced.unionByName(opening, allowMissingColumns=True)  # without a time, and so before all others
+        .withColumns({c: F.expr(f"{f}({c}) OVER ({earlier})") for c, f in totals.items()})
+        .where(F.col(time).isNotNull())
+        .withColumns({c: F.coalesce(c, F.lit(0)) for c in sums}).select(*events.columns)
     )
-    local = sliced.withColumns({c: total(c).over(so_far) for c, total in totals})
-    none = F.lit(0)
-    whole = {c: F.coalesce(c, none) + F.coalesce(f"_before_{c}", none) for c in sums}
-    whole |= {c: F.greatest(c, f"_before_{c}") for c in latest}
-    return null_safe_join(local, slices, [key, "_slice"]).withColumns(whole).select(*events.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import CANCEL_REASONS
 from orderlens.functions.time import elapsed_seconds
 from orderlens.operators.latest import REPORT_PRECEDENCE
-from orderlens.operators.timeline import with_totals_so_far
+from orderlens.operators.timeline import INSTANT, with_totals_so_far
 from orderlens.plans.marts import order_facts_job
 from orderlens.plans.state import merge_reports
 from orderlens.session import work_path
@@ -52,35 +52,30 @@ def customer_history_at_order(facts: DataFrame, periods: DataFrame) -> DataFrame
     """For each order what was known of its customer when it was placed.
 
     Orders and changes of what is known about them form one timeline per customer, and
-    an order takes the totals of all that lies before it.  Reports count from their own instant
-    on, orders only for later ones.
+    an order takes the totals of all that lies before it.  A report counts for orders placed at its own
+    instant too, so it stands just before that, but never before the order that it is about.
     """
     orders = facts.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
     orders = orders.select("order_id", "customer_id", "order_time", "units")
     cancelled = periods.where(F.col("cancellation").isin(*CANCEL_REASONS)).select("order_id", "valid_from", "valid_to")
-
-    def event(at: str, turn: int, orders: int = 0, units: str = "0", cancelled: int = 0, last: str = "NULL") -> str:
-        return (
-            f"struct({at} AS at, {turn} AS turn, {orders} AS earlier_orders, CAST({units} AS bigint) AS earlier_units, "
-            f"{cancelled} AS known_cancelled, CAST({last} AS timestamp_ntz) AS last_time)"
-        )
-
-    asked = F.expr(event("order_time", 1))
-    placed = F.expr(event("order_time", 2, orders=1, units="units", last="order_time"))
-    # A cancellation that is known before the order's own time counts together with the order.
-    early = F.col("valid_from") <= F.col("order_time")
-    known = F.when(early, F.expr(event("order_time", 2, cancelled=1))).otherwise(F.expr(event("valid_from", 0, cancelled=1)))
-    withdrawn = F.when(F.col("valid_to").isNotNull(), F.expr(event("valid_to", 0, cancelled=-1)))
     lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("order_time"))
-    changes = orders.join(cancelled, "order_id").where(lasting)
-    events = orders.select("order_id", "customer_id", F.inline(F.array(asked, placed))).unionByName(
-        changes.select("order_id", "customer_id", F.inline(F.array_compact(F.array(known, withdrawn))))
+    known = F.expr(f"struct(greatest(order_time, valid_from - {INSTANT}) AS at, 1 AS known_cancelled)")
+    withdrawn = F.when(F.col("valid_to").isNotNull(), F.expr(f"struct(valid_to - {INSTANT} AS at, -1 AS known_cancelled)"))
+    changes = (
+        orders.join(cancelled, "order_id").where(lasting)
+        .select("customer_id", F.inline(F.array_compact(F.array(known, withdrawn))))
+        .repartition("customer_id", "at")  # few rows, so that both readers of the events take these instead of working them out
+    )
+    placed = orders.select(
+        "order_id", "customer_id", F.col("order_time").alias("at"), F.lit(1).alias("earlier_orders"),
+        F.col("units").alias("earlier_units"), F.lit(0).alias("known_cancelled"), F.col("order_time").alias("last_time"),
     )
+    events = placed.unionByName(changes, allowMissingColumns=True)
     sums = ["earlier_orders", "earlier_units", "known_cancelled"]
     days = F.floor(elapsed_seconds("last_time", "at") / 86400).cast("long")
     return (
-        with_totals_so_far(events, "customer_id", "at", ["turn"], sums, ["last_time"])
-        .where("turn = 1")
+        with_totals_so_far(events, "customer_id", "at", sums, ["last_time"], counted=orders)
+        .where(F.col("order_id").isNotNull())
         .select(
             "order_id", "customer_id", F.col("at").alias("order_time"), "earlier_orders", "earlier_units",
             days.alias("days_since_last"), "known_cancelled",
@@ -99,7 +94,8 @@ def delivery_state_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_at_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier orders of each order's customer as known at the time, for judging orders as they come in."""
-    periods = state_periods(report_per_instant(read_table(spark, data_dir, "delivery_reports")))
+    reports = read_table(spark, data_dir, "delivery_reports").repartition("order_id")  # as each step after this needs them
+    periods = state_periods(report_per_instant(reports))
     return customer_history_at_order(order_facts_job(spark, data_dir), periods)
 
 

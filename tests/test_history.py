@@ -80,3 +80,16 @@ def test_books_after_a_stop_before_the_ledger(spark, monkeypatch):
         except KeyboardInterrupt:
             pass
     assert [r.units for r in books.close_months(src, menu(spark, 5), root).collect()] == [1]
+
+
+def test_reports_count_from_their_own_instant(spark):
+    """The first order is known to be cancelled from noon until one o'clock, and never at its own time."""
+    times = {1: "10:00:00", 2: "10:00:00", 3: "11:59:59", 4: "12:00:00", 5: "12:59:59", 6: "13:00:00"}
+    facts = spark.createDataFrame(
+        [(order, 5, ts(f"2021-01-01 {at}"), 2) for order, at in times.items()],
+        "order_id long, customer_id long, order_time timestamp_ntz, units long",
+    )
+    found = history.customer_history_at_order(facts, history.state_periods(history.report_per_instant(reports(spark))))
+    assert {r.order_id: (r.earlier_orders, r.earlier_units, r.days_since_last, r.known_cancelled) for r in found.collect()} == {
+        1: (0, 0, None, 0), 2: (0, 0, None, 0), 3: (2, 4, 0, 0), 4: (3, 6, 0, 1), 5: (4, 8, 0, 1), 6: (5, 10, 0, 0),
+    }

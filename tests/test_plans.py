@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderlens.plans import delivery, loyalty, orders, quality
+from orderlens.plans import delivery, history, loyalty, orders, quality
 
 JOBS = {
     "customer_spend": loyalty.customer_spend_job,
@@ -51,3 +51,10 @@ def test_tasks_follow_the_purchases(spark, data_root, monkeypatch, question):
     tasks = -(-tables[0].count() // 100)
     assert tasks > 8
     assert re.search(rf"hashpartitioning\(customer_id#\d+, order_date#\d+, {tasks}\)", plan(question(*tables)))
+
+
+def test_customer_history_deals_its_rows_once(spark, data_root):
+    """Reports go to the task of their order, and orders to that of their customer; nothing is dealt anew to be joined."""
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(history.customer_history_at_order_job(spark, f"{data_root}/sf0.001")))
+    assert any(re.fullmatch(r"order_id#\d+L?", keys) for keys in dealt)
+    assert not [keys for keys in dealt if "reported_at" in keys or "coalesce" in keys]
