@@ -79,11 +79,12 @@ class Refresh:
         paths = [f"{self.root}/{table}/rows/{version}/_bucket={b}" for b, (version, _) in held.items()]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, table: str, rows: DataFrame, bucket: Column, width: int, replaced: set[int]) -> None:
-        """Put ``rows`` in the place of the ``replaced`` parts."""
+    def write(self, table: str, rows: DataFrame, bucket: Column, width: int, replaced: set[int]) -> set[int]:
+        """Put ``rows`` in the place of the ``replaced`` parts, and return the parts that have any."""
         written = write_buckets(rows, f"{self.root}/{table}", self.version, bucket)
         kept = {b: v for b, v in self.now.held.get(table, {}).items() if b not in replaced}
         self.now.held[table] = kept | {b: (self.version, width) for b in written}
+        return set(written)
 
     def width(self) -> int:
         """Order ids in a range: as the tables have it, or else from the orders that there are."""
@@ -101,14 +102,15 @@ class Refresh:
         ):
             if not days:
                 continue
-            raw = self.arrived(source, days)
-            ranges = {r[0] for r in raw.select(order_range(width)).distinct().collect()}
-            touched |= ranges
+            raw, ranges = self.arrived(source, days), set()
+            if self.now.held.get(table):  # a new table has no rows to replace, and its ranges show once it is written
+                ranges = {r[0] for r in raw.select(order_range(width)).distinct().collect()}
             # Cleaning knows the declared columns only, so the day is worked out again behind it.
             rows = clean(raw.drop(ARRIVED)).withColumn(ARRIVED, arrival_day(ARRIVALS[source]))
             old = self.stored(table, ranges)
             rows = rows if old is None else old.where(~F.col(ARRIVED).isin(days)).unionByName(rows)
-            self.write(table, rows, order_range(width), width, ranges)
+            ranges |= self.write(table, rows, order_range(width), width, ranges)
+            touched |= ranges
             if source == "delivery_reports":
                 old, reports = self.stored("delivery_status_upsert", ranges), raw.drop(ARRIVED)
                 reports = reports if old is None else old.unionByName(reports)

@@ -63,6 +63,16 @@ def test_days_in_any_order_and_rows_that_come_late(spark, data_root):
     assert versions.latest(spark, f"{root}/commits") == before
 
 
+def test_first_run_takes_ranges_from_what_it_writes(spark, data_root, monkeypatch):
+    """Only later runs read the arrived rows once more, to find the parts that they replace."""
+    data_dir, root, looked_up = f"{data_root}/sf0.001", fresh_path(spark, "test", "refresh"), []
+    distinct = type(spark.range(1)).distinct
+    monkeypatch.setattr(type(spark.range(1)), "distinct", lambda rows: looked_up.append(rows.columns) or distinct(rows))
+    refresh.refresh_tables(spark, data_dir, root)
+    assert not looked_up
+    assert_up_to_date(spark, data_dir, root)
+
+
 @pytest.mark.parametrize("stop_at", ["order_facts", "member_ledger", "commit"])
 def test_stopped_run_changes_nothing(spark, data_root, monkeypatch, stop_at):
     source, data_dir, root = f"{data_root}/odd", fresh_path(spark, "test", "landed"), fresh_path(spark, "test", "refresh")
